@@ -8,15 +8,26 @@ regime_scores, dev_indicators).  Shared intermediate tables are staged by
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from visalytics.plans import fees as fee_plans
+from visalytics.plans import maps as map_plans
 from visalytics.plans import membership as membership_plans
+from visalytics.plans import model as model_plans
+from visalytics.plans import network as network_plans
 from visalytics.plans import notices as notice_plans
+from visalytics.plans import pages as page_plans
 from visalytics.plans import panel as panel_plans
+from visalytics.plans import profile as profile_plans
 from visalytics.plans import rejection as rejection_plans
 from visalytics.plans import requirements as req_plans
 from visalytics.plans.pipeline import Pipeline
+from visalytics.streaming import incremental
+from visalytics.streaming import jobs as stream_jobs
+
+_log = logging.getLogger(__name__)
 
 
 def _p(spark: SparkSession, data_dir: str) -> Pipeline:
@@ -173,3 +184,187 @@ def fee_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def fee_by_waiver_status(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
     return fee_plans.fee_by_waiver_status(p.fee_table(), p.members(), p.requirements())
+
+
+# waiver network ------------------------------------------------------------------------
+
+def waiver_degree_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_plans.waiver_degree_table(_p(spark, data_dir).requirements())
+
+
+def bloc_degree_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_plans.bloc_degree_balance(waiver_degree_table(spark, data_dir))
+
+
+def reciprocity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_plans.reciprocity_gaps(_p(spark, data_dir).requirements())
+
+
+def country_reciprocity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_plans.country_reciprocity_summary(_p(spark, data_dir).requirements())
+
+
+def passport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_plans.passport_rank(_p(spark, data_dir).requirements())
+
+
+def bloc_waiver_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return network_plans.bloc_waiver_share_by_region(p.requirements(), p.countries())
+
+
+def waiver_matrix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return network_plans.waiver_matrix_by_region(p.requirements(), p.countries())
+
+
+def degree_shift(
+    spark: SparkSession, data_dir: str, t1: str = "2019-07-01 00:00:00", t2: str = "2020-07-01 00:00:00"
+) -> DataFrame:
+    p = _p(spark, data_dir)
+    d1 = network_plans.waiver_degree_table(p.requirements_as_of(t1))
+    d2 = network_plans.waiver_degree_table(p.requirements_as_of(t2))
+    return network_plans.degree_shift(d1, d2)
+
+
+# stored pages ----------------------------------------------------------------------------
+
+def statistics_link_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _p(spark, data_dir).link_manifest()
+
+
+def link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return page_plans.link_changes(p.tables.crawl_pages, p.link_manifest())
+
+
+def workbook_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return page_plans.workbook_fetch_plan(p.tables.crawl_pages, p.link_manifest(), p.tables.sheet_rows)
+
+
+def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_plans.fetch_failure_report(_p(spark, data_dir).tables.crawl_pages)
+
+
+def crawl_page_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_plans.crawl_page_latest(_p(spark, data_dir).tables.crawl_pages)
+
+
+def extract_page_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_plans.extract_page_tables(_p(spark, data_dir).tables.crawl_pages)
+
+
+# maps ------------------------------------------------------------------------------------
+
+def map_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _p(spark, data_dir).map_units()
+
+
+def dissolved_map_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return map_plans.dissolved_map_units(p.tables.map_shapes, p.map_units())
+
+
+def map_unit_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return map_plans.map_unit_centroids(p.tables.map_shapes, p.map_units())
+
+
+def rejection_map_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    units = p.map_units().where("variant = 'rejection_map'")
+    return rejection_plans.rejection_map_classes(units, p.rejection_panel(), p.requirements())
+
+
+def waiver_map_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return map_plans.waiver_map_status(p.map_units(), p.requirements())
+
+
+def bloc_waiver_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located bloc edges; edge ends without a vertex are written to a report table."""
+    p = _p(spark, data_dir)
+    vertices = map_plans.map_unit_centroids(p.tables.map_shapes, p.map_units())
+    edges = p.stage("bloc_waiver_edges", lambda: map_plans.bloc_waiver_edges(p.requirements(), vertices))
+    missing = p.stage("bloc_waiver_edges_missing_vertices", lambda: map_plans.edges_without_vertex(edges))
+    for row in missing.collect():
+        _log.warning("edge end without a vertex: %s %s", row["end"], row["code"])
+    return edges
+
+
+# selection model ---------------------------------------------------------------------------
+
+def regime_scores_iso3(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return model_plans.regime_scores_iso3(p.tables.regime_scores, p.countries())
+
+
+def indicators_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    codes = p.rejection_panel().where("year = 2019 AND country_iso3 IS NOT NULL").select("country_iso3")
+    return model_plans.indicators_wide(p.tables.dev_indicators, codes)
+
+
+def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _p(spark, data_dir).model_frame()
+
+
+def selection_probit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_plans.selection_probit(spark, _p(spark, data_dir).model_frame())
+
+
+def heckman_two_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_plans.heckman_two_step(spark, _p(spark, data_dir).model_frame())
+
+
+def selection_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    fit = model_plans.selection_model_fit(spark, p.model_frame())
+    return p.stage("selection_model_coefficients", lambda: fit)
+
+
+def selection_model_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return model_plans.selection_model_by_year(spark, p.model_frames_by_year())
+
+
+def country_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return profile_plans.country_profile(
+        p.countries(), p.rejection_panel(), p.requirements(),
+        regime_scores_iso3(spark, data_dir), p.tables.dev_indicators,
+    )
+
+
+# streaming and incremental jobs ---------------------------------------------------------
+
+def current_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream notices into the raw-pair state and publish the bloc-level table."""
+    p = _p(spark, data_dir)
+    table = stream_jobs.current_requirements_stream(spark, p.tables.path("notices"), p.members())
+    return p.stage("requirements_published", lambda: table)
+
+
+def crawl_page_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return stream_jobs.crawl_page_latest_stream(spark, p.tables.path("crawl_pages"))
+
+
+def notice_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return stream_jobs.notice_arrival_monitor_stream(spark, p.tables.path("notices"))
+
+
+def incremental_panel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the stored panel with newly landed or changed workbooks; return the whole panel."""
+    p = _p(spark, data_dir)
+    return incremental.incremental_panel_ingest(
+        spark, p.source_key(), p.tables.sheet_rows, p.countries(), p.members()
+    )
+
+
+def requirement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge new notices into the stored policy history of each pair; return the history."""
+    p = _p(spark, data_dir)
+    return incremental.requirement_history_merge(spark, p.source_key(), p.tables.notices)

@@ -19,9 +19,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from visalytics import constants as C
 from visalytics.plans import fees as fee_plans
+from visalytics.plans import maps as map_plans
 from visalytics.plans import membership as membership_plans
+from visalytics.plans import model as model_plans
 from visalytics.plans import notices as notice_plans
+from visalytics.plans import pages as page_plans
 from visalytics.plans import panel as panel_plans
 from visalytics.plans import requirements as req_plans
 from visalytics.session import Tables, staging_path
@@ -37,6 +43,17 @@ class Pipeline:
     def _staged(self, name, build, partition_by=()):
         return staged(self.spark, staging_path(self.spark, self.data_dir, name), build, partition_by)
 
+    def source_key(self) -> str:
+        """Stable short key of the input folder, for long-lived job state."""
+        import hashlib
+        import os
+
+        return hashlib.sha1(os.path.abspath(self.data_dir).encode()).hexdigest()[:12]
+
+    def stage(self, name, build, partition_by=()):
+        """Write a job's result (or report) as a table and return a scan of it."""
+        return self._staged(name, build, partition_by)
+
     # reference tables -----------------------------------------------------
     def countries(self) -> DataFrame:
         return self.tables.countries
@@ -96,3 +113,35 @@ class Pipeline:
 
     def fee_line_rejects(self) -> DataFrame:
         return self._staged("fee_line_rejects", lambda: fee_plans.rejected_fees(self.parsed_fee_lines()))
+
+    # pages and maps ---------------------------------------------------------------
+    def link_manifest(self) -> DataFrame:
+        return self._staged("statistics_link_manifest", lambda: page_plans.statistics_link_manifest(self.tables.crawl_pages))
+
+    def map_units(self) -> DataFrame:
+        return self._staged("map_units", lambda: map_plans.map_units(self.tables.map_shapes, self.members()))
+
+    # selection model ------------------------------------------------------------------
+    def regime_iso3(self) -> DataFrame:
+        return model_plans.regime_scores_iso3(self.tables.regime_scores, self.countries())
+
+    def model_frame(self) -> DataFrame:
+        return self._staged(
+            "model_frame",
+            lambda: model_plans.model_frame(
+                self.rejection_panel(), self.requirements(), self.regime_iso3(), self.tables.dev_indicators
+            ),
+        )
+
+    def model_frames_by_year(self) -> DataFrame:
+        """Model frames of every panel year (regime scores of the year before), with ``year``."""
+        def build():
+            frames = None
+            for year in range(C.PANEL_FIRST_YEAR, C.PANEL_LAST_YEAR + 1):
+                f = model_plans.model_frame(
+                    self.rejection_panel(), self.requirements(), self.regime_iso3(), self.tables.dev_indicators,
+                    year=year,
+                ).withColumn("year", F.lit(year))
+                frames = f if frames is None else frames.unionByName(f)
+            return frames
+        return self._staged("model_frames_by_year", build)
