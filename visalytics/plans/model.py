@@ -184,3 +184,17 @@ def selection_model_by_year(spark: SparkSession, frames: DataFrame, min_rows: in
     return spark.createDataFrame(
         data, "year int, term string, estimate double, std_error double, converged boolean"
     )
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views
+# under their own names: an independent statement of the jobs above, used by
+# the tests.
+
+REGIME_SCORES_ISO3_SQL = r"""
+WITH ov(ccode, iso3c) AS (VALUES (342, 'SRB'), (348, 'MNE'), (525, 'SSD'), (529, 'ETH'), (818, 'VNM'))
+SELECT r.ccode, r.year, r.polity2, ov.iso3c FROM regime_scores r JOIN ov USING (ccode)
+UNION ALL
+SELECT r.ccode, r.year, r.polity2, c.iso3c
+FROM regime_scores r LEFT JOIN countries c ON c.cown = r.ccode
+WHERE r.ccode NOT IN (SELECT ccode FROM ov) OR r.ccode IS NULL
+"""

@@ -199,3 +199,122 @@ def missing_dyad_report(classified: DataFrame) -> DataFrame:
         F.filter("universe", lambda n: n != F.col("destination_iso3")), F.col("listed")
     )
     return with_universe.select("crawl_id", "destination_iso3", F.explode(missing).alias("nationality_iso3"))
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views
+# under their own names: an independent statement of the jobs above, used by
+# the tests.
+
+NOTICE_CLASSIFICATION_SQL = r"""
+WITH once AS (
+  SELECT * FROM notices QUALIFY row_number() OVER (PARTITION BY notice_id ORDER BY ingested_at) = 1
+), valid AS (
+  SELECT * FROM once WHERE requirement IS NOT NULL AND len(requirement) = 1 AND requirement[1] IS NOT NULL
+)
+SELECT notice_id, crawl_id, row_ord, crawled_at,
+  regexp_replace(destination_iso3, '\bD\b', 'DEU') AS destination_iso3,
+  regexp_replace(nationality_iso3, '\bD\b', 'DEU') AS nationality_iso3,
+  requirement[1] AS requirement,
+  nullif(regexp_extract(requirement[1], '([^\n]+)\n', 1), '') AS visa_requirement,
+  nullif(regexp_extract(requirement[1], '\n([^\n]+)', 1), '') AS passport_requirement,
+  CAST(CASE
+    WHEN contains(requirement[1], 'Visa is required')
+      OR contains(requirement[1], 'Es ist ein Visum erforderlich')
+      OR contains(requirement[1], 'Visa may be obtained on arrival') THEN 0
+    WHEN contains(requirement[1], 'Visa is not required') THEN 1
+  END AS INTEGER) AS waiver
+FROM valid
+"""
+
+
+NOTICE_QUARANTINE_SQL = r"""
+WITH once AS (
+  SELECT * FROM notices QUALIFY row_number() OVER (PARTITION BY notice_id ORDER BY ingested_at) = 1
+)
+SELECT notice_id, crawl_id, destination_iso3, nationality_iso3,
+  CAST(len(requirement) AS INTEGER) AS n_elements,
+  CASE WHEN requirement IS NULL THEN 'null_array'
+       WHEN len(requirement) <> 1 THEN 'size'
+       ELSE 'null_text' END AS reason
+FROM once
+WHERE requirement IS NULL OR len(requirement) <> 1 OR requirement[1] IS NULL
+"""
+
+
+CRAWL_SUMMARY_SQL = rf"""
+WITH once AS (
+  SELECT * FROM notices QUALIFY row_number() OVER (PARTITION BY notice_id ORDER BY ingested_at) = 1
+), c AS ({NOTICE_CLASSIFICATION_SQL}),
+base AS (
+  SELECT crawl_id, count(*) AS notices, count(DISTINCT destination_iso3) AS destinations,
+    min(crawled_at) AS first_crawled_at, max(crawled_at) AS last_crawled_at, max(ingested_at) AS last_ingested_at
+  FROM once GROUP BY crawl_id
+), v AS (
+  SELECT crawl_id, count(*) AS valid, count(*) FILTER (WHERE waiver = 1) AS waived,
+    count(*) FILTER (WHERE waiver = 0) AS required, count(*) FILTER (WHERE waiver IS NULL) AS unknown
+  FROM c GROUP BY crawl_id
+)
+SELECT b.crawl_id, b.notices, coalesce(v.valid, 0) AS valid, b.destinations,
+  coalesce(v.waived, 0) AS waived, coalesce(v.required, 0) AS required, coalesce(v.unknown, 0) AS unknown,
+  b.first_crawled_at, b.last_crawled_at, b.last_ingested_at
+FROM base b LEFT JOIN v USING (crawl_id)
+"""
+
+
+LATE_NOTICE_REPORT_SQL = r"""
+WITH once AS (
+  SELECT * FROM notices QUALIFY row_number() OVER (PARTITION BY notice_id ORDER BY ingested_at) = 1
+)
+SELECT CAST(crawled_at AS DATE) AS day, count(*) AS notices,
+  count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(crawled_at) > 86400000000) AS late,
+  CAST(floor(max(epoch_us(ingested_at) - epoch_us(crawled_at)) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM once GROUP BY 1
+"""
+
+
+DUPLICATE_NOTICE_REPORT_SQL = r"""
+SELECT notice_id, count(*) AS copies,
+  count(DISTINCT {'c': crawl_id, 'r': row_ord, 'ca': crawled_at, 'ia': ingested_at, 'd': destination_iso3,
+                  'n': nationality_iso3, 'q': requirement, 'u': source_url}) = 1 AS identical
+FROM notices GROUP BY notice_id HAVING count(*) >= 2
+"""
+
+
+UNCLASSIFIED_PHRASES_SQL = rf"""
+WITH c AS ({NOTICE_CLASSIFICATION_SQL})
+SELECT visa_requirement, count(*) AS n, count(DISTINCT destination_iso3) AS n_destinations
+FROM c WHERE waiver IS NULL GROUP BY visa_requirement
+"""
+
+
+NOTICE_CODE_ANOMALIES_SQL = rf"""
+WITH c AS ({NOTICE_CLASSIFICATION_SQL})
+SELECT 'destination' AS "column", destination_iso3 AS code, count(*) AS rows, min(crawled_at) AS first_crawled_at
+FROM c WHERE destination_iso3 IS NULL OR NOT regexp_full_match(destination_iso3, '[A-Z]{{3}}') GROUP BY 2
+UNION ALL
+SELECT 'nationality', nationality_iso3, count(*), min(crawled_at)
+FROM c WHERE nationality_iso3 IS NULL OR NOT regexp_full_match(nationality_iso3, '[A-Z]{{3}}') GROUP BY 2
+"""
+
+
+DESTINATION_OPENNESS_BY_CRAWL_SQL = rf"""
+WITH c AS ({NOTICE_CLASSIFICATION_SQL})
+SELECT crawl_id, destination_iso3, min(crawled_at) AS crawled_at, count(*) AS listed,
+  count(*) FILTER (WHERE waiver = 1) AS waived, count(*) FILTER (WHERE waiver = 0) AS required,
+  count(*) FILTER (WHERE waiver IS NULL) AS unknown,
+  CASE WHEN count(*) FILTER (WHERE waiver IS NOT NULL) > 0
+       THEN count(*) FILTER (WHERE waiver = 1) / count(*) FILTER (WHERE waiver IS NOT NULL) END AS waived_share
+FROM c GROUP BY crawl_id, destination_iso3
+"""
+
+
+MISSING_DYAD_REPORT_SQL = rf"""
+WITH c AS ({NOTICE_CLASSIFICATION_SQL}),
+u AS (SELECT DISTINCT nationality_iso3 AS n FROM c WHERE regexp_full_match(nationality_iso3, '[A-Z]{{3}}')),
+pages AS (SELECT DISTINCT crawl_id, destination_iso3 FROM c WHERE destination_iso3 IS NOT NULL)
+SELECT p.crawl_id, p.destination_iso3, u.n AS nationality_iso3
+FROM pages p JOIN u ON u.n <> p.destination_iso3
+WHERE NOT EXISTS (
+  SELECT 1 FROM c WHERE c.crawl_id = p.crawl_id AND c.destination_iso3 = p.destination_iso3
+    AND c.nationality_iso3 = u.n)
+"""

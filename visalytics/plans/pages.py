@@ -106,3 +106,23 @@ def extract_page_tables(pages: DataFrame) -> DataFrame:
         "page_id", "url", "table_ord", F.col("tr_ord").alias("row_ord"),
         F.size("cells").alias("n_cells"), cleaned.alias("cells"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views
+# under their own names: an independent statement of the jobs above, used by
+# the tests.
+
+FETCH_FAILURE_REPORT_SQL = r"""
+SELECT lower(regexp_extract(url, '^([^:/?#]+://[^/]*)', 1)) AS host, CAST(fetched_at AS DATE) AS day,
+  count(*) AS fetches, count(*) FILTER (WHERE http_status <> 200) AS failed,
+  count(*) FILTER (WHERE html IS NULL OR html = '') AS empty
+FROM crawl_pages GROUP BY 1, 2
+"""
+
+
+CRAWL_PAGE_LATEST_SQL = r"""
+SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id, max(fetched_at) AS fetched_at,
+  arg_max(http_status, (fetched_at, page_id)) AS http_status, arg_max(html, (fetched_at, page_id)) AS html,
+  count(*) AS n_fetches
+FROM crawl_pages GROUP BY url
+"""

@@ -116,3 +116,15 @@ def rejection_rate_audit(panel: DataFrame, tolerance: float = 0.0005) -> DataFra
         .otherwise("ok")
     )
     return out.withColumn("status", status)
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views
+# under their own names: an independent statement of the jobs above, used by
+# the tests.
+
+WORKBOOK_CATALOG_SQL = r"""
+WITH p AS (SELECT DISTINCT path FROM sheet_rows WHERE regexp_matches(path, 'visa_statistics_[0-9]{4}'))
+SELECT path, regexp_extract(path, '([^/]*)$', 1) AS file_name,
+  CAST(regexp_extract(path, '([0-9]{4})', 1) AS INTEGER) AS year
+FROM p WHERE CAST(regexp_extract(path, '([0-9]{4})', 1) AS INTEGER) BETWEEN 2015 AND 2020
+"""

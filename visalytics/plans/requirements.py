@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from visalytics import constants as C
 from visalytics.operators import relational as R
+from visalytics.plans import notices as notice_plans
 
 PAIR = ("destination_iso3", "nationality_iso3")
 
@@ -167,3 +168,40 @@ def requirement_history(classified: DataFrame) -> DataFrame:
     nxt = Window.partitionBy(*PAIR).orderBy("__version")
     versions = versions.withColumn("valid_to", F.lead("valid_from").over(nxt))
     return versions.select(*PAIR, "first_notice_id", "valid_from", "valid_to", "waiver", "n_notices")
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views
+# under their own names: an independent statement of the jobs above, used by
+# the tests.
+
+WAIVER_CHANGE_EVENTS_SQL = rf"""
+WITH c AS ({notice_plans.NOTICE_CLASSIFICATION_SQL}),
+k AS (
+  SELECT *, lag(waiver) OVER (PARTITION BY destination_iso3, nationality_iso3 ORDER BY crawled_at, notice_id) AS old_waiver
+  FROM c WHERE destination_iso3 IS DISTINCT FROM 'XKX' AND waiver IS NOT NULL
+)
+SELECT destination_iso3, nationality_iso3, notice_id, crawled_at AS changed_at, old_waiver, waiver AS new_waiver
+FROM k WHERE old_waiver IS NOT NULL AND old_waiver <> waiver
+"""
+
+
+REQUIREMENT_HISTORY_SQL = rf"""
+WITH c AS ({notice_plans.NOTICE_CLASSIFICATION_SQL}),
+k AS (
+  SELECT *, CASE WHEN lag(notice_id) OVER w IS NULL OR lag(waiver) OVER w IS DISTINCT FROM waiver THEN 1 ELSE 0 END AS starts
+  FROM c WHERE destination_iso3 IS DISTINCT FROM 'XKX'
+  WINDOW w AS (PARTITION BY destination_iso3, nationality_iso3 ORDER BY crawled_at, notice_id)
+), g AS (
+  SELECT *, sum(starts) OVER (PARTITION BY destination_iso3, nationality_iso3 ORDER BY crawled_at, notice_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version
+  FROM k
+), v AS (
+  SELECT destination_iso3, nationality_iso3, version, arg_min(notice_id, (crawled_at, notice_id)) AS first_notice_id,
+    min(crawled_at) AS valid_from, any_value(waiver) AS waiver, count(*) AS n_notices
+  FROM g GROUP BY destination_iso3, nationality_iso3, version
+)
+SELECT destination_iso3, nationality_iso3, first_notice_id, valid_from,
+  lead(valid_from) OVER (PARTITION BY destination_iso3, nationality_iso3 ORDER BY version) AS valid_to,
+  waiver, n_notices
+FROM v
+"""

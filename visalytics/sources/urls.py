@@ -9,11 +9,12 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _resolve(base: pd.Series, ref: pd.Series) -> pd.Series:
     return pd.Series(
         [None if b is None or r is None else urljoin(b, r) for b, r in zip(base, ref)], dtype=object
