@@ -37,6 +37,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(_stats)
 
 LOG_SQRT_2PI = 0.5 * math.log(2 * math.pi)
+# Rows handled by one fit task per pass; the prepared rows are coalesced so
+# small fits do not pay for many near-empty tasks on every iteration.
+ROWS_PER_FIT_TASK = 2_000_000
 log_ndtr = _stats.log_ndtr_array
 mills = _stats.mills_array
 
@@ -118,9 +121,13 @@ def partial_sums(
             names=[group, "v"],
         )
 
-    rows = df.select(group, "s", "z_s", "y", "x_s").mapInArrow(run, schema)
-    totals = rows.groupBy(group).agg(F.array(*[F.sum(F.col("v")[i]) for i in range(width)]).alias("v"))
-    return {r[group]: np.array(r["v"], dtype=float) for r in totals.collect()}
+    # One row per partition and group comes back, as in a tree aggregate:
+    # the driver adds at most partitions x groups vectors of ``width``.
+    totals: dict = {}
+    for r in df.select(group, "s", "z_s", "y", "x_s").mapInArrow(run, schema).toLocalIterator():
+        vec = np.array(r["v"], dtype=float)
+        totals[r[group]] = totals[r[group]] + vec if r[group] in totals else vec
+    return totals
 
 
 def _probit_kernel(part: dict, gamma) -> np.ndarray:
@@ -377,5 +384,10 @@ def prepare(frame: DataFrame, group: str, selected: str, z: str, y: str, x: str)
         F.col("s").isNotNull() & F.col("z").isNotNull()
         & ((F.col("s") == 0) | (F.col("y").isNotNull() & F.col("x").isNotNull()))
     )
+    # The fits pass over these rows once per iteration: cut the lineage so
+    # each pass reads the prepared rows instead of re-deriving them.
+    rows = rows.checkpoint()
     moments = group_moments(rows, group, ["z", "x"], where={"x": F.col("s") == 1})
-    return _standardised(rows, group, moments, ["z", "x"]), moments
+    total = sum(int(m["n"]) for m in moments.values())
+    parts = max(1, min(rows.rdd.getNumPartitions(), math.ceil(total / ROWS_PER_FIT_TASK)))
+    return _standardised(rows.coalesce(parts), group, moments, ["z", "x"]).checkpoint(), moments
