@@ -24,6 +24,7 @@ from visalytics.plans import profile as profile_plans
 from visalytics.plans import rejection as rejection_plans
 from visalytics.plans import requirements as req_plans
 from visalytics.plans.pipeline import Pipeline
+from visalytics.sources.workbooks import read_workbooks
 from visalytics.streaming import incremental
 from visalytics.streaming import jobs as stream_jobs
 
@@ -49,6 +50,11 @@ def workbook_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _p(spark, data_dir).workbook_catalog()
 
 
+def landed_workbook_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sheet rows of every .xlsx workbook landed anywhere below ``landing_dir``."""
+    return read_workbooks(spark, landing_dir)
+
+
 def rejection_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _p(spark, data_dir).rejection_panel()
 
