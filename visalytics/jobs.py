@@ -294,8 +294,9 @@ def bloc_waiver_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     vertices = map_plans.map_unit_centroids(p.tables.map_shapes, p.map_units())
     edges = p.stage("bloc_waiver_edges", lambda: map_plans.bloc_waiver_edges(p.requirements(), vertices))
     missing = p.stage("bloc_waiver_edges_missing_vertices", lambda: map_plans.edges_without_vertex(edges))
-    for row in missing.collect():
-        _log.warning("edge end without a vertex: %s %s", row["end"], row["code"])
+    count = missing.count()
+    if count:
+        _log.warning("%d edge ends without a vertex; see the bloc_waiver_edges_missing_vertices table", count)
     return edges
 
 

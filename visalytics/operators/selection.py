@@ -121,10 +121,11 @@ def partial_sums(
             names=[group, "v"],
         )
 
-    # One row per partition and group comes back, as in a tree aggregate:
-    # the driver adds at most partitions x groups vectors of ``width``.
+    # One row per partition and group comes back in a single job, as in a
+    # tree aggregate: the driver adds at most partitions x groups vectors of
+    # ``width`` numbers.
     totals: dict = {}
-    for r in df.select(group, "s", "z_s", "y", "x_s").mapInArrow(run, schema).toLocalIterator():
+    for r in df.select(group, "s", "z_s", "y", "x_s").mapInArrow(run, schema).collect():
         vec = np.array(r["v"], dtype=float)
         totals[r[group]] = totals[r[group]] + vec if r[group] in totals else vec
     return totals

@@ -67,6 +67,11 @@ def stage_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     stored layout.
     """
     columns = df.columns
+    if partition_by:
+        # Rebalance on the partition columns: each output folder gets few
+        # files, and adaptive execution splits a hot partition value over
+        # several tasks instead of one.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
