@@ -7,7 +7,7 @@ keep one row per bloc-level pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visalytics import constants as C
@@ -134,16 +134,59 @@ def _history_rows(classified: DataFrame) -> DataFrame:
     )
 
 
-def _pair_window() -> Window:
-    # A pair's notices are one per crawl of its destination page; the window
-    # sorts and streams them (spilling if needed) rather than holding them.
-    return Window.partitionBy(*PAIR).orderBy("crawled_at", "notice_id")
+# Notices of a pair are ordered by (crawled_at, notice_id).  A pair's rows are
+# never windowed as one partition: a hot pair (one pair may hold a large share
+# of all notices) would land in a single task.  Windows run per (pair, day of
+# crawl); one summary row per (pair, day) then links each day to the pair's
+# previous and next days.
+ORDER = ("crawled_at", "notice_id")
+
+
+def _bucket() -> Column:
+    return F.date_trunc("day", F.col("crawled_at"))
+
+
+def _within_bucket() -> Window:
+    return Window.partitionBy(*PAIR, "__bucket").orderBy(*ORDER)
+
+
+def _across_buckets() -> Window:
+    return Window.partitionBy(*PAIR).orderBy("__bucket")
+
+
+def _bucket_edges(rows: DataFrame) -> DataFrame:
+    """Per (pair, bucket): waiver of its first and last notice, with the previous bucket's last waiver.
+
+    ``prev_last`` is a struct so that a previous bucket whose last waiver is
+    NULL is told apart from having no previous bucket.
+    """
+    order = F.struct(*[F.col(c) for c in ORDER])
+    edges = rows.groupBy(*PAIR, "__bucket").agg(
+        F.min_by(F.struct("waiver"), order).alias("first"),
+        F.max_by(F.struct("waiver"), order).alias("last"),
+    )
+    return edges.withColumn("prev_last", F.lag("last").over(_across_buckets()))
+
+
+def _join_on_pair_and_bucket(rows: DataFrame, per_bucket: DataFrame) -> DataFrame:
+    """Attach the (pair, bucket) columns of ``per_bucket`` to ``rows``; NULL codes match NULL."""
+    keys = [*PAIR, "__bucket"]
+    right = per_bucket.select(*[F.col(c).alias(f"__k_{c}") for c in keys], *[c for c in per_bucket.columns if c not in keys])
+    cond = [rows[c].eqNullSafe(right[f"__k_{c}"]) for c in PAIR] + [rows["__bucket"] == right["__k___bucket"]]
+    return rows.join(right, cond).drop(*[f"__k_{c}" for c in keys])
 
 
 def waiver_change_events(classified: DataFrame) -> DataFrame:
     """Every notice whose (non-NULL) waiver differs from the pair's previous one."""
-    rows = _history_rows(classified).where(F.col("waiver").isNotNull())
-    rows = rows.withColumn("old_waiver", F.lag("waiver").over(_pair_window()))
+    rows = _history_rows(classified).where(F.col("waiver").isNotNull()).withColumn("__bucket", _bucket())
+    rows = rows.withColumn("__prev", F.lag(F.struct("waiver")).over(_within_bucket()))
+    edges = _bucket_edges(rows).select(*PAIR, "__bucket", F.col("prev_last.waiver").alias("__prev_bucket_last"))
+    # The first notice of a bucket compares with the last of the previous bucket.
+    rows = _join_on_pair_and_bucket(rows, edges)
+    rows = rows.select(
+        *PAIR, "notice_id", "crawled_at", "waiver",
+        F.when(F.col("__prev").isNotNull(), F.col("__prev.waiver")).otherwise(F.col("__prev_bucket_last")).alias("old_waiver"),
+    )
     changes = rows.where(F.col("old_waiver").isNotNull() & (F.col("old_waiver") != F.col("waiver")))
     return changes.select(
         *PAIR, "notice_id", F.col("crawled_at").alias("changed_at"), "old_waiver", F.col("waiver").alias("new_waiver")
@@ -151,23 +194,55 @@ def waiver_change_events(classified: DataFrame) -> DataFrame:
 
 
 def requirement_history(classified: DataFrame) -> DataFrame:
-    """Versions of each pair's policy: maximal runs of equal waiver (NULL equals NULL)."""
-    w = _pair_window()
-    rows = _history_rows(classified)
-    rows = rows.withColumn("__prev", F.lag(F.struct("waiver")).over(w))
-    rows = rows.withColumn(
-        "__starts", F.col("__prev").isNull() | ~F.col("__prev.waiver").eqNullSafe(F.col("waiver"))
-    )
-    rows = rows.withColumn("__version", F.sum(F.col("__starts").cast("int")).over(w))
+    """Versions of each pair's policy: maximal runs of equal waiver (NULL equals NULL).
+
+    A notice starts a version when it is the pair's first or its waiver
+    differs from the previous notice's.  Its version number is the count of
+    starts before its day (a running sum over one row per pair and day) plus
+    the running count of starts within its day.  A version's valid_to is the
+    next version's valid_from, found by an equi-join on (pair, number + 1), so
+    a pair with many versions is spread over many tasks too.
+    """
+    rows = _history_rows(classified).withColumn("__bucket", _bucket())
+    within = _within_bucket()
+    rows = rows.withColumn("__prev", F.lag(F.struct("waiver")).over(within))
+    edges = _bucket_edges(rows).withColumn(
+        "__first_starts",
+        F.col("prev_last").isNull() | ~F.col("prev_last.waiver").eqNullSafe(F.col("first.waiver")),
+    )
+    edges = edges.select(*PAIR, "__bucket", "__first_starts")
+    rows = _join_on_pair_and_bucket(rows, edges).select(
+        *PAIR, "__bucket", "notice_id", "crawled_at", "waiver",
+        F.when(F.col("__prev").isNull(), F.col("__first_starts"))
+        .otherwise(~F.col("__prev.waiver").eqNullSafe(F.col("waiver")))
+        .cast("int")
+        .alias("__starts"),
+    )
+    rows = rows.withColumn("__local", F.sum("__starts").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    per_bucket = rows.groupBy(*PAIR, "__bucket").agg(F.sum("__starts").alias("__n_starts"))
+    per_bucket = per_bucket.select(
+        *PAIR, "__bucket",
+        (F.sum("__n_starts").over(_across_buckets().rowsBetween(Window.unboundedPreceding, 0)) - F.col("__n_starts"))
+        .alias("__offset"),
+    )
+    rows = _join_on_pair_and_bucket(rows, per_bucket).select(
+        *PAIR, "notice_id", "crawled_at", "waiver", (F.col("__offset") + F.col("__local")).alias("__version"),
+    )
+    order = F.struct(*[F.col(c) for c in ORDER])
     versions = rows.groupBy(*PAIR, "__version").agg(
-        F.min_by("notice_id", F.struct("crawled_at", "notice_id")).alias("first_notice_id"),
+        F.min_by("notice_id", order).alias("first_notice_id"),
         F.min("crawled_at").alias("valid_from"),
-        F.first("waiver").alias("waiver"),
+        F.min_by(F.struct("waiver"), order)["waiver"].alias("waiver"),
         F.count(F.lit(1)).alias("n_notices"),
     )
-    nxt = Window.partitionBy(*PAIR).orderBy("__version")
-    versions = versions.withColumn("valid_to", F.lead("valid_from").over(nxt))
-    return versions.select(*PAIR, "first_notice_id", "valid_from", "valid_to", "waiver", "n_notices")
+    nxt = versions.select(
+        *[F.col(c).alias(f"__next_{c}") for c in PAIR],
+        (F.col("__version") - 1).alias("__next_of"),
+        F.col("valid_from").alias("valid_to"),
+    )
+    cond = [versions[c].eqNullSafe(nxt[f"__next_{c}"]) for c in PAIR] + [versions["__version"] == nxt["__next_of"]]
+    out = versions.join(nxt, cond, "left")
+    return out.select(*PAIR, "first_notice_id", "valid_from", "valid_to", "waiver", "n_notices")
 
 
 # Reference SQL (DuckDB dialect) over the input tables registered as views
