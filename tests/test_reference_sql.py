@@ -11,6 +11,7 @@ import pytest
 from tests.compare import assert_same_rows
 from visalytics import jobs
 from visalytics.plans import model, notices, pages, panel, requirements
+from visalytics.streaming import jobs as stream_jobs
 
 CASES = {
     "notice_classification": (jobs.notice_classification, notices.NOTICE_CLASSIFICATION_SQL),
@@ -28,6 +29,7 @@ CASES = {
     "crawl_page_latest": (jobs.crawl_page_latest_batch, pages.CRAWL_PAGE_LATEST_SQL),
     "workbook_catalog": (jobs.workbook_catalog, panel.WORKBOOK_CATALOG_SQL),
     "regime_scores_iso3": (jobs.regime_scores_iso3, model.REGIME_SCORES_ISO3_SQL),
+    "notice_arrival_monitor": (jobs.notice_arrival_monitor, stream_jobs.NOTICE_ARRIVAL_MONITOR_SQL),
 }
 
 

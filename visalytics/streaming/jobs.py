@@ -183,3 +183,18 @@ def notice_arrival_monitor_stream(
         "window_start", "deliveries", "distinct_notices", "late",
         (F.col("hot_rows") / F.col("deliveries")).alias("hot_share"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views
+# under their own names: the final state of the arrival monitor, stated in one
+# batch query, used by the tests.
+
+NOTICE_ARRIVAL_MONITOR_SQL = r"""
+SELECT date_trunc('hour', ingested_at) AS window_start,
+       count(*) AS deliveries,
+       count(DISTINCT notice_id) AS distinct_notices,
+       count(*) FILTER (WHERE ingested_at - crawled_at > INTERVAL 24 HOUR) AS late,
+       count(*) FILTER (WHERE destination_iso3 = 'DEU') / count(*) AS hot_share
+FROM notices
+GROUP BY 1
+"""
