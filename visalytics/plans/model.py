@@ -72,6 +72,43 @@ def model_frame(
     return rows.withColumn("selected", (1 - F.col("waiver")).cast("int")).select(*FRAME_COLUMNS)
 
 
+def model_frames(
+    panel: DataFrame,
+    requirements: DataFrame,
+    regime_iso3: DataFrame,
+    indicators: DataFrame,
+    first_year: int = C.PANEL_FIRST_YEAR,
+    last_year: int = C.PANEL_LAST_YEAR,
+) -> DataFrame:
+    """``model_frame`` of every panel year in one plan, with a ``year`` column.
+
+    Panel year Y takes regime scores of year Y - 1 and indicators of year Y:
+    both joins are keyed by (code, year), so all years share one scan of each
+    input instead of one plan per year.
+    """
+    rows = with_bloc_waiver(R.complete_cases(panel.where(F.col("year").between(first_year, last_year))), requirements)
+    patches = F.create_map(*[F.lit(v) for pair in C.MODEL_WAIVER_PATCHES for v in pair])
+    rows = rows.withColumn(
+        "waiver", F.coalesce(F.element_at(patches, F.col("country_iso3")), F.col("waiver")).cast("int")
+    )
+    scores = regime_iso3.where(F.col("year").between(first_year - 1, last_year - 1)).select(
+        "iso3c", (F.col("year") + 1).alias("__for_year"), "polity2"
+    )
+    rows = R.lookup(rows, scores, {"country_iso3": "iso3c", "year": "__for_year"}, ["polity2"])
+    gdp_code = C.INDICATORS[0][0]
+    gdp = indicators.where(F.col("year").between(first_year, last_year) & (F.col("indicator") == gdp_code)).select(
+        "iso3c", F.col("year").alias("__for_year"), F.col("value").alias("gdp_pp_pc")
+    )
+    rows = R.lookup(rows, gdp, {"country_iso3": "iso3c", "year": "__for_year"}, ["gdp_pp_pc"])
+    rows = rows.where(
+        F.col("waiver").isNotNull() & F.col("rejection_rate").isNotNull()
+        & F.col("polity2").isNotNull() & F.col("gdp_pp_pc").isNotNull()
+    )
+    return rows.withColumn("selected", (1 - F.col("waiver")).cast("int")).select(
+        *FRAME_COLUMNS, F.col("year").cast("int").alias("year")
+    )
+
+
 def _single_group(frame: DataFrame) -> DataFrame:
     return frame.withColumn("__g", F.lit(0))
 

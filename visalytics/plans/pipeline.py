@@ -19,9 +19,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
-from visalytics import constants as C
 from visalytics.plans import fees as fee_plans
 from visalytics.plans import maps as map_plans
 from visalytics.plans import membership as membership_plans
@@ -135,13 +132,9 @@ class Pipeline:
 
     def model_frames_by_year(self) -> DataFrame:
         """Model frames of every panel year (regime scores of the year before), with ``year``."""
-        def build():
-            frames = None
-            for year in range(C.PANEL_FIRST_YEAR, C.PANEL_LAST_YEAR + 1):
-                f = model_plans.model_frame(
-                    self.rejection_panel(), self.requirements(), self.regime_iso3(), self.tables.dev_indicators,
-                    year=year,
-                ).withColumn("year", F.lit(year))
-                frames = f if frames is None else frames.unionByName(f)
-            return frames
-        return self._staged("model_frames_by_year", build)
+        return self._staged(
+            "model_frames_by_year",
+            lambda: model_plans.model_frames(
+                self.rejection_panel(), self.requirements(), self.regime_iso3(), self.tables.dev_indicators
+            ),
+        )
