@@ -228,9 +228,8 @@ def degree_shift(
     spark: SparkSession, data_dir: str, t1: str = "2019-07-01 00:00:00", t2: str = "2020-07-01 00:00:00"
 ) -> DataFrame:
     p = _p(spark, data_dir)
-    d1 = network_plans.waiver_degree_table(p.requirements_as_of(t1))
-    d2 = network_plans.waiver_degree_table(p.requirements_as_of(t2))
-    return network_plans.degree_shift(d1, d2)
+    r1, r2 = req_plans.requirements_as_of_each(p.classified(), p.members(), [t1, t2])
+    return network_plans.degree_shift(network_plans.waiver_degree_table(r1), network_plans.waiver_degree_table(r2))
 
 
 # stored pages ----------------------------------------------------------------------------

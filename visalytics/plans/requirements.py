@@ -7,6 +7,8 @@ keep one row per bloc-level pair.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -96,6 +98,33 @@ def requirements_as_of(classified: DataFrame, members: DataFrame, as_of: str) ->
     return current_requirements(before, members)
 
 
+def requirements_as_of_each(classified: DataFrame, members: DataFrame, times: Sequence[str]) -> list[DataFrame]:
+    """The bloc-level table at each of ``times``, from one pass over the notices.
+
+    One aggregate keeps, per raw pair, the latest notice crawled before each
+    time (``max_by`` skips rows whose ordering value is NULL, i.e. notices at
+    or after that time).  Every snapshot is read off the same aggregate, so
+    the notices are scanned and shuffled once for all times; within one query
+    the shared shuffle is reused.
+    """
+    rows = drop_excluded(classified).select(*REQUIREMENT_COLUMNS)
+    rest = [c for c in REQUIREMENT_COLUMNS if c not in PAIR]
+    order = F.struct("crawled_at", "notice_id")
+    packed = rows.groupBy(*PAIR).agg(
+        *[
+            F.max_by(F.struct(*rest), F.when(F.col("crawled_at") < F.lit(t).cast("timestamp_ntz"), order)).alias(f"__at{i}")
+            for i, t in enumerate(times)
+        ]
+    )
+    out = []
+    for i in range(len(times)):
+        snap = packed.where(F.col(f"__at{i}").isNotNull()).select(
+            *PAIR, *[F.col(f"__at{i}")[c].alias(c) for c in rest]
+        )
+        out.append(merge_into_bloc(snap.select(*REQUIREMENT_COLUMNS), members))
+    return out
+
+
 def without_codes(requirements: DataFrame, codes=C.NETWORK_EXCLUDED_CODES) -> DataFrame:
     """Drop pairs having one of ``codes`` at either end (NULL codes stay)."""
     return requirements.where(
