@@ -51,7 +51,7 @@ class Pipeline:
         """Write a job's result (or report) as a table and return a scan of it."""
         return self._staged(name, build, partition_by)
 
-    # reference tables -----------------------------------------------------
+    # dimension tables -----------------------------------------------------
     def countries(self) -> DataFrame:
         return self.tables.countries
 
