@@ -92,3 +92,8 @@ def test_tobit_score_is_the_gradient():
         down[j] -= h
         numeric.append((M._tobit_ll_score(part, up)[0] - M._tobit_ll_score(part, down)[0]) / (2 * h))
     assert score == pytest.approx(np.array(numeric), rel=1e-5, abs=1e-6)
+
+
+def test_staged_requirements_equal_the_direct_plan(pipeline):
+    direct = req_plans.current_requirements(pipeline.classified(), pipeline.members())
+    assert _rows(pipeline.requirements()) == _rows(direct)

@@ -153,7 +153,7 @@ def requirements_as_of(spark: SparkSession, data_dir: str, as_of: str = "2020-01
 
 def member_policy_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
-    return req_plans.member_policy_divergence(p.classified(), p.members())
+    return req_plans.member_policy_divergence(p.latest_raw_pairs(), p.members())
 
 
 def waiver_change_events(spark: SparkSession, data_dir: str) -> DataFrame:

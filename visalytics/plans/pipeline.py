@@ -8,6 +8,7 @@ stages the shared intermediate tables in the checkpoint folder:
 * ``rejection_panel``  country-by-year panel, partitioned by year
 * ``notices_classified`` / ``notice_quarantine`` validated notices
 * ``requirement_dyads`` per-crawl dyads, partitioned by crawl
+* ``latest_raw_pairs`` latest notice per raw pair
 * ``requirements``     the current bloc-level requirements table
 * ``fee_table`` / ``fee_line_rejects`` typed fee survey rows
 
@@ -93,9 +94,13 @@ class Pipeline:
             partition_by=("crawl_id",),
         )
 
+    def latest_raw_pairs(self) -> DataFrame:
+        """Latest notice per raw (pre-merge) pair; read by the requirements table and divergence reports."""
+        return self._staged("latest_raw_pairs", lambda: req_plans.latest_raw_pairs(self.classified()))
+
     def requirements(self) -> DataFrame:
         return self._staged(
-            "requirements", lambda: req_plans.current_requirements(self.classified(), self.members())
+            "requirements", lambda: req_plans.merge_into_bloc(self.latest_raw_pairs(), self.members())
         )
 
     def requirements_as_of(self, as_of: str) -> DataFrame:

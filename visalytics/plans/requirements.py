@@ -137,9 +137,13 @@ def bloc_waivers(requirements: DataFrame, label: str = C.BLOC) -> DataFrame:
     return requirements.where(F.col("destination_iso3") == label).select("nationality_iso3", "waiver")
 
 
-def member_policy_divergence(classified: DataFrame, members: DataFrame) -> DataFrame:
-    """Non-member nationalities whose treatment differs between member states."""
-    raw = apply_dyad_patches(latest_raw_pairs(classified))
+def member_policy_divergence(latest: DataFrame, members: DataFrame) -> DataFrame:
+    """Non-member nationalities whose treatment differs between member states.
+
+    ``latest`` is the latest notice per raw pair (``latest_raw_pairs``); the
+    same table yields the bloc's own policy for comparison.
+    """
+    raw = apply_dyad_patches(latest)
     raw = R.flag_members(raw, "destination_iso3", members, "__dest_member")
     raw = R.flag_members(raw, "nationality_iso3", members, "__nat_member")
     rows = raw.where(F.col("__dest_member") & ~F.col("__nat_member") & F.col("nationality_iso3").isNotNull())
@@ -150,7 +154,7 @@ def member_policy_divergence(classified: DataFrame, members: DataFrame) -> DataF
         F.count(F.when(F.col("waiver").isNull(), 1)).alias("unknown"),
     )
     split = counts.where((F.col("waived") > 0) & (F.col("required") > 0))
-    bloc = merge_into_bloc(latest_raw_pairs(classified), members)
+    bloc = merge_into_bloc(latest, members)
     out = R.lookup(split, bloc_waivers(bloc), {"nationality_iso3": "nationality_iso3"}, {"waiver": "bloc_waiver"})
     return out.select("nationality_iso3", "members", "waived", "required", "unknown", "bloc_waiver")
 
