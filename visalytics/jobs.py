@@ -55,6 +55,18 @@ def landed_workbook_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_workbooks(spark, landing_dir)
 
 
+def rejection_panel_from_workbooks(spark: SparkSession, landing_dir: str, data_dir: str) -> DataFrame:
+    """The rejection panel built from .xlsx workbooks landed below ``landing_dir``.
+
+    Same cleaning as ``rejection_panel``, but the sheet rows come from the
+    workbook files themselves (read as binary files) instead of pre-extracted
+    cells; country dictionary and members come from ``data_dir``.
+    """
+    p = _p(spark, data_dir)
+    rows = read_workbooks(spark, landing_dir)
+    return panel_plans.rejection_panel(rows, panel_plans.workbook_catalog(rows), p.countries(), p.members())
+
+
 def rejection_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _p(spark, data_dir).rejection_panel()
 
