@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from visalytics import jobs
-from visalytics.plans import model, notices, pages, panel, requirements
+from visalytics.plans import fees, model, notices, pages, panel, requirements
 from visalytics.streaming import jobs as stream_jobs
 
 CASES = {
@@ -30,6 +30,8 @@ CASES = {
     "workbook_catalog": (jobs.workbook_catalog, panel.WORKBOOK_CATALOG_SQL),
     "regime_scores_iso3": (jobs.regime_scores_iso3, model.REGIME_SCORES_ISO3_SQL),
     "notice_arrival_monitor": (jobs.notice_arrival_monitor, stream_jobs.NOTICE_ARRIVAL_MONITOR_SQL),
+    "fee_table": (jobs.fee_table, fees.FEE_TABLE_SQL),
+    "fee_line_rejects": (jobs.fee_line_rejects, fees.FEE_LINE_REJECTS_SQL),
 }
 
 

@@ -170,3 +170,52 @@ def fee_by_waiver_status(fee_table: DataFrame, members: DataFrame, requirements:
         F.min("tourist_visa").alias("min_fee"),
         F.max("tourist_visa").alias("max_fee"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views
+# under their own names: an independent statement of the line parser above,
+# used by the tests.  A line is well-formed CSV when it is a sequence of
+# quoted or plain fields separated by commas; its fields are then the
+# matches of one field pattern.
+
+_FEE_LINES_PARSED_SQL = r"""
+WITH cleaned AS (
+  SELECT line_id, file_name, line_no, line,
+         regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '') AS clean
+  FROM fee_lines
+), kept AS (
+  SELECT * FROM cleaned
+  WHERE trim(clean) <> '' AND clean <> 'source_iso3,target_iso3,tourist_visa,business_visa,currency,notes'
+), split AS (
+  SELECT *,
+         regexp_full_match(clean, '("(?:[^"]|"")*"|[^,"]*)(,("(?:[^"]|"")*"|[^,"]*))*') AS well_formed,
+         regexp_extract_all(clean, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1) AS raw
+  FROM kept
+), fields AS (
+  SELECT *, list_transform(raw, lambda f: trim(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END)) AS v
+  FROM split
+), judged AS (
+  SELECT *,
+         CASE
+           WHEN NOT well_formed OR len(v) <> 6 THEN 'field_count'
+           WHEN NOT (v[3] IN ('', 'NA') OR regexp_full_match(v[3], '-?[0-9]+(\.[0-9]+)?'))
+             OR NOT (v[4] IN ('', 'NA') OR regexp_full_match(v[4], '-?[0-9]+(\.[0-9]+)?')) THEN 'bad_fee'
+         END AS reason
+  FROM fields
+)
+"""
+
+FEE_TABLE_SQL = _FEE_LINES_PARSED_SQL + r"""
+SELECT line_id, file_name, line_no,
+       nullif(nullif(v[1], ''), 'NA') AS source_iso3,
+       nullif(nullif(v[2], ''), 'NA') AS target_iso3,
+       CAST(nullif(nullif(v[3], ''), 'NA') AS DOUBLE) AS tourist_visa,
+       CAST(nullif(nullif(v[4], ''), 'NA') AS DOUBLE) AS business_visa,
+       nullif(nullif(v[5], ''), 'NA') AS currency,
+       nullif(nullif(v[6], ''), 'NA') AS notes
+FROM judged WHERE reason IS NULL
+"""
+
+FEE_LINE_REJECTS_SQL = _FEE_LINES_PARSED_SQL + r"""
+SELECT line_id, file_name, line_no, line, reason FROM judged WHERE reason IS NOT NULL
+"""
