@@ -31,6 +31,8 @@ CASES = {
     "regime_scores_iso3": (jobs.regime_scores_iso3, model.REGIME_SCORES_ISO3_SQL),
     "notice_arrival_monitor": (jobs.notice_arrival_monitor, stream_jobs.NOTICE_ARRIVAL_MONITOR_SQL),
     "fee_table": (jobs.fee_table, fees.FEE_TABLE_SQL),
+    "statistics_link_manifest": (jobs.statistics_link_manifest, pages.STATISTICS_LINK_MANIFEST_SQL),
+    "link_changes": (jobs.link_changes, pages.LINK_CHANGES_SQL),
     "fee_line_rejects": (jobs.fee_line_rejects, fees.FEE_LINE_REJECTS_SQL),
 }
 

@@ -126,3 +126,77 @@ SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id, max(fetched_at)
   count(*) AS n_fetches
 FROM crawl_pages GROUP BY url
 """
+
+
+# Anchors found by pattern instead of a parser: comments and script/style
+# blocks are cut out first, then every <a ...> tag's href value is taken in
+# document order.
+STATISTICS_LINK_MANIFEST_SQL = r"""
+WITH good AS (
+  SELECT page_id, url,
+         regexp_replace(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<(script|style)\b.*?</(script|style)\s*>', '', 'g') AS body
+  FROM crawl_pages WHERE http_status = 200 AND html IS NOT NULL
+), lists AS (
+  SELECT page_id, url,
+         list_filter(
+           list_transform(
+             regexp_extract_all(body, '(?is)<a\s[^>]*?\bhref\s*=\s*("[^"]*"|''[^'']*''|[^\s>]+)', 1),
+             lambda r: CASE WHEN r LIKE '"%' OR r LIKE '''%' THEN r[2:-2] ELSE r END),
+           lambda h: contains(h, '.xls')) AS c
+  FROM good
+), numbered AS (
+  SELECT page_id, url, generate_subscripts(c, 1) AS link_ord, unnest(c) AS href FROM lists
+), kept AS (
+  SELECT *,
+         CAST(coalesce(nullif(regexp_extract(regexp_extract(href, '([^/]*)$', 1), '[0-9]{4}'), ''),
+                       nullif(regexp_extract(href, '[0-9]{4}'), '')) AS INT) AS year
+  FROM numbered
+  WHERE NOT (contains(href, 'bcps') OR contains(href, 'external_border_crossing') OR contains(href, 'list_of_consular_presence'))
+)
+SELECT page_id, url, CAST(link_ord AS INT) AS link_ord, href, year,
+       CASE WHEN year IS NOT NULL THEN 'visa_statistics_' || year || CASE WHEN contains(href, 'xlsx') THEN '.xlsx' ELSE '.xls' END END AS file_name
+FROM kept
+"""
+
+LINK_CHANGES_SQL = r"""
+WITH m AS (WITH good AS (
+  SELECT page_id, url,
+         regexp_replace(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<(script|style)\b.*?</(script|style)\s*>', '', 'g') AS body
+  FROM crawl_pages WHERE http_status = 200 AND html IS NOT NULL
+), lists AS (
+  SELECT page_id, url,
+         list_filter(
+           list_transform(
+             regexp_extract_all(body, '(?is)<a\s[^>]*?\bhref\s*=\s*("[^"]*"|''[^'']*''|[^\s>]+)', 1),
+             lambda r: CASE WHEN r LIKE '"%' OR r LIKE '''%' THEN r[2:-2] ELSE r END),
+           lambda h: contains(h, '.xls')) AS c
+  FROM good
+), numbered AS (
+  SELECT page_id, url, generate_subscripts(c, 1) AS link_ord, unnest(c) AS href FROM lists
+), kept AS (
+  SELECT *,
+         CAST(coalesce(nullif(regexp_extract(regexp_extract(href, '([^/]*)$', 1), '[0-9]{4}'), ''),
+                       nullif(regexp_extract(href, '[0-9]{4}'), '')) AS INT) AS year
+  FROM numbered
+  WHERE NOT (contains(href, 'bcps') OR contains(href, 'external_border_crossing') OR contains(href, 'list_of_consular_presence'))
+)
+SELECT page_id, url, CAST(link_ord AS INT) AS link_ord, href, year,
+       CASE WHEN year IS NOT NULL THEN 'visa_statistics_' || year || CASE WHEN contains(href, 'xlsx') THEN '.xlsx' ELSE '.xls' END END AS file_name
+FROM kept),
+f AS (
+  SELECT DISTINCT p.url, p.page_id, p.fetched_at
+  FROM (SELECT DISTINCT page_id FROM m) k JOIN crawl_pages p USING (page_id)
+), o AS (
+  SELECT *, lag(page_id) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS prev FROM f
+), s AS (
+  SELECT DISTINCT page_id, file_name FROM m WHERE file_name IS NOT NULL
+)
+SELECT o.url, o.page_id, o.fetched_at, s.file_name, 'added' AS change
+FROM o JOIN s ON s.page_id = o.page_id
+WHERE o.prev IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM s t WHERE t.page_id = o.prev AND t.file_name = s.file_name)
+UNION ALL
+SELECT o.url, o.page_id, o.fetched_at, s.file_name, 'removed' AS change
+FROM o JOIN s ON s.page_id = o.prev
+WHERE NOT EXISTS (SELECT 1 FROM s t WHERE t.page_id = o.page_id AND t.file_name = s.file_name)
+"""
