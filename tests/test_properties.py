@@ -97,3 +97,27 @@ def test_tobit_score_is_the_gradient():
 def test_staged_requirements_equal_the_direct_plan(pipeline):
     direct = req_plans.current_requirements(pipeline.classified(), pipeline.members())
     assert _rows(pipeline.requirements()) == _rows(direct)
+
+
+def test_passport_rank_brute_force(spark):
+    # Requirement rows made up for the test: ties, NULL waivers and a NULL nationality.
+    rows = [
+        ("D1", "AAA", 1), ("D2", "AAA", 1), ("D3", "AAA", 0),
+        ("D1", "BBB", 1), ("D2", "BBB", 1), ("D3", "BBB", None),
+        ("D1", "CCC", 0), ("D2", "CCC", None),
+        ("D1", "DDD", 1),
+        ("D1", None, 1),
+    ]
+    reqs = spark.createDataFrame(rows, "destination_iso3 string, nationality_iso3 string, waiver int")
+    got = {r.nationality_iso3: (r.visa_free, r.listed, r.unknown, r.rank) for r in network_plans.passport_rank(reqs).collect()}
+    free = {n: sum(1 for _, m, w in rows if m == n and w == 1) for n in ("AAA", "BBB", "CCC", "DDD")}
+    want = {
+        n: (
+            free[n],
+            sum(1 for _, m, _ in rows if m == n),
+            sum(1 for _, m, w in rows if m == n and w is None),
+            1 + sum(1 for v in free.values() if v > free[n]),
+        )
+        for n in free
+    }
+    assert got == want

@@ -99,10 +99,17 @@ def passport_rank(requirements: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listed"),
         F.count(F.when(F.col("waiver").isNull(), 1)).alias("unknown"),
     )
-    # One row per nationality (bounded by the number of countries), so the
-    # global ordering window works on a small frame.
-    w = Window.orderBy(F.col("visa_free").desc())
-    return counts.withColumn("rank", F.rank().over(w).cast("long"))
+    # The rank depends on visa_free alone: 1 + the number of nationalities
+    # with a larger count.  It is computed over the distinct counts (at most
+    # one per possible number of destinations), then joined back.
+    levels = counts.groupBy("visa_free").agg(F.count(F.lit(1)).alias("__n"))
+    above = Window.orderBy(F.col("visa_free").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    levels = levels.select(
+        "visa_free", (F.lit(1) + F.coalesce(F.sum("__n").over(above), F.lit(0))).cast("long").alias("rank")
+    )
+    return counts.join(R.bounded_broadcast(levels), "visa_free").select(
+        "nationality_iso3", "visa_free", "listed", "unknown", "rank"
+    )
 
 
 def bloc_waiver_share_by_region(requirements: DataFrame, countries: DataFrame) -> DataFrame:
