@@ -36,6 +36,8 @@ def _region_stats(kept: DataFrame, by: tuple[str, ...]) -> DataFrame:
         F.sum("rejection_rate").alias("__sum"), F.count(F.lit(1)).alias("__n")
     )
     regions = regions.withColumn("region_mean", F.col("__sum") / F.col("__n"))
+    # The windows run over the per-region aggregate (a handful of rows per
+    # year), never over the country rows themselves.
     scope = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
     regions = regions.withColumn("global_mean", F.sum("__sum").over(scope) / F.sum("__n").over(scope))
     regions = regions.withColumn(
