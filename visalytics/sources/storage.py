@@ -6,10 +6,25 @@ recomputed by later stages) and lets later jobs prune partitions and columns.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visalytics.session import checkpoint_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder of the cluster's shared checkpoint folder and scan it.
+
+    The scan has no lineage, so a lost executor costs a re-read, never a
+    recomputation, and the rows stay the same however often they are read.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/visalytics/stored/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
