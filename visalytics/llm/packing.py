@@ -35,7 +35,9 @@ def byte_symbols() -> dict[int, str]:
 
 
 def load_encoder(path: str):
-    """A function text -> token ids (uint32) for a ``tokenizers`` JSON file, without special tokens.
+    """A function text -> token ids (uint32) for a ``tokenizers`` JSON file.
+
+    No special tokens are added; those that stand in a text get their ids.
 
     Plain byte-level BPE files, whose ids follow the order of their merges, are
     run by tiktoken, which gives the same ids about four times as fast.
@@ -46,13 +48,15 @@ def load_encoder(path: str):
     plain = model.get("type", "BPE") == "BPE" and before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
     if plain and not spec.get("normalizer") and not model.get("dropout"):
         to_byte = {symbol: byte for byte, symbol in byte_symbols().items()}
-        special = {t["content"] for t in spec.get("added_tokens", [])}
+        added = spec.get("added_tokens", [])
+        special = {t["content"]: t["id"] for t in added}
         ranks = {bytes(map(to_byte.__getitem__, piece)): i for piece, i in model["vocab"].items() if piece not in special}
         joined = [m.replace(" ", "") if isinstance(m, str) else "".join(m) for m in model["merges"]]
         order = [model["vocab"][piece] for piece in joined]
-        if order == sorted(order) and len(ranks) == 256 + len(set(order)):
-            encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-            return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+        exact = not any(t.get("lstrip") or t.get("rstrip") or t.get("single_word") for t in added)
+        if exact and order == sorted(order) and len(ranks) == 256 + len(set(order)):
+            encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+            return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
     tokenizer = Tokenizer.from_file(path)
     return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
