@@ -10,7 +10,8 @@ Candidates are confirmed on the whole sets.  A table bucket is never expanded
 into rows for all its pairs.  Each document is first compared with the pivot
 that it meets in most of its buckets.  Buckets that then still hold several
 components are compared in full, in blocks of bounded size whose tasks return
-no more than one link per document.
+no more than one link per document.  There, parity sketches first rule out the
+documents that cannot have a partner; only the others bring their whole sets.
 """
 
 from __future__ import annotations
@@ -93,7 +94,40 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
     for batch in text_slices(batches):
         hashes, bounds = shingle_hashes(batch.column("text"), size)
         sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+        sketches = [parity_sketch(s.view(np.uint64)).tobytes() for s in sets]
+        columns = [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "shingles", "sketch"])
+
+
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each hash place: whether an odd number of the set's hashes falls there.
+
+    A shingle that only one of two sets holds flips one bit, so sketches never
+    differ in more bits than the sets differ in shingles.  There are four to
+    eight bits for each shingle; folding halves a sketch.
+    """
+    size = 64 << max(0, int(len(hashes) // 16).bit_length())
+    odd = np.bincount((hashes % np.uint64(size)).astype(np.int64), minlength=size) % 2 == 1
+    return np.packbits(odd, bitorder="little").view(np.uint64)
+
+
+def _possible(table: pa.Table, percent: int) -> pa.Table:
+    """Members of a block with a partner in another component that their sketches do not rule out."""
+    sizes, component = table.column("n_shingles").to_numpy(), table.column("component").to_numpy()
+    sketches = [np.frombuffer(s, np.uint64) for s in table.column("sketch").to_pylist()]
+    width = np.array([len(s) for s in sketches])
+    some = np.zeros(len(sizes), bool)
+    for words in np.unique(width):
+        # Linked sets differ in size by less than a factor of two.
+        mine, near = np.nonzero(width == words)[0], np.nonzero((width == words) | (width == 2 * words))[0]
+        folded = np.stack([sketches[k] if width[k] == words else sketches[k][:words] ^ sketches[k][words:] for k in near])
+        for k in mine:
+            total = sizes[k] + sizes[near]
+            apart = np.bitwise_count(folded ^ sketches[k]).sum(axis=1, dtype=np.int64)
+            open_ = (component[near] != component[k]) & (apart * (100 + percent) <= (100 - percent) * total)
+            some[k] |= open_.any()
+            some[near[open_]] = True
+    return table.select(["bucket", "block_a", "block_b", "rep"]).filter(pa.array(some))
 
 
 def _block_links(table: pa.Table, percent: int) -> pa.Table:
@@ -124,20 +158,20 @@ def _block_links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"src": reps[label[moved]], "dst": reps[moved]}, schema=pa.schema([("src", pa.int64()), ("dst", pa.int64())]))
 
 
-def _in_blocks(members: DataFrame, max_rows: int = 512, max_shingles: int = 1 << 20) -> DataFrame:
+def _in_blocks(members: DataFrame, max_rows: int = 724, max_shingles: int = 1 << 21) -> DataFrame:
     """Deal the members of each bucket to blocks, and send each to every pair of blocks it belongs to."""
     size = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("m"))
     blocks = F.greatest(F.ceil(F.col("n") / max_rows), F.ceil(F.col("m") / max_shingles)).cast("int")
     dealt = members.join(size.select("bucket", blocks.alias("blocks")), "bucket").withColumn("own", F.expr("int(pmod(xxhash64(rep), blocks))"))
     other = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return other.select("bucket", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"), "rep")
+    return other.select("bucket", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"), "rep", "n_shingles", "component")
 
 
 def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) that are linked by near-duplicate pairs.
 
     Two documents are linked when their sets of ``size``-word shingles share at
-    least ``percent`` hundredths of their union.  Returns doc_id, n_shingles
+    least ``percent`` (above 50) hundredths of their union.  Returns doc_id, n_shingles
     (size of the set), component_id (smallest doc_id reachable over links, its
     own included) and kept (doc_id = component_id), one row per document.
 
@@ -145,6 +179,8 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
     shingle.  A null text, and one without words, has an empty set and links
     with nothing.  Other columns of ``docs`` are ignored.
     """
+    if percent <= 50:
+        raise ValueError("near duplicates share more than half of their shingles")
     texts = docs.select("doc_id", "text")
     signed = stored(texts.mapInArrow(lambda it: _signatures(it, size), "doc_id long, n_shingles long, set_digest binary, bands array<long>"), "signatures")
     filled = signed.where("n_shingles > 0")
@@ -160,8 +196,9 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
     members = stored(keys.join(buckets.select("key", "pivot", "tables"), "key").select(F.col("key").alias("bucket"), "pivot", "tables", "rep", "n_shingles"), "members")
 
     wanted = members.select(F.col("rep").alias("doc_id")).distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(lambda it: _shingle_sets(it, size), "doc_id long, shingles array<long>")
-    sets = stored(sets, "shingles")
+    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(lambda it: _shingle_sets(it, size), "doc_id long, shingles array<long>, sketch binary")
+    sketched = stored(sets, "shingles")
+    sets = sketched.select("doc_id", "shingles")
 
     met = members.where("rep <> pivot").groupBy("rep", "pivot").agg(F.sum("tables").alias("tables"))
     nearest = met.groupBy("rep").agg(F.max_by("pivot", F.struct("tables", -F.col("pivot"))).alias("pivot"))
@@ -174,10 +211,13 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
     labelled = stored(labelled, "labelled")
     open_buckets = labelled.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("bucket")
     blocks = _in_blocks(labelled.join(open_buckets, "bucket"))
-    full = blocks.join(sets.toDF("rep", "shingles"), "rep").groupBy("bucket", "block_a", "block_b")
-    more = full.applyInArrow(lambda table: _block_links(table, percent), "src long, dst long")
+    place = ["bucket", "block_a", "block_b"]
+    brief = blocks.join(sketched.select(F.col("doc_id").alias("rep"), "sketch"), "rep")
+    possible = brief.groupBy(*place).applyInArrow(lambda table: _possible(table, percent), "bucket long, block_a int, block_b int, rep long")
+    full = stored(possible, "possible").join(sets.toDF("rep", "shingles"), "rep")
+    more = full.groupBy(*place).applyInArrow(lambda table: _block_links(table, percent), "src long, dst long")
 
-    second = connected_components(links.unionByName(more))
+    second = connected_components(links.unionByName(stored(more, "more-links")))
     found = classes.join(second, classes["rep"] == second["node"], "left").select("set_digest", F.coalesce("component", "rep").alias("component"))
     out = signed.join(found, "set_digest", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
     return out.withColumn("kept", F.col("doc_id") == F.col("component_id"))
