@@ -190,18 +190,21 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
     keys = reps.select("rep", "n_shingles", "bands", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("i"))
     keys = keys.select("rep", "n_shingles", "i", F.expr("bands[i]").alias("a"), F.posexplode(F.slice("bands", BANDS + 1, BANDS)).alias("j", "b"))
     keys = keys.select("rep", "n_shingles", F.xxhash64("i", "j", "a", "b").alias("key"))
+    # Most keys have one document: they are dropped by a plain count before anything else is carried along.
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    met = stored(keys.join(shared, "key"), "met")
     # Most near copies meet in many tables: buckets with the same members count once.
     same = [F.count("*").alias("n"), F.min("rep").alias("pivot"), F.bit_xor(F.xxhash64("rep")).alias("x"), F.bit_xor(F.xxhash64("rep", F.lit(1))).alias("y")]
-    buckets = keys.groupBy("key").agg(*same).where("n > 1").groupBy("n", "pivot", "x", "y").agg(F.min("key").alias("key"), F.count("*").alias("tables"))
-    members = stored(keys.join(buckets.select("key", "pivot", "tables"), "key").select(F.col("key").alias("bucket"), "pivot", "tables", "rep", "n_shingles"), "members")
+    buckets = met.groupBy("key").agg(*same).groupBy("n", "pivot", "x", "y").agg(F.min("key").alias("key"), F.count("*").alias("tables"))
+    members = stored(met.join(buckets.select("key", "pivot", "tables"), "key").select(F.col("key").alias("bucket"), "pivot", "tables", "rep", "n_shingles"), "members")
 
     wanted = members.select(F.col("rep").alias("doc_id")).distinct()
     sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(lambda it: _shingle_sets(it, size), "doc_id long, shingles array<long>, sketch binary")
     sketched = stored(sets, "shingles")
     sets = sketched.select("doc_id", "shingles")
 
-    met = members.where("rep <> pivot").groupBy("rep", "pivot").agg(F.sum("tables").alias("tables"))
-    nearest = met.groupBy("rep").agg(F.max_by("pivot", F.struct("tables", -F.col("pivot"))).alias("pivot"))
+    nearby = members.where("rep <> pivot").groupBy("rep", "pivot").agg(F.sum("tables").alias("tables"))
+    nearest = nearby.groupBy("rep").agg(F.max_by("pivot", F.struct("tables", -F.col("pivot"))).alias("pivot"))
     pairs = nearest.join(sets.toDF("rep", "own"), "rep").join(sets.toDF("pivot", "other"), "pivot")
     pairs = pairs.withColumn("common", F.size(F.array_intersect("own", "other")))
     links = stored(pairs.where(F.expr(f"100 * common >= {percent} * (size(own) + size(other) - common)")).select(F.col("pivot").alias("src"), F.col("rep").alias("dst")), "links")
