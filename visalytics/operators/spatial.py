@@ -174,17 +174,32 @@ def stitch_rings(edges: list[tuple[float, float, float, float]]) -> list[list[tu
             cx1, cy1, cx2, cy2 = edges[cur]
             cands = [j for j in out_edges.get((cx2, cy2), []) if not used[j]]
             if not cands:
-                break
+                raise ValueError(f"an outline does not close at {(cx2, cy2)}")
             incoming = (cx2 - cx1, cy2 - cy1)
             nxt = min(cands, key=lambda j: _turn_key(incoming, (edges[j][2] - edges[j][0], edges[j][3] - edges[j][1])))
             used[nxt] = True
             ring.append((edges[nxt][2], edges[nxt][3]))
             cur = nxt
-        if ring[-1] == ring[0] and len(ring) >= 4:
-            rings.append(ring)
+        rings.extend(split_at_touches(ring))
     return rings
 
 
+def split_at_touches(ring: list[tuple[float, float]]) -> list[list[tuple[float, float]]]:
+    """Cut a closed ring wherever it comes back to a vertex, so that no ring touches itself."""
+    rings, path, place = [], [], {}
+    for vertex in ring:
+        if vertex in place:
+            start = place[vertex]
+            rings.append([*path[start:], vertex])
+            for left in path[start + 1 :]:
+                del place[left]
+            del path[start + 1 :]
+        else:
+            place[vertex] = len(path)
+            path.append(vertex)
+    return [r for r in rings if len(r) >= 4]
+
+
 def assemble_polygons(rings):
     """Group rings into polygons: outer rings (positive area) with the holes they contain."""
     outers = [r for r in rings if _signed_area(r) > 0]
@@ -197,8 +212,9 @@ def assemble_polygons(rings):
         for i, r in enumerate(outers):
             if _inside(probe, r) and (best is None or _signed_area(r) < _signed_area(outers[best])):
                 best = i
-        if best is not None:
-            polys[best].append(h)
+        if best is None:
+            raise ValueError(f"a hole at {h[0]} lies in no outline")
+        polys[best].append(h)
     return polys
 
 

@@ -15,10 +15,11 @@ from visalytics import constants as C
 from visalytics.operators import relational as R
 
 # One CSV field followed by its separator: a quoted field (with "" as an
-# escaped quote) or an unquoted run without commas and quotes.
-_FIELD = r'(?:"((?:[^"]|"")*)"|([^,"]*))(,|$)'
+# escaped quote) or an unquoted run without commas and quotes.  Possessive
+# repeats keep the matcher from recursing once per character of a long note.
+_FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^,"]*+))(,|$)'
 # A whole line of well-formed fields.
-_LINE = r'^(?:(?:"(?:[^"]|"")*"|[^,"]*)(?:,|$))*$'
+_LINE = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)(?:,|$))*+$'
 
 FEE_TABLE_COLUMNS = (
     "line_id", "file_name", "line_no", "source_iso3", "target_iso3", "tourist_visa",

@@ -28,7 +28,7 @@ from visalytics.plans import notices as notice_plans
 from visalytics.plans import pages as page_plans
 from visalytics.plans import panel as panel_plans
 from visalytics.plans import requirements as req_plans
-from visalytics.session import Tables, staging_path
+from visalytics.session import Tables, source_key, staging_path
 from visalytics.sources.storage import staged
 
 
@@ -43,10 +43,7 @@ class Pipeline:
 
     def source_key(self) -> str:
         """Stable short key of the input folder, for long-lived job state."""
-        import hashlib
-        import os
-
-        return hashlib.sha1(os.path.abspath(self.data_dir).encode()).hexdigest()[:12]
+        return source_key(self.spark, self.data_dir)
 
     def stage(self, name, build, partition_by=()):
         """Write a job's result (or report) as a table and return a scan of it."""

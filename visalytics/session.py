@@ -9,7 +9,6 @@ is ever written to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,13 +55,32 @@ def _run_key(spark: SparkSession) -> str:
     return spark.sparkContext.applicationId.replace("/", "_")
 
 
+def source_key(spark: SparkSession, source: str) -> str:
+    """Stable short key of an input folder, wherever the job was started from."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:12]
+
+
+def content_key(spark: SparkSession, source: str) -> str:
+    """Short key of what an input folder holds: sizes, file counts and change times of its tables."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    seen = []
+    for status in fs.listStatus(path) if fs.exists(path) else []:
+        held = fs.getContentSummary(status.getPath())
+        seen.append((status.getPath().getName(), held.getLength(), held.getFileCount(), status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest()[:12]
+
+
 def staging_path(spark: SparkSession, source: str, name: str) -> str:
     """Folder of staged table ``name`` derived from input folder ``source``.
 
     Staged tables of one application live under their own folder, keyed by the
-    input location, so two inputs never overwrite each other.
+    input location and content: two inputs never overwrite each other, and
+    newly landed data are never answered from tables staged before.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    digest = f"{source_key(spark, source)}-{content_key(spark, source)}"
     return f"{checkpoint_dir(spark)}/visalytics/{_run_key(spark)}/{digest}/{name}"
 
 

@@ -40,4 +40,4 @@ def url_origin(url: Column | str) -> Column:
 
 def last_path_segment(url: Column | str) -> Column:
     u = F.col(url) if isinstance(url, str) else url
-    return F.regexp_extract(u, r"([^/]*)$", 1)
+    return F.regexp_extract(F.regexp_replace(u, r"[?#].*$", ""), r"([^/]*)$", 1)

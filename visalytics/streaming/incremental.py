@@ -91,18 +91,16 @@ def _committed(panel: VersionedTable, log: VersionedTable) -> int | None:
 def requirement_history_merge(spark: SparkSession, key: str, notices: DataFrame) -> DataFrame:
     """Merge newly landed notices into the stored per-pair policy history; return it.
 
-    New notices (landed after the last run's watermark) mark their pairs as
-    affected; each affected pair's versions are recomputed from all of its
-    notices, which closes the previous current version and also places late
-    notices correctly.  Other pairs' versions are carried over unchanged.
+    New notices (those whose ids were not merged before, however late they are
+    seen) mark their pairs as affected; each affected pair's versions are
+    recomputed from all of its notices, which closes the previous current
+    version and also places late notices correctly.  Other pairs' versions are carried over unchanged.
     """
     root = state_path(spark, f"requirement_history/{key}")
     history = VersionedTable(spark, f"{root}/history", HISTORY_SCHEMA)
-    mark = history.read_note("watermark")
-    last = history.latest_version()
-    if mark is not None and last is not None and history.read_note(f"watermark.{last}") is None:
-        mark = None
-    new_notices = notices if mark is None or last is None else notices.where(F.col("ingested_at") > F.lit(mark).cast("timestamp_ntz"))
+    merged = VersionedTable(spark, f"{root}/merged", "notice_id long")
+    last = _committed(history, merged)
+    new_notices = notices if last is None else notices.join(merged.read(before=last + 1), "notice_id", "left_anti")
     classified = notice_plans.classify_notices(notices)
     fresh_pairs = (
         notice_plans.classify_notices(new_notices)
@@ -114,13 +112,10 @@ def requirement_history_merge(spark: SparkSession, key: str, notices: DataFrame)
     cond = classified[d].eqNullSafe(fresh_pairs[d]) & classified[n].eqNullSafe(fresh_pairs[n])
     affected = classified.join(fresh_pairs, cond, "left_semi")
     rebuilt = req_plans.requirement_history(affected)
-    old = history.read()
+    old = history.read(before=0 if last is None else last + 1)
     cond_old = old[d].eqNullSafe(fresh_pairs[d]) & old[n].eqNullSafe(fresh_pairs[n])
     carried = old.join(fresh_pairs, cond_old, "left_anti")
     version = 0 if last is None else last + 1
     history.write(version, carried.unionByName(rebuilt))
-    top = notices.agg(F.max("ingested_at").alias("m")).collect()[0]["m"]
-    if top is not None:
-        history.note(f"watermark.{version}", str(top))
-        history.note("watermark", str(top))
-    return history.read()
+    merged.write(version, notices.select("notice_id").distinct())
+    return history.read(before=version + 1)

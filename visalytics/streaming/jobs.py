@@ -10,7 +10,6 @@ continuous stream with a processing-time trigger.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from visalytics.operators import relational as R
 from visalytics.plans import notices as notice_plans
 from visalytics.plans import requirements as req_plans
-from visalytics.session import state_path
+from visalytics.session import source_key, state_path
 from visalytics.sources.storage import list_dirs
 from visalytics.streaming.state import VersionedTable
 
@@ -34,10 +33,6 @@ HOURLY_SCHEMA = "window_start timestamp_ntz, deliveries bigint, distinct_notices
 SEEN_SCHEMA = "window_start timestamp_ntz, notice_id bigint"
 
 
-def _source_key(source: str) -> str:
-    return hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-
-
 def _run_stream(stream: DataFrame, handler, checkpoint: str, max_files: int | None = None) -> None:
     query = (
         stream.writeStream.foreachBatch(handler)
@@ -88,7 +83,7 @@ def current_requirements_stream(
     arrival order.  After the stream is drained the bloc-level table is
     derived from the state and returned.
     """
-    root = state_path(spark, f"current_requirements/{_source_key(notices_source)}")
+    root = state_path(spark, f"current_requirements/{source_key(spark, notices_source)}")
     state = VersionedTable(spark, f"{root}/raw_pairs", RAW_PAIR_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -107,7 +102,7 @@ def current_requirements_stream(
 
 def crawl_page_latest_stream(spark: SparkSession, pages_source: str, max_files: int | None = None) -> DataFrame:
     """Upsert the latest fetch per URL and count fetches, over a page stream."""
-    root = state_path(spark, f"crawl_page_latest/{_source_key(pages_source)}")
+    root = state_path(spark, f"crawl_page_latest/{source_key(spark, pages_source)}")
     state = VersionedTable(spark, f"{root}/urls", PAGE_STATE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -143,7 +138,7 @@ def notice_arrival_monitor_stream(
     append-only partition per batch, and each batch counts only pairs absent
     from earlier batches, so a replayed batch is never counted twice.
     """
-    root = state_path(spark, f"notice_arrival_monitor/{_source_key(notices_source)}")
+    root = state_path(spark, f"notice_arrival_monitor/{source_key(spark, notices_source)}")
     hourly = VersionedTable(spark, f"{root}/hourly", HOURLY_SCHEMA)
     seen_root = f"{root}/seen"
 
