@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -65,15 +66,13 @@ class ByteBpe:
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         self.ranks = read_ranks(path)
-        self.tokens = [token for token, _ in sorted(self.ranks.items(), key=lambda item: item[1])]
         self.ids = np.array(sorted(self.ranks.values()), np.int32)
-        self.by_id = dict(zip(self.ids.tolist(), self.tokens))
         self.split = regex.compile(pattern).findall
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.ranks))
         symbols = byte_symbols()
         self.symbols = {chr(byte): symbol for byte, symbol in symbols.items()}
         self.table = str.maketrans(self.symbols)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         """Encode pre-tokens that were not met before; one that is itself a token has that id alone."""
@@ -81,19 +80,17 @@ class ByteBpe:
         coded = self.model.encode([b.decode("latin-1").translate(self.table) for b in raw])
         for word, token, pieces in zip(words, raw, coded):
             rank = self.ranks.get(token)
-            self.known[word] = [rank] if rank is not None else self.ids[np.array(pieces) - 1].tolist()
+            found = np.array([rank], np.int32) if rank is not None else self.ids[np.array(pieces) - 1]
+            self.known[word] = found.tobytes()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers."""
         split = [self.split(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = {word for words in split for word in words if word not in self.known}
         self._learn(list(new))
-        known = self.known
-        return [[i for word in words for i in known[word]] for words in split]
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.by_id.__getitem__, ids))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -106,8 +103,10 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(ranks_path, pattern)
         for batch in text_slices(batches):
-            ids = bpe.encode([text or "" for text in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+            coded = bpe.encode([text or "" for text in batch.column("text").to_pylist()])
+            ends = np.cumsum([0, *map(len, coded)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -117,8 +116,15 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_id = {rank: token for token, rank in read_ranks(ranks_path).items()}
+        tokens = pa.array([by_id.get(k) for k in range(max(by_id) + 1)], pa.large_binary())
         for batch in batches:
-            texts = [b"".join(map(by_id.__getitem__, ids or ())) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
+            ids = batch.column("ids")
+            bounds = ids.offsets.to_numpy()
+            found = tokens.take(ids.values.slice(bounds[0], bounds[-1] - bounds[0]))
+            # The tokens lie one after another in memory: a text is a stretch of them.
+            ends = np.concatenate(([0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False), dtype=np.int64)))
+            places = pa.py_buffer(ends[bounds - bounds[0]].astype(np.int64).tobytes())
+            texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, places, found.buffers()[2]])
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.binary())], names=["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
