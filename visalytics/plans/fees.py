@@ -56,7 +56,10 @@ def parse_fee_lines(fee_lines: DataFrame) -> DataFrame:
     # Each match is one field plus separator; the empty match at the very end
     # (after a trailing comma) is its own field, and the regex engine yields
     # one spurious empty match after a final non-empty field, which is dropped.
-    matches = F.regexp_extract_all(F.col("clean"), F.lit(_FIELD), 0)
+    # Only well-formed lines are split: a quote that never closes would be
+    # scanned again from each quote after it.
+    fields = F.regexp_extract_all(F.col("clean"), F.lit(_FIELD), F.lit(0))
+    matches = F.when(F.col("clean").rlike(_LINE), fields).otherwise(F.array().cast("array<string>"))
     rows = rows.withColumn("__m", matches)
     rows = rows.withColumn(
         "__m",
