@@ -215,7 +215,7 @@ def test_learned_models(spark, data_root):
     assert [found[k]["lang_pred"] for k in (1, 2, 3)] == ["und"] * 3 and found[4]["lang_pred"] == "aa"
     nothing = spark.createDataFrame([], "doc_id long, text string, lang string, quality int")
     assert language.learn_languages(nothing) == {}
-    assert {row["score"] for row in quality_score.score_quality(odd, quality_score.learn_quality(nothing)).collect()} == {0.5}
+    assert {row["score"] for row in quality_score.score_quality(odd, quality_score.learn_quality(nothing, nothing)).collect()} == {0.5}
 
 
 def test_tokenizer_folder_is_a_setting():

@@ -3,31 +3,35 @@
 from __future__ import annotations
 
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bytes that are compressed together, so that the dictionary counts throughout a long text.
 CHUNK_BYTES = 2048
 
 
-def labelled_excerpts(labelled: DataFrame, label: str, per_label: int, key: Column, chars: int) -> dict[object, list[str]]:
-    """Excerpts of ``per_label`` texts of each label, drawn by the hash of ``key``, the same in each run.
+def labelled_excerpts(docs: DataFrame, labelled: DataFrame, per_label: int, chars: int) -> dict[object, tuple[int, list[str]]]:
+    """For each label of ``labelled`` (doc_id, label): its number of rows, and excerpts of ``per_label`` of its texts.
 
-    Only this bounded sample reaches the driver: rows with a small enough hash
-    are ranked, not all rows.  Labels are few.
+    The sample is drawn by a hash of doc_id and is the same in each run.  Ids
+    are drawn first: at most ``per_label`` for each label are then looked up in
+    ``docs`` (doc_id, text), so no other text is shuffled, and only this bounded
+    sample reaches the driver.  Labels are few and not null.
     """
-    counts = {row[label]: row["count"] for row in labelled.groupBy(label).count().collect() if row[label] is not None}
+    counts = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
     if not counts:
         return {}
-    draw = F.pmod(F.xxhash64(key, F.lit(17)), F.lit(1 << 30))
+    # Rows with a small enough hash are ranked, not all rows.
     limit = F.lit(0)
     for value, count in counts.items():
-        limit = F.when(F.col(label) == F.lit(value), F.lit(int(min(1.0, 2 * (per_label + 10) / count) * (1 << 30)))).otherwise(limit)
-    drawn = labelled.select(F.col(label).alias("label"), F.substring("text", 1, chars).alias("excerpt"), draw.alias("draw"), limit.alias("limit")).where("draw < limit")
-    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw", "excerpt"))).where(F.col("rank") <= per_label)
-    out: dict[object, list[str]] = {}
-    for row in ranked.orderBy("label", "rank").select("label", "excerpt").collect():
-        out.setdefault(row["label"], []).append(row["excerpt"] or "")
+        limit = F.when(F.col("label") == F.lit(value), F.lit(int(min(1.0, 2 * (per_label + 10) / count) * (1 << 30)))).otherwise(limit)
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(1 << 30))
+    drawn = labelled.select("doc_id", "label", draw.alias("draw")).where(F.col("draw") < limit).distinct()
+    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))).where(F.col("rank") <= per_label)
+    found = docs.select("doc_id", F.substring("text", 1, chars).alias("excerpt")).join(F.broadcast(ranked), "doc_id")
+    out = {label: (count, []) for label, count in counts.items()}
+    for row in found.groupBy("label", "rank").agg(F.min("excerpt").alias("excerpt")).orderBy("label", "rank").collect():
+        out[row["label"]][1].append(row["excerpt"] or "")
     return out
 
 

@@ -37,10 +37,10 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 200) -> dict[
     Rows without text or language are left out.  The sample is bounded:
     ``texts_per_language`` texts, of which 2,000 characters each.
     """
-    usable = labelled.where("text is not null and lang is not null")
-    frequent = [row["lang"] for row in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
-    excerpts = labelled_excerpts(usable, "lang", texts_per_language, F.col("doc_id"), 2000)
-    return {lang: "".join(letters_only(pa.array(excerpts.get(lang, []), pa.string())).to_pylist()).encode()[:DICTIONARY_BYTES] for lang in frequent}
+    usable = labelled.where("text is not null and lang is not null").select("doc_id", F.col("lang").alias("label"))
+    samples = labelled_excerpts(labelled, usable, texts_per_language, 2000)
+    frequent = sorted(samples, key=lambda lang: (-samples[lang][0], lang))
+    return {lang: "".join(letters_only(pa.array(samples[lang][1], pa.string())).to_pylist()).encode()[:DICTIONARY_BYTES] for lang in frequent}
 
 
 def identify_languages(docs: DataFrame, languages: dict[str, bytes], min_margin: float = 0.02) -> DataFrame:

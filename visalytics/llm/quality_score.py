@@ -72,19 +72,20 @@ def _fit(features: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return centre, spread, weights
 
 
-def learn_quality(labelled: DataFrame, texts_per_label: int = 2000) -> QualityModel:
-    """Learn from ``labelled`` (doc_id, text, quality: 1 good, 0 bad).
+def learn_quality(docs: DataFrame, labels: DataFrame, texts_per_label: int = 2000) -> QualityModel:
+    """Learn from ``docs`` (doc_id, text) and their ``labels`` (doc_id, quality: 1 good, 0 bad).
 
     The sample is bounded: ``texts_per_label`` texts of each label, of which the
     dictionaries take excerpts.  The calibration fits other texts than those in
     the dictionaries.  Rows without text or label are left out.  Without usable
     rows, every score is 0.5; with one label only, scores lean to that label.
     """
-    usable = labelled.where("text is not null and quality in (0, 1)")
-    sample = labelled_excerpts(usable, "quality", texts_per_label, F.col("doc_id"), 1 << 16)
+    known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").alias("label"))
+    usable = docs.where("text is not null").select("doc_id").join(known, "doc_id")
+    sample = labelled_excerpts(docs, usable, texts_per_label, 1 << 16)
     contents, rest = {}, []
     for label in (1, 0):
-        texts, size, used = sample.get(label, []), 0, 0
+        texts, size, used = sample.get(label, (0, []))[1], 0, 0
         for text in texts[: len(texts) // 2]:
             if size >= DICTIONARY_BYTES:
                 break
@@ -95,11 +96,10 @@ def learn_quality(labelled: DataFrame, texts_per_label: int = 2000) -> QualityMo
     features = _features([*rest[0], *rest[1]], contents[1], contents[0])
     if not len(features):
         return QualityModel(contents[1], contents[0], np.zeros(3), np.ones(3), np.zeros(7))
-    # Each label counts by its share of all labelled rows, not of the sample.
-    share = {row["quality"]: row["count"] for row in usable.groupBy("quality").count().collect()}
     centre, spread, weights = _fit(features, np.repeat([1.0, 0.0], [len(rest[0]), len(rest[1])]))
     if rest[0] and rest[1]:
-        weights[0] += np.log(share[1] / share[0]) - np.log(len(rest[0]) / len(rest[1]))
+        # Each label counts by its share of all labelled rows, not of the sample.
+        weights[0] += np.log(sample[1][0] / sample[0][0]) - np.log(len(rest[0]) / len(rest[1]))
     return QualityModel(contents[1], contents[0], centre, spread, weights)
 
 

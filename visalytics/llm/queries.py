@@ -52,7 +52,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from labelled documents that are not held out."""
     tables = Tables(spark, data_dir)
     docs = tables.documents.select("doc_id", "text")
-    model = learn_quality(docs.where(~held_out()).join(tables.labels.select("doc_id", "quality"), "doc_id"))
+    model = learn_quality(docs.where(~held_out()), tables.labels)
     scored = score_quality(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
