@@ -119,6 +119,12 @@ def rate_band(c, cuts: Sequence[float] = C.RATE_CUTS) -> Column:
     return F.when(x.isNotNull(), band).cast("int")
 
 
+def percent_label(c) -> Column:
+    """A share as a percentage with at most six decimals and no trailing zeros (0.2137 -> '21.37%')."""
+    digits = (_col(c) * 100).cast("decimal(38,6)").cast("string")
+    return F.concat(F.regexp_replace(digits, r"\.?0+$", ""), F.lit("%"))
+
+
 def class_label(c, labels: Sequence[str] = C.MAP_LABELS) -> Column:
     """Integer class 1..n to its legend label."""
     mapping = F.create_map(*[v for i, lab in enumerate(labels, start=1) for v in (F.lit(i), F.lit(lab))])

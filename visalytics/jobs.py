@@ -84,6 +84,16 @@ def rejection_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_plans.rejection_rate_audit(_p(spark, data_dir).rejection_panel())
 
 
+def workbook_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return panel_plans.workbook_total_check(p.tables.sheet_rows, p.workbook_catalog())
+
+
+def member_strictness(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return panel_plans.member_strictness(p.tables.sheet_rows, p.workbook_catalog())
+
+
 # rejection analyses ----------------------------------------------------------------
 
 def regional_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +106,11 @@ def regional_rejection_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejection_plans.regional_rejection_by_year(p.rejection_panel(), p.requirements())
 
 
+def region_figure_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    summary = _p(spark, data_dir).stage("regional_rejection", lambda: regional_rejection(spark, data_dir))
+    return rejection_plans.region_figure_marks(summary)
+
+
 def region_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
     return rejection_plans.region_ranking(p.rejection_panel(), p.requirements())
@@ -120,6 +135,11 @@ def duplicate_notice_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return notice_plans.duplicate_notice_report(_p(spark, data_dir).tables.notices)
 
 
+def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return notice_plans.source_conflicts(p.classified(), p.tables.notices)
+
+
 def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
     return notice_plans.crawl_summary(p.tables.notices, p.classified())
@@ -204,6 +224,14 @@ def fee_by_waiver_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return fee_plans.fee_by_waiver_status(p.fee_table(), p.members(), p.requirements())
 
 
+def fee_change_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fee changes between survey years; lines that do not fit the schema go to a reject table."""
+    p = _p(spark, data_dir)
+    parsed = p.stage("fee_wave_lines_parsed", lambda: fee_plans.parse_fee_lines(p.tables.fee_wave_lines, also=["survey_year"]))
+    p.stage("fee_wave_line_rejects", lambda: fee_plans.rejected_fees(parsed))
+    return fee_plans.fee_change_by_year(parsed, p.members())
+
+
 # waiver network ------------------------------------------------------------------------
 
 def waiver_degree_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,6 +250,15 @@ def country_reciprocity_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return network_plans.country_reciprocity_summary(_p(spark, data_dir).requirements())
 
 
+def waiver_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network_plans.waiver_network_components(_p(spark, data_dir).requirements())
+
+
+def visa_free_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return network_plans.visa_free_population(p.requirements(), p.tables.dev_indicators, p.members())
+
+
 def passport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return network_plans.passport_rank(_p(spark, data_dir).requirements())
 

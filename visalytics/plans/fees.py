@@ -8,7 +8,9 @@ inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visalytics import constants as C
@@ -43,15 +45,15 @@ def _fee_ok(field: F.Column) -> F.Column:
     return field.isNull() | (field == "") | (field == "NA") | field.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
 
 
-def parse_fee_lines(fee_lines: DataFrame) -> DataFrame:
+def parse_fee_lines(fee_lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Every data line with its fields and a reject reason (NULL when accepted).
 
     Blank lines and header lines are skipped; the rest is split into fields.
     A line that is not well-formed CSV, or has other than six fields, is a
     'field_count' reject; a fee that is neither empty, 'NA' nor a plain number
-    is a 'bad_fee' reject.
+    is a 'bad_fee' reject.  Columns named in ``also`` are carried along.
     """
-    rows = fee_lines.select("line_id", "file_name", "line_no", "line", _clean_line().alias("clean"))
+    rows = fee_lines.select("line_id", "file_name", "line_no", "line", *also, _clean_line().alias("clean"))
     rows = rows.where((F.trim(F.col("clean")) != "") & (F.col("clean") != C.FEE_HEADER))
     # Each match is one field plus separator; the empty match at the very end
     # (after a trailing comma) is its own field, and the regex engine yields
@@ -101,6 +103,7 @@ def parse_fee_lines(fee_lines: DataFrame) -> DataFrame:
         fields["currency"].alias("currency"),
         fields["notes"].alias("notes"),
         reason.alias("reason"),
+        *also,
     )
 
 
@@ -132,6 +135,25 @@ def fee_distribution(fee_table: DataFrame, members: DataFrame, requirements: Dat
     return all_pairs.unionByName(per_source).select("scope", "tourist_visa", "n")
 
 
+def fee_change_by_year(parsed: DataFrame, members: DataFrame) -> DataFrame:
+    """How each bloc member's tourist-visa fee moved from one survey year to its next.
+
+    ``parsed`` holds parsed lines with their survey_year.  The change compares
+    only sources surveyed in both years, so another mix of sources is no change.
+    """
+    rows = parsed.where("reason IS NULL AND source_iso3 IS NOT NULL AND tourist_visa IS NOT NULL")
+    by_source = member_target_fees(rows, members).groupBy("target_iso3", "survey_year", "source_iso3").agg(F.avg("tourist_visa").alias("fee"))
+    years = by_source.groupBy("target_iso3", "survey_year").agg(F.count(F.lit(1)).alias("sources"), F.avg("fee").alias("mean_fee"))
+    years = years.withColumn("prev_year", F.lag("survey_year").over(Window.partitionBy("target_iso3").orderBy("survey_year")))
+    before = by_source.select("target_iso3", F.col("survey_year").alias("prev_year"), "source_iso3", F.col("fee").alias("prev_fee"))
+    both = by_source.join(years.select("target_iso3", "survey_year", "prev_year"), ["target_iso3", "survey_year"]).join(before, ["target_iso3", "prev_year", "source_iso3"])
+    moved = both.groupBy("target_iso3", "survey_year").agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("fee") - F.col("prev_fee")).alias("change"))
+    matched = F.when(F.col("prev_year").isNotNull(), F.coalesce("n", F.lit(0)))
+    return years.join(moved, ["target_iso3", "survey_year"], "left").select(
+        "target_iso3", "survey_year", "sources", "mean_fee", "prev_year", matched.alias("matched"), "change"
+    )
+
+
 def fee_summary_by_target(fee_table: DataFrame) -> DataFrame:
     """Tourist-visa fee profile per issuing country."""
     priced = F.col("tourist_visa").isNotNull()

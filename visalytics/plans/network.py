@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from visalytics import constants as C
 from visalytics.operators import relational as R
+from visalytics.operators.components import connected_components
 from visalytics.plans.requirements import without_codes
 
 
@@ -92,6 +93,45 @@ def country_reciprocity_summary(requirements: DataFrame) -> DataFrame:
     )
 
 
+def waiver_network_components(requirements: DataFrame) -> DataFrame:
+    """Groups of countries that are connected by waivers granted both ways.
+
+    One row per code, linked or not: the first code of its group, the size of
+    the group and the number of direct partners.
+    """
+    rows = without_codes(requirements).select(F.col("destination_iso3").alias("a"), F.col("nationality_iso3").alias("b"), "waiver")
+    codes = rows.select(F.explode(F.array("a", "b")).alias("country_iso3")).where("country_iso3 IS NOT NULL").distinct()
+    granted = rows.where("waiver = 1 AND a <> b").select("a", "b").distinct()
+    mutual = granted.join(granted.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"])
+    partners = mutual.groupBy(F.col("a").alias("country_iso3")).agg(F.count(F.lit(1)).alias("partners"))
+    groups = connected_components(mutual.select(F.xxhash64("a").alias("src"), F.xxhash64("b").alias("dst")))
+    numbered = codes.withColumn("node", F.xxhash64("country_iso3")).join(groups, "node", "left")
+    numbered = numbered.select("country_iso3", F.coalesce("component", "node").alias("group"))
+    names = numbered.groupBy("group").agg(F.min("country_iso3").alias("component"), F.count(F.lit(1)).alias("size"))
+    return numbered.join(names, "group").join(partners, "country_iso3", "left").select(
+        "country_iso3", "component", "size", F.coalesce("partners", F.lit(0)).alias("partners")
+    )
+
+
+def visa_free_population(requirements: DataFrame, indicators: DataFrame, members: DataFrame, year: int = 2019) -> DataFrame:
+    """How many people each destination admits without a visa; the bloc counts as its members together."""
+    people = indicators.where((F.col("indicator") == "SP.POP.TOTL") & (F.col("year") == year)).select("iso3c", F.col("value").cast("double").alias("people"))
+    bloc = R.keep_members(people, "iso3c", members).agg(F.sum("people").alias("people")).select(F.lit(C.BLOC).alias("iso3c"), "people")
+    people = people.where(F.col("iso3c") != C.BLOC).unionByName(bloc)
+    rows = requirements.where("destination_iso3 <> nationality_iso3").join(people, F.col("nationality_iso3") == F.col("iso3c"), "left")
+
+    def total(kept: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(kept, F.col("people"))), F.lit(0.0))
+
+    out = rows.groupBy("destination_iso3").agg(
+        total(F.col("waiver") == 1).alias("admitted"),
+        total(F.col("waiver") == 0).alias("refused"),
+        total(F.col("waiver").isNull()).alias("unknown"),
+        F.count(F.when(F.col("people").isNull(), 1)).alias("no_population"),
+    )
+    return out.withColumn("admitted_share", F.expr("try_divide(admitted, admitted + refused)"))
+
+
 def passport_rank(requirements: DataFrame) -> DataFrame:
     """Nationalities ranked by visa-free destinations (ties share a rank)."""
     counts = requirements.where(F.col("nationality_iso3").isNotNull()).groupBy("nationality_iso3").agg(

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visalytics import constants as C
 from visalytics.functions import text as T
-from visalytics.operators.relational import attach_row
+from visalytics.operators.relational import attach_row, not_in
 
 CLASSIFIED_COLUMNS = (
     "notice_id", "crawl_id", "row_ord", "crawled_at", "destination_iso3", "nationality_iso3",
@@ -70,6 +71,27 @@ def quarantine_notices(notices: DataFrame) -> DataFrame:
     )
 
 
+def source_conflicts(classified: DataFrame, notices: DataFrame) -> DataFrame:
+    """Country pairs whose scraped sources contradict each other in their latest notices."""
+    host = F.lower(F.regexp_extract("source_url", "://([^/]*)", 1))
+    hosts = notices.groupBy("notice_id").agg(F.min(host).alias("source"))
+    rows = classified.where(F.col("waiver").isNotNull() & not_in(F.col("destination_iso3"), C.DROPPED_DESTINATIONS))
+    rows = rows.select("notice_id", "destination_iso3", "nationality_iso3", "crawled_at", "waiver").join(hosts, "notice_id")
+    pair = ["destination_iso3", "nationality_iso3"]
+    last = F.max(F.struct("crawled_at", "notice_id", "waiver", "source"))
+    by_source = rows.groupBy(*pair, "source").agg(last.alias("last")).select(*pair, "last.*")
+    out = by_source.groupBy(*pair).agg(
+        F.count(F.when(F.col("waiver") == 1, 1)).alias("waiving"),
+        F.count(F.when(F.col("waiver") == 0, 1)).alias("requiring"),
+        last.alias("last"),
+        F.min("crawled_at").alias("oldest_at"),
+    )
+    return out.where("waiving > 0 AND requiring > 0").select(
+        *pair, "waiving", "requiring", F.col("last.source").alias("latest_source"), F.col("last.waiver").alias("latest_waiver"),
+        "oldest_at", F.col("last.crawled_at").alias("latest_at"),
+    )
+
+
 def duplicate_notice_report(notices: DataFrame) -> DataFrame:
     """Notice ids delivered more than once and whether all copies are identical.
 

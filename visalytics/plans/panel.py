@@ -87,6 +87,60 @@ def unresolved_country_names(sheet_rows: DataFrame, catalog: DataFrame, countrie
     )
 
 
+def workbook_total_check(sheet_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Published grand total of each workbook and measure against the sum of its country rows.
+
+    ``unread`` counts country cells that hold something other than a plain
+    number.  A file without summary sheet still has a row for each measure.
+    """
+    cell = {name: F.try_element_at("cells", F.lit(pos)) for name, pos in C.SHEET_COLUMNS}
+    measures = F.array(*[
+        F.struct(F.lit(name).alias("measure"), T.plain_number(cell[name], "long").alias("number"), cell[name].alias("cell"))
+        for name in _COUNT_COLUMNS
+    ])
+    rows = summary_sheet_rows(sheet_rows, catalog).select("path", "row_ord", T.title_case(cell["country"]).alias("country"), F.inline(measures))
+    total, country = F.col("country") == "Grand Total", F.col("country") != "Grand Total"
+    sums = rows.groupBy("path", "measure").agg(
+        F.min_by(F.struct("number"), F.when(total, F.col("row_ord"))).alias("total"),
+        F.sum(F.when(country, F.col("number"))).alias("summed"),
+        F.count(F.when(country & (F.trim("cell") != "") & F.col("number").isNull(), 1)).alias("unread"),
+    )
+    wanted = catalog.select("path", "year", F.explode(F.array(*map(F.lit, _COUNT_COLUMNS))).alias("measure"))
+    published, summed = F.col("total.number"), F.coalesce("summed", F.lit(0))
+    return wanted.join(sums, ["path", "measure"], "left").select(
+        "path", "year", "measure", published.alias("published"), summed.alias("summed"),
+        F.coalesce("unread", F.lit(0)).alias("unread"), (published - summed).alias("difference"),
+    )
+
+
+def member_strictness(sheet_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Refusals of each bloc member against those expected from where its applications come from.
+
+    Reads the members' own sheets: issuing member, country applied from,
+    applications and visas not issued.  The expectation applies the refusal
+    rate that each country has over all members in the year.
+    """
+    rows = sheet_rows.where((F.col("sheet") != C.PANEL_SHEET) & (F.col("row_ord") >= 3)).join(catalog.select("path", "year"), "path")
+
+    def cell(position: int) -> F.Column:
+        return F.try_element_at("cells", F.lit(position))
+
+    rows = rows.select(
+        "year", F.upper(F.trim(cell(1))).alias("member"), F.upper(F.trim(cell(2))).alias("origin"),
+        T.plain_number(cell(3), "long").alias("applications"), T.plain_number(cell(7), "long").alias("not_issued"),
+    )
+    rows = R.complete_cases(rows).where("member <> '' AND origin <> ''")
+    sums = [F.sum("applications").alias("applications"), F.sum("not_issued").alias("not_issued")]
+    pairs = rows.groupBy("year", "member", "origin").agg(*sums)
+    rates = pairs.groupBy("year", "origin").agg(*sums).select("year", "origin", F.expr("try_divide(not_issued, applications)").alias("rate"))
+    expected = F.sum(F.coalesce(F.col("applications") * F.col("rate"), F.lit(0.0))).alias("expected_not_issued")
+    out = pairs.join(rates, ["year", "origin"]).groupBy("year", "member").agg(*sums, expected)
+    return out.select(
+        "year", "member", "applications", "not_issued", F.expr("try_divide(not_issued, applications)").alias("rejection_rate"),
+        "expected_not_issued", F.expr("try_divide(not_issued, expected_not_issued)").alias("strictness"),
+    )
+
+
 def rejection_trend(panel: DataFrame) -> DataFrame:
     """Year-on-year change of each country's (mean) rejection rate."""
     rates = (

@@ -72,6 +72,23 @@ def regional_rejection_by_year(panel: DataFrame, requirements: DataFrame) -> Dat
     )
 
 
+def region_figure_marks(summary: DataFrame) -> DataFrame:
+    """What the regional figure draws, one row per mark: countries, region means and the global mean.
+
+    ``summary`` is the result of ``regional_rejection``.
+    """
+    countries = summary.select(
+        F.lit("country").alias("mark"), "region", F.col("region_rank").alias("position"), "path", "row_ord",
+        "country_iso3", F.col("rejection_rate").alias("value"),
+    )
+    regions = summary.groupBy("region").agg(
+        F.lit("region_mean").alias("mark"), F.first("region_rank").alias("position"), F.first("region_mean").alias("value")
+    )
+    overall = summary.groupBy(F.lit("global_mean").alias("mark")).agg(F.first("global_mean").alias("value"))
+    marks = countries.unionByName(regions, allowMissingColumns=True).unionByName(overall, allowMissingColumns=True)
+    return marks.withColumn("label", T.percent_label("value"))
+
+
 def region_ranking(panel: DataFrame, requirements: DataFrame, year: int = FLAGSHIP_YEAR) -> DataFrame:
     """One line per region: size, mean, exact median and rank."""
     rows = regional_rejection(panel, requirements, year)
