@@ -95,8 +95,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
         hashes, bounds = shingle_hashes(batch.column("text"), size)
         sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:])]
         sketches = [parity_sketch(s.view(np.uint64)).tobytes() for s in sets]
-        columns = [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "shingles", "sketch"])
+        columns = [batch.column("doc_id"), batch.column("pivot"), pa.array(sets, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "pivot", "shingles", "sketch"])
 
 
 def parity_sketch(hashes: np.ndarray) -> np.ndarray:
@@ -187,10 +187,13 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
     classes = stored(filled.groupBy("set_digest").agg(F.min("doc_id").alias("rep")), "classes")
     reps = filled.join(classes, (filled["set_digest"] == classes["set_digest"]) & (filled["doc_id"] == classes["rep"])).select("rep", "n_shingles", "bands")
 
-    keys = reps.select("rep", "n_shingles", "bands", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("i"))
-    keys = keys.select("rep", "n_shingles", "i", F.expr("bands[i]").alias("a"), F.posexplode(F.slice("bands", BANDS + 1, BANDS)).alias("j", "b"))
-    keys = keys.select("rep", "n_shingles", F.xxhash64("i", "j", "a", "b").alias("key"))
-    # Most keys have one document: they are dropped by a plain count before anything else is carried along.
+    # Documents that share a table key share both of its bands: a count of single bands leaves few pairs to form.
+    values = reps.select("rep", "n_shingles", F.posexplode("bands").alias("band", "value"))
+    common = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
+    halves = [F.collect_list(F.when(half, F.col("value"))) for half in (F.col("band") < BANDS, F.col("band") >= BANDS)]
+    held = stored(values.join(common, "value").groupBy("rep", "n_shingles").agg(halves[0].alias("a"), halves[1].alias("b")), "shared-bands")
+    keys = held.select("rep", "n_shingles", "b", F.explode("a").alias("a")).select("rep", "n_shingles", "a", F.explode("b").alias("b"))
+    keys = keys.select("rep", "n_shingles", F.xxhash64("a", "b").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     met = stored(keys.join(shared, "key"), "met")
     # Most near copies meet in many tables: buckets with the same members count once.
@@ -198,14 +201,17 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80)
     buckets = met.groupBy("key").agg(*same).groupBy("n", "pivot", "x", "y").agg(F.min("key").alias("key"), F.count("*").alias("tables"))
     members = stored(met.join(buckets.select("key", "pivot", "tables"), "key").select(F.col("key").alias("bucket"), "pivot", "tables", "rep", "n_shingles"), "members")
 
-    wanted = members.select(F.col("rep").alias("doc_id")).distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(lambda it: _shingle_sets(it, size), "doc_id long, shingles array<long>, sketch binary")
+    # Each set is stored with the pivot it goes to, so that it moves once.
+    nearby = members.groupBy("rep", "pivot").agg(F.sum("tables").alias("tables"))
+    best = F.max_by("pivot", F.when(F.col("rep") != F.col("pivot"), F.struct("tables", -F.col("pivot"))))
+    nearest = stored(nearby.groupBy("rep").agg(best.alias("pivot")), "nearest")
+    wanted = nearest.withColumnRenamed("rep", "doc_id")
+    sets = texts.join(wanted, "doc_id").mapInArrow(lambda it: _shingle_sets(it, size), "doc_id long, pivot long, shingles array<long>, sketch binary")
     sketched = stored(sets, "shingles")
     sets = sketched.select("doc_id", "shingles")
 
-    nearby = members.where("rep <> pivot").groupBy("rep", "pivot").agg(F.sum("tables").alias("tables"))
-    nearest = nearby.groupBy("rep").agg(F.max_by("pivot", F.struct("tables", -F.col("pivot"))).alias("pivot"))
-    pairs = nearest.join(sets.toDF("rep", "own"), "rep").join(sets.toDF("pivot", "other"), "pivot")
+    pivots = sets.join(nearest.select(F.col("pivot").alias("doc_id")).distinct(), "doc_id", "left_semi").toDF("pivot", "other")
+    pairs = sketched.where("pivot is not null").select(F.col("doc_id").alias("rep"), "pivot", F.col("shingles").alias("own")).join(pivots, "pivot")
     pairs = pairs.withColumn("common", F.size(F.array_intersect("own", "other")))
     links = stored(pairs.where(F.expr(f"100 * common >= {percent} * (size(own) + size(other) - common)")).select(F.col("pivot").alias("src"), F.col("rep").alias("dst")), "links")
 
