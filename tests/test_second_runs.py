@@ -10,9 +10,10 @@ from visalytics import jobs
 from visalytics.operators.spatial import assemble_polygons, stitch_rings
 from visalytics.plans.fees import parse_fee_lines
 from visalytics.plans.notices import classify_notices
+from visalytics.plans.pipeline import Pipeline
 from visalytics.plans.requirements import requirement_history
 from visalytics.sources.urls import last_path_segment
-from visalytics.streaming.incremental import requirement_history_merge
+from visalytics.streaming.incremental import incremental_panel_ingest, requirement_history_merge
 
 
 def test_staged_tables_follow_new_data(spark, sf001, tmp_path):
@@ -63,3 +64,15 @@ def test_holes_that_touch_a_corner():
     polygons = assemble_polygons(stitch_rings(edges))
     assert [len(p) for p in polygons] == [3]
     assert all(len(set(ring[:-1])) == len(ring) - 1 for p in polygons for ring in p)
+
+
+def test_stored_panel_follows_the_member_list(spark, sf001, tmp_path):
+    """A country that becomes a member leaves the stored panel, though no file changed."""
+    p = Pipeline(spark, sf001)
+    key, sheets = f"members-{tmp_path.name}", p.tables.sheet_rows
+    first = incremental_panel_ingest(spark, key, sheets, p.countries(), p.members())
+    code = first.where("country_iso3 is not null").agg(F.min("country_iso3")).first()[0]
+    more = p.members().unionByName(spark.createDataFrame([(code,)], "iso3_state string"))
+    second = incremental_panel_ingest(spark, key, sheets, p.countries(), more)
+    assert second.where(F.col("country_iso3") == code).count() == 0
+    assert second.count() == first.where(F.col("country_iso3").isNull() | (F.col("country_iso3") != code)).count() > 0

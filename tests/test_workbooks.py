@@ -5,7 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 
-from visalytics.sources.workbooks import column_index, read_workbooks, workbook_rows
+import pytest
+
+from visalytics import jobs
+from visalytics.sources.workbooks import column_index, read_workbooks, workbook_profile, workbook_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -81,3 +84,46 @@ def test_read_workbooks_lists_and_parses_files(spark, tmp_path):
     (tmp_path / "legacy.xls").write_bytes(b"\xd0\xcf\x11\xe0" + b"\x00" * 32)
     got = [tuple(r) for r in read_workbooks(spark, str(tmp_path)).collect()]
     assert got == [("y2019/visa_statistics_2019.xlsx", 1, 2, [None, "FRANCE"])]
+
+
+def _cell(ref: str, value: str, kind: str = "inlineStr") -> str:
+    return f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>' if kind == "inlineStr" else f'<c r="{ref}"><v>{value}</v></c>'
+
+
+def _summary() -> bytes:
+    """A made-up workbook whose seventh sheet has numbers, numbers as text, blanks and a grand total."""
+    rows = [
+        (1, _cell("A1", "Figures 2019")),
+        (2, _cell("B2", "Country") + _cell("C2", "99", "n")),
+        (3, _cell("B3", "Chad") + _cell("C3", "10", "n")),
+        (4, _cell("B4", "Chad") + _cell("C4", "25")),
+        (5, _cell("B5", "Peru") + _cell("C5", "n/a")),
+        (6, _cell("B6", "  ") + _cell("C6", "1000", "n")),
+        (7, _cell("B7", "Mali")),
+        (8, _cell("B8", " GRAND Total ") + _cell("C8", "35", "n")),
+    ]
+    return _package([""] * 6 + ["".join(f'<row r="{n}">{cells}</row>' for n, cells in rows)])
+
+
+@pytest.mark.parametrize(
+    "content, expected",
+    [
+        (_summary(), ("ok", 7, "Figures 2019", 4, 35)),
+        (_package([""] * 7), ("ok", 7, None, 0, 0)),
+        (_package([""] * 4), ("no_summary", 4, None, None, None)),
+        (_summary()[:-40], ("unreadable", None, None, None, None)),
+        (b"<html>not found</html>", ("unreadable", None, None, None, None)),
+        (b"", ("unreadable", None, None, None, None)),
+        (b"\xd0\xcf\x11\xe0 rest", ("legacy", None, None, None, None)),
+    ],
+)
+def test_file_profiles(content, expected):
+    assert workbook_profile(content) == expected
+
+
+def test_unreadable_files_are_reported_and_do_not_stop_the_rest(spark, tmp_path):
+    for name, content in {"a.xlsx": _summary(), "b.xls": b"\xd0\xcf\x11\xe0", "c.xlsx": _summary()[:-40]}.items():
+        (tmp_path / name).write_bytes(content)
+    assert {row["path"] for row in read_workbooks(spark, str(tmp_path)).collect()} == {"a.xlsx"}
+    rejects = {row["path"].rsplit("/", 1)[1]: row["status"] for row in jobs.landed_workbook_rejects(spark, str(tmp_path)).collect()}
+    assert rejects == {"b.xls": "legacy", "c.xlsx": "unreadable"}

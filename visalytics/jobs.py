@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visalytics.plans import fees as fee_plans
 from visalytics.plans import maps as map_plans
@@ -24,7 +25,7 @@ from visalytics.plans import profile as profile_plans
 from visalytics.plans import rejection as rejection_plans
 from visalytics.plans import requirements as req_plans
 from visalytics.plans.pipeline import Pipeline
-from visalytics.sources.workbooks import read_workbooks
+from visalytics.sources.workbooks import check_workbooks, landed_files, read_workbooks
 from visalytics.streaming import incremental
 from visalytics.streaming import jobs as stream_jobs
 
@@ -55,14 +56,31 @@ def landed_workbook_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_workbooks(spark, landing_dir)
 
 
+def landed_workbook_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Path and status of the files below ``landing_dir`` that the panel cannot be read from, as a table."""
+    checked = check_workbooks(landed_files(spark, landing_dir))
+    return _p(spark, landing_dir).stage("workbook_rejects", lambda: checked.where("status <> 'ok'").select("path", "status"))
+
+
+def workbook_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and summary-sheet profile of every landed file; those that are not 'ok' go to a reject table."""
+    p = _p(spark, data_dir)
+    files = p.tables.workbook_files.select("file_id", "path", F.unbase64("content_base64").alias("content"))
+    checked = p.stage("workbook_file_check", lambda: check_workbooks(files))
+    p.stage("workbook_file_rejects", lambda: checked.where("status <> 'ok'").select("file_id", "path", "status"))
+    return checked
+
+
 def rejection_panel_from_workbooks(spark: SparkSession, landing_dir: str, data_dir: str) -> DataFrame:
     """The rejection panel built from .xlsx workbooks landed below ``landing_dir``.
 
     Same cleaning as ``rejection_panel``, but the sheet rows come from the
     workbook files themselves (read as binary files) instead of pre-extracted
-    cells; country dictionary and members come from ``data_dir``.
+    cells; country dictionary and members come from ``data_dir``.  Files that cannot
+    be read are listed in a reject table.
     """
     p = _p(spark, data_dir)
+    landed_workbook_rejects(spark, landing_dir)
     rows = read_workbooks(spark, landing_dir)
     return panel_plans.rejection_panel(rows, panel_plans.workbook_catalog(rows), p.countries(), p.members())
 

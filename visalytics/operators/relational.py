@@ -15,22 +15,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a dimension table we are willing to broadcast.  The
-# country dictionary, member list and patch tables are bounded by the number
-# of countries in the world; anything larger is joined with a shuffle.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The row count is checked with a (cheap) job; beyond the bound the frame is
-    returned unmarked and the planner falls back to a shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row frame (a global aggregate) to every row.
@@ -63,7 +47,6 @@ def lookup(
     right: DataFrame,
     on: Mapping[str, str],
     take: Sequence[str] | Mapping[str, str],
-    broadcast_right: bool = True,
 ) -> DataFrame:
     """Left join that adds ``take`` columns of ``right`` to ``left``.
 
@@ -76,8 +59,6 @@ def lookup(
         *[F.col(rk).alias(key_alias[rk]) for rk in on.values()],
         *[F.col(src).alias(dst) for src, dst in renames.items()],
     )
-    if broadcast_right:
-        r = bounded_broadcast(r)
     cond = None
     for lk, rk in on.items():
         term = left[lk].eqNullSafe(r[key_alias[rk]])
@@ -88,19 +69,19 @@ def lookup(
 
 def keep_members(df: DataFrame, col: str, members: DataFrame, member_col: str = "iso3_state") -> DataFrame:
     """Rows whose ``col`` is one of the non-NULL member codes (semi-join)."""
-    m = bounded_broadcast(members.select(F.col(member_col).alias("__m")).where(F.col("__m").isNotNull()).distinct())
+    m = members.select(F.col(member_col).alias("__m")).where(F.col("__m").isNotNull()).distinct()
     return df.join(m, df[col] == m["__m"], "left_semi")
 
 
 def drop_members(df: DataFrame, col: str, members: DataFrame, member_col: str = "iso3_state") -> DataFrame:
     """Rows whose ``col`` is not a member; NULL keys survive (anti-join, not NOT IN)."""
-    m = bounded_broadcast(members.select(F.col(member_col).alias("__m")).where(F.col("__m").isNotNull()).distinct())
+    m = members.select(F.col(member_col).alias("__m")).where(F.col("__m").isNotNull()).distinct()
     return df.join(m, df[col] == m["__m"], "left_anti")
 
 
 def flag_members(df: DataFrame, col: str, members: DataFrame, flag: str, member_col: str = "iso3_state") -> DataFrame:
     """Add boolean ``flag``: is ``col`` a non-NULL member code."""
-    m = bounded_broadcast(
+    m = (
         members.select(F.col(member_col).alias("__m")).where(F.col("__m").isNotNull()).distinct()
         .withColumn("__hit", F.lit(True))
     )
@@ -172,7 +153,7 @@ def patch_by_key(df: DataFrame, patches: DataFrame, keys: Sequence[str], cols: S
             {f"__pv_{c}": F.raise_error(F.lit("duplicate patch key")).cast(patches.schema[c].dataType) for c in cols}
         )
     )
-    p = bounded_broadcast(p.withColumn("__hit", F.lit(True)))
+    p = p.withColumn("__hit", F.lit(True))
     cond = None
     for k in keys:
         term = df[k] == p[f"__pk_{k}"]
@@ -199,11 +180,11 @@ def resolve_names(
 
     Exactly one matching pattern gives its code; none or several give NULL.
     Exact ``overrides`` (name -> code) win.  Only the distinct names are
-    matched against the patterns (a bounded theta join against a broadcast
+    matched against the patterns (a theta join with the country
     dictionary); the result is joined back on the name.
     """
     names = df.select(F.col(name_col).alias("__name")).where(F.col("__name").isNotNull()).distinct()
-    patterns = bounded_broadcast(
+    patterns = (
         dictionary.select(F.col("iso3c").alias("__code"), F.col("name_regex").alias("__rx"))
         .where(F.col("__rx").isNotNull())
     )

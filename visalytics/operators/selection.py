@@ -37,9 +37,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(_stats)
 
 LOG_SQRT_2PI = 0.5 * math.log(2 * math.pi)
-# Rows handled by one fit task per pass; the prepared rows are coalesced so
-# small fits do not pay for many near-empty tasks on every iteration.
-ROWS_PER_FIT_TASK = 2_000_000
 log_ndtr = _stats.log_ndtr_array
 mills = _stats.mills_array
 
@@ -389,6 +386,4 @@ def prepare(frame: DataFrame, group: str, selected: str, z: str, y: str, x: str)
     # each pass reads the prepared rows instead of re-deriving them.
     rows = rows.checkpoint()
     moments = group_moments(rows, group, ["z", "x"], where={"x": F.col("s") == 1})
-    total = sum(int(m["n"]) for m in moments.values())
-    parts = max(1, min(rows.rdd.getNumPartitions(), math.ceil(total / ROWS_PER_FIT_TASK)))
-    return _standardised(rows.coalesce(parts), group, moments, ["z", "x"]).checkpoint(), moments
+    return _standardised(rows, group, moments, ["z", "x"]).checkpoint(), moments

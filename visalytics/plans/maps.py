@@ -73,8 +73,8 @@ def bloc_waiver_edges(requirements: DataFrame, vertices: DataFrame) -> DataFrame
     )
     v_from = vertices.select(F.col("name").alias("__f"), F.col("x").alias("from_x"), F.col("y").alias("from_y"))
     v_to = vertices.select(F.col("name").alias("__t"), F.col("x").alias("to_x"), F.col("y").alias("to_y"))
-    out = edges.join(R.bounded_broadcast(v_from), F.col("from") == F.col("__f"), "left")
-    out = out.join(R.bounded_broadcast(v_to), F.col("to") == F.col("__t"), "left")
+    out = edges.join(v_from, F.col("from") == F.col("__f"), "left")
+    out = out.join(v_to, F.col("to") == F.col("__t"), "left")
     return out.select("from", "to", "from_x", "from_y", "to_x", "to_y")
 
 

@@ -29,7 +29,7 @@ def regime_scores_iso3(regime: DataFrame, countries: DataFrame) -> DataFrame:
     fixed = regime.where(F.col("ccode").isin(override_codes)).withColumn("iso3c", F.element_at(ov, F.col("ccode")))
     rest = regime.where(~F.coalesce(F.col("ccode").isin(override_codes), F.lit(False)))
     dim = countries.where(F.col("cown").isNotNull()).select("cown", "iso3c")
-    rest = rest.join(R.bounded_broadcast(dim), rest["ccode"] == dim["cown"], "left").drop("cown")
+    rest = rest.join(dim, rest["ccode"] == dim["cown"], "left").drop("cown")
     return fixed.unionByName(rest).select("ccode", "year", "polity2", "iso3c")
 
 
@@ -37,7 +37,7 @@ def indicators_wide(indicators: DataFrame, codes: DataFrame, year: int = MODEL_Y
     """One row per code with one column per requested indicator (NULL when absent)."""
     wanted = [code for code, _ in C.INDICATORS]
     rows = indicators.where((F.col("year") == year) & F.col("indicator").isin(wanted))
-    rows = rows.join(R.bounded_broadcast(codes.select(F.col("country_iso3").alias("iso3c")).distinct()), "iso3c", "left_semi")
+    rows = rows.join(codes.select(F.col("country_iso3").alias("iso3c")).distinct(), "iso3c", "left_semi")
     return rows.groupBy("iso3c").agg(
         *[F.max(F.when(F.col("indicator") == code, F.col("value"))).alias(name) for code, name in C.INDICATORS]
     )

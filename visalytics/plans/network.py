@@ -147,7 +147,7 @@ def passport_rank(requirements: DataFrame) -> DataFrame:
     levels = levels.select(
         "visa_free", (F.lit(1) + F.coalesce(F.sum("__n").over(above), F.lit(0))).cast("long").alias("rank")
     )
-    return counts.join(R.bounded_broadcast(levels), "visa_free").select(
+    return counts.join(levels, "visa_free").select(
         "nationality_iso3", "visa_free", "listed", "unknown", "rank"
     )
 

@@ -21,6 +21,8 @@ import posixpath
 import re
 import sys
 import zipfile
+import zlib
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -43,6 +45,8 @@ SHEET_ROW_SCHEMA = T.StructType(
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _OFFICE_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+#: Position of the sheet with the figures of all consulates.
+SUMMARY_SHEET = 7
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]*)")
 
 
@@ -98,14 +102,72 @@ def _cell_value(c, shared: list[str]) -> str | None:
     return v.text
 
 
+def _sheet_cells(zf: zipfile.ZipFile, part: str):
+    """Yield ``(row_ord, {column: cell element})`` for every stored row of one sheet."""
+    with zf.open(part) as fh:
+        next_row = 1
+        for _, el in ET.iterparse(fh):
+            if el.tag != f"{_MAIN}row":
+                continue
+            row_ord = int(el.get("r") or next_row)
+            next_row = row_ord + 1
+            cells, col = {}, 0
+            for c in el.iter(f"{_MAIN}c"):
+                m = _CELL_REF.match(c.get("r") or "")
+                col = column_index(m.group(1)) if m else col + 1
+                cells[col] = c
+            yield row_ord, cells
+            el.clear()
+
+
+def _number(c, shared: list[str]) -> Decimal:
+    """A cell's number; a whole number stored as text counts, anything else is 0."""
+    value = None if c is None else _cell_value(c, shared)
+    if value is None or (c.get("t", "n") != "n" and not re.fullmatch(r"\s*[+-]?[0-9]+\s*", value)):
+        return Decimal(0)
+    return Decimal(value.strip())
+
+
+def workbook_profile(content: bytes | None) -> tuple:
+    """``(status, sheets, title, countries, applications)`` of one landed file.
+
+    The status is 'legacy' for the older binary format, 'unreadable' for
+    anything that is no complete workbook, 'no_summary' for a workbook without
+    a seventh sheet, else 'ok'.  The last three values describe that sheet: the
+    text of cell A1, the country rows (from row 3, without the grand total) and
+    the applications in their column C.
+    """
+    content = content or b""
+    if content.startswith(b"\xd0\xcf\x11\xe0"):
+        return "legacy", None, None, None, None
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            parts = _sheet_parts(zf)
+            if zf.testzip() or not parts or not set(parts) <= set(zf.namelist()):
+                return "unreadable", None, None, None, None
+            if len(parts) < SUMMARY_SHEET:
+                return "no_summary", len(parts), None, None, None
+            shared = _shared_strings(zf)
+            title, countries, applications = None, 0, Decimal(0)
+            for row_ord, cells in _sheet_cells(zf, parts[SUMMARY_SHEET - 1]):
+                if row_ord == 1 and 1 in cells:
+                    title = _cell_value(cells[1], shared)
+                name = (_cell_value(cells[2], shared) or "").strip() if 2 in cells else ""
+                if row_ord >= 3 and name and name.lower() != "grand total":
+                    countries += 1
+                    applications += _number(cells.get(3), shared)
+            return "ok", len(parts), title, countries, int(applications)
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, ValueError, ArithmeticError, EOFError, NotImplementedError, RuntimeError):
+        return "unreadable", None, None, None, None
+
+
 def workbook_rows(content: bytes):
     """Yield ``(sheet, row_ord, cells)`` for every stored row of every sheet of one workbook.
 
-    Workbooks are recognised by content, not name: anything that is not an
-    Office Open XML package (a zip archive), such as a legacy binary .xls
-    file, yields no rows.
+    Workbooks are recognised by content, not name.  A file that
+    :func:`workbook_profile` calls 'legacy' or 'unreadable' yields no rows.
     """
-    if not content or not content.startswith(b"PK\x03\x04"):
+    if workbook_profile(content)[0] in ("legacy", "unreadable"):
         return
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         names = set(zf.namelist())
@@ -113,22 +175,9 @@ def workbook_rows(content: bytes):
         for sheet_no, part in enumerate(_sheet_parts(zf), start=1):
             if part not in names:
                 continue
-            with zf.open(part) as fh:
-                next_row = 1
-                for _, el in ET.iterparse(fh):
-                    if el.tag != f"{_MAIN}row":
-                        continue
-                    row_ord = int(el.get("r") or next_row)
-                    next_row = row_ord + 1
-                    cells: dict[int, str | None] = {}
-                    col = 0
-                    for c in el.iter(f"{_MAIN}c"):
-                        m = _CELL_REF.match(c.get("r") or "")
-                        col = column_index(m.group(1)) if m else col + 1
-                        cells[col] = _cell_value(c, shared)
-                    el.clear()
-                    width = max(cells, default=0)
-                    yield sheet_no, row_ord, [cells.get(i) for i in range(1, width + 1)]
+            for row_ord, cells in _sheet_cells(zf, part):
+                width = max(cells, default=0)
+                yield sheet_no, row_ord, [_cell_value(cells[i], shared) if i in cells else None for i in range(1, width + 1)]
 
 
 def _relative(path: str, root: str) -> str:
@@ -170,12 +219,34 @@ def parse_workbooks(files: DataFrame, root: str = "") -> DataFrame:
     return files.select("path", "content").mapInArrow(run, SHEET_ROW_SCHEMA)
 
 
-def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xls*") -> DataFrame:
-    """Every sheet row of every workbook matching ``glob`` anywhere below ``folder``."""
-    files = (
+def check_workbooks(files: DataFrame) -> DataFrame:
+    """Profile each file of ``files`` (path, content, others) with :func:`workbook_profile`; other columns stay."""
+    kept = files.drop("content")
+    added = "status string, sheets int, title string, countries bigint, applications bigint"
+    schema = T.StructType(kept.schema.fields + T.StructType.fromDDL(added).fields)
+
+    def run(batches):
+        for batch in batches:
+            profiles = [workbook_profile(c) for c in batch.column("content").to_pylist()]
+            columns = [batch.column(n) for n in schema.names[:-5]]
+            for k, kind in enumerate((pa.string(), pa.int32(), pa.string(), pa.int64(), pa.int64())):
+                columns.append(pa.array([p[k] for p in profiles], kind))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return files.mapInArrow(run, schema)
+
+
+def landed_files(spark: SparkSession, folder: str, glob: str = "*.xls*") -> DataFrame:
+    """Path and content of every file matching ``glob`` anywhere below ``folder``."""
+    return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(folder)
+        .select("path", "content")
     )
-    return parse_workbooks(files, folder)
+
+
+def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xls*") -> DataFrame:
+    """Every sheet row of every workbook matching ``glob`` anywhere below ``folder``."""
+    return parse_workbooks(landed_files(spark, folder, glob), folder)

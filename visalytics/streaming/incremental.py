@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visalytics.operators.relational import attach_row
 from visalytics.plans import notices as notice_plans
 from visalytics.plans import panel as panel_plans
 from visalytics.plans import requirements as req_plans
@@ -31,13 +32,22 @@ HISTORY_SCHEMA = (
 )
 
 
-def file_fingerprints(sheet_rows: DataFrame, paths: DataFrame) -> DataFrame:
-    """(path, fingerprint, n_rows): an order-free content hash of each file's rows."""
+def table_digest(df: DataFrame) -> DataFrame:
+    """One row (digest): an order-free hash of all rows of ``df``."""
+    total = F.sum(F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)")).cast("string")
+    return df.agg(F.xxhash64(total, F.count(F.lit(1))).alias("digest"))
+
+
+def file_fingerprints(sheet_rows: DataFrame, paths: DataFrame, countries: DataFrame, members: DataFrame) -> DataFrame:
+    """(path, fingerprint, n_rows): an order-free hash of each file's rows and of the tables they are cleaned with."""
     rows = sheet_rows.join(paths.select("path"), "path", "left_semi")
-    return rows.groupBy("path").agg(
+    prints = rows.groupBy("path").agg(
         F.sum(F.xxhash64("sheet", "row_ord", "cells").cast("decimal(38,0)")).cast("string").alias("__h"),
         F.count(F.lit(1)).alias("n_rows"),
-    ).select("path", F.xxhash64("__h").alias("fingerprint"), "n_rows")
+    )
+    prints = attach_row(prints, table_digest(countries).withColumnRenamed("digest", "__countries"))
+    prints = attach_row(prints, table_digest(members).withColumnRenamed("digest", "__members"))
+    return prints.select("path", F.xxhash64("__h", "__countries", "__members").alias("fingerprint"), "n_rows")
 
 
 def incremental_panel_ingest(
@@ -46,7 +56,8 @@ def incremental_panel_ingest(
     """Bring the stored panel up to date with the landed workbooks; return it.
 
     Only files that are new, or whose content changed, are parsed; their rows
-    replace the file's previous rows as a whole.  Files no longer landed drop
+    replace the file's previous rows as a whole.  A change of the country
+    dictionary or the member list counts as a change of every file.  Files no longer landed drop
     out.  The file log (path, content fingerprint) is written with the panel
     version it describes.
     """
@@ -55,7 +66,7 @@ def incremental_panel_ingest(
     log = VersionedTable(spark, f"{root}/log", LOG_SCHEMA)
     current = _committed(panel, log)
     catalog = panel_plans.workbook_catalog(sheet_rows)
-    prints = file_fingerprints(sheet_rows, catalog)
+    prints = file_fingerprints(sheet_rows, catalog, countries, members)
     if current is None:
         old_log = spark.createDataFrame([], LOG_SCHEMA)
         old_panel = spark.createDataFrame([], PANEL_SCHEMA)
