@@ -47,9 +47,12 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in training sequences of 2048 tokens."""
+    """Tokenise the documents and place them in training sequences of 2048 tokens.
+
+    Each piece comes with its token ids, its sequence_id and its offset there.
+    """
     pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), capacity=2048, end_id=0)
-    return place_pieces(stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces"), capacity=2048)
+    return place_pieces(stored(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces"), capacity=2048)
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from visalytics.llm import byte_bpe, language, licences, line_rules, near_duplicates, packing, personal_data, quality_score, repeated_lines
 from visalytics.llm import queries
 from visalytics.sources.storage import stored
@@ -134,6 +135,17 @@ def test_packing(docs, empty):
     assert packing.place_pieces(packing.token_pieces(empty, path)).count() == 0
 
 
+def test_pipeline_yields_token_ids(spark, docs):
+    """The sequences can be built from the last stage's result, and hold every text."""
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
+    placed = stored(corpus_pipeline.packing(spark, docs, ""), "placed")
+    sequences = {row["sequence_id"]: bytes(row["ids"]) for row in packing.packed_sequences(placed).collect()}
+    found = defaultdict(list)
+    for row in sorted(placed.drop("ids").collect(), key=lambda row: (row["doc_id"], row["piece"])):
+        found[row["doc_id"]] += memoryview(sequences[row["sequence_id"]]).cast("I")[row["offset"] : row["offset"] + row["length"]]
+    assert found == {k: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for k, text in enumerate(TEXTS)}
+
+
 def test_byte_bpe(docs):
     path = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     plain = tiktoken.Encoding("test", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
