@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from visalytics.llm.vector_duplicates import near_duplicate_vectors
+from visalytics.llm.vector_duplicates import _substrings, learn_codes, near_duplicate_vectors
 from visalytics.sources.storage import stored
 
 
@@ -31,5 +32,39 @@ def test_links_match_all_pairs(spark):
     assert found[400][1] == found[0][1] == found[401][1]
 
 
+def with_common_mean(rng, n: int, cosine: float) -> np.ndarray:
+    """Unit vectors of 64 dimensions, two of which have that cosine on average."""
+    own = rng.normal(size=(n, 64))
+    own *= np.sqrt(1 - cosine) / np.linalg.norm(own, axis=1, keepdims=True)
+    own[:, 0] += np.sqrt(cosine)
+    return own / np.linalg.norm(own, axis=1, keepdims=True)
+
+
+def pairs_at(rng, vectors: np.ndarray, cosine: float) -> np.ndarray:
+    away = rng.normal(size=vectors.shape)
+    away -= (away * vectors).sum(axis=1, keepdims=True) * vectors
+    return cosine * vectors + np.sqrt(1 - cosine**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+
+
+def test_vectors_with_a_strong_common_mean(spark):
+    rng = np.random.default_rng(5)
+    vectors = with_common_mean(rng, 1500, 0.7)
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(np.vstack([vectors, pairs_at(rng, vectors, 0.94)]))]
+    frame = stored(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), "vectors")
+    found = {row["vec_id"]: row["component_id"] for row in near_duplicate_vectors(frame).collect()}
+    assert sum(found[k] == found[k + 1500] for k in range(1500)) >= 0.97 * 1500
+
+
+@pytest.mark.parametrize("cosine", [0.0, 0.5])
+def test_codes_of_partners_meet(cosine):
+    """Tables for 100,000 vectors, on pairs that the codes were not measured on."""
+    rng = np.random.default_rng(6)
+    rotations, bits, tables, most_apart = learn_codes(with_common_mean(rng, 3000, cosine), 100_000, 0.93)
+    vectors = with_common_mean(rng, 2000, cosine)
+    one, other = (_substrings(v, rotations, bits, tables) for v in (vectors, pairs_at(rng, vectors, 0.93)))
+    apart = np.bitwise_count(one ^ other).sum(axis=1)
+    assert bits > 10 and ((one == other).any(axis=1) & (apart <= most_apart)).mean() >= 0.96
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0

@@ -9,6 +9,7 @@ exact cosine.  Tasks return counts and spanning links, never all pairs.
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections.abc import Iterator
 
@@ -22,6 +23,8 @@ from visalytics.sources.storage import stored
 
 #: Vectors that the rotations are learned on, and wanted chance to meet at the threshold.
 SAMPLE, RECALL = 20_000, 0.98
+#: Pairs of each kind that the codes are measured on, and rotations for the first measurement.
+PAIRS, FIRST_ROTATIONS = 4000, 8
 BLOCK = 1024
 
 
@@ -37,11 +40,66 @@ def learn_rotation(sample: np.ndarray, seed: int, passes: int = 40) -> tuple[np.
     return centre, axes.T @ rotation
 
 
-def table_shape(n_vectors: int, threshold: float) -> tuple[int, int]:
-    """Bits in a substring, so that buckets stay small, and tables, so that pairs at the threshold meet."""
-    bits = min(24, max(10, math.ceil(math.log2(max(n_vectors, 2)))))
-    agree = (1 - math.acos(min(1.0, threshold)) / math.pi) ** bits
-    return bits, max(1, math.ceil(math.log(1 - RECALL) / math.log(1 - agree))) if agree < 1 else 1
+def partners(sample: np.ndarray, threshold: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sampled unit vectors, and for each a made-up one whose cosine with it is ``threshold``.
+
+    Half of them differ in any direction, half as the sampled vectors differ among themselves.
+    """
+    rng = np.random.default_rng(seed)
+    own = sample[rng.integers(len(sample), size=2 * PAIRS)]
+    away = rng.normal(size=own.shape)
+    away[PAIRS:] = sample[rng.integers(len(sample), size=PAIRS)] - sample[rng.integers(len(sample), size=PAIRS)]
+    away -= (away * own).sum(axis=1, keepdims=True) * own
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    cosine = min(1.0, threshold)
+    return own, cosine * own + math.sqrt(1 - cosine**2) * away
+
+
+def table_shape(n_vectors: int, apart: np.ndarray) -> tuple[int, int]:
+    """Bits in a substring, and tables, so that partners meet with the chance ``RECALL``.
+
+    ``apart`` holds the share of bits in which each pair of partners differs.
+    More bits keep buckets small but need more tables; every table carries the
+    whole code, so the work for a vector grows with the square of their number.
+    With no bits there is one table, in which all vectors meet.
+    """
+    best = (1.0 + n_vectors, 0, 1)
+    for bits in range(1, min(24, math.ceil(math.log2(max(n_vectors, 2)))) + 1):
+        miss = 1 - (1 - apart) ** bits
+        most = math.isqrt(int(best[0])) + 1  # more tables than that cost more than the best shape so far
+        if (miss**most).mean() > 1 - RECALL:
+            continue
+        tables = 1 + bisect.bisect_left(range(1, most), True, key=lambda t: bool((miss**t).mean() <= 1 - RECALL))
+        best = min(best, (tables**2 * (1 + n_vectors / 2**bits), bits, tables))
+    return best[1:]
+
+
+def learn_codes(sample: np.ndarray, n_vectors: int, threshold: float) -> tuple[list[tuple[np.ndarray, np.ndarray]], int, int, int]:
+    """Rotations, bits, tables, and the most bits in which the codes of partners at the threshold differ.
+
+    All are measured on partners of sampled vectors: how far centring turns two
+    vectors apart depends on what the vectors have in common.  Rotations fit the
+    vectors they are learned on too well, so others are kept for measuring.
+    """
+    measured = np.arange(len(sample)) % 5 == 1
+    own, other = partners(sample[measured], threshold, seed=11)
+    sample = sample[~measured]
+    rotations = [learn_rotation(sample, seed) for seed in range(FIRST_ROTATIONS)]
+    differ = lambda: _bits(own, rotations) != _bits(other, rotations)
+    apart = differ().mean(axis=1)
+    halves = [table_shape(n_vectors, half) for half in (apart[:PAIRS], apart[PAIRS:])]
+    bits, tables = max(halves, key=lambda shape: (shape[0] == 0, shape[1]))
+    while bits:
+        while sum(projection.shape[1] for _, projection in rotations) < bits * tables:
+            rotations.append(learn_rotation(sample, len(rotations)))
+        code = differ()[:, : bits * tables]
+        met = (~code.reshape(2 * PAIRS, tables, bits).any(axis=2)).any(axis=1)
+        if min(met[:PAIRS].mean(), met[PAIRS:].mean()) >= RECALL:
+            return rotations, bits, tables, int(code.sum(axis=1).max())
+        tables += 1 + tables // 16
+        if tables**2 > n_vectors:
+            break
+    return rotations[:1], 0, 1, 0
 
 
 def _matrix(column: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -54,8 +112,12 @@ def _matrix(column: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
+def _bits(vectors: np.ndarray, rotations: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    return np.hstack([(vectors - centre) @ projection >= 0 for centre, projection in rotations])
+
+
 def _substrings(vectors: np.ndarray, rotations: list[tuple[np.ndarray, np.ndarray]], bits: int, tables: int) -> np.ndarray:
-    code = np.hstack([(vectors - centre) @ projection >= 0 for centre, projection in rotations])[:, : bits * tables]
+    code = _bits(vectors, rotations)[:, : bits * tables]
     return code.reshape(len(vectors), tables, bits) @ (1 << np.arange(bits)).astype(np.int64)
 
 
@@ -71,11 +133,11 @@ def _comparable(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return codes, open_
 
 
-def _close(block: pa.Table, bits: int) -> pa.Table:
-    """Members with a partner whose whole code differs in few bits."""
+def _close(block: pa.Table, most_apart: int) -> pa.Table:
+    """Members with a partner whose whole code differs in ``most_apart`` bits or fewer."""
     codes, open_ = _comparable(block)
     apart = sum(np.bitwise_count(codes[:, t][:, None] ^ codes[:, t][None, :]).astype(np.int32) for t in range(codes.shape[1]))
-    near = (open_ & (apart <= 0.28 * bits * codes.shape[1])).any(axis=1)
+    near = (open_ & (apart <= most_apart)).any(axis=1)
     return block.select(["bucket", "table_no", "rep", "block_a", "block_b", "own"]).filter(pa.array(near))
 
 
@@ -122,14 +184,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     shape = classes.agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("width")).first()
     largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     width = shape["width"] or 1
-    bits, tables = table_shape(largest, threshold)
 
     drawn = classes.where(F.expr(f"pmod(xxhash64(rep, 5), 1000000) < {math.ceil(1e6 * min(1.0, SAMPLE / max(shape['n'], 1)))}")).select("embedding")
     sample = [row[0] for row in drawn.collect()]
     rotations = []
     if len(sample) > 1:
-        matrix = _matrix(pa.array(sample, pa.list_(pa.float64())), width)
-        rotations = [learn_rotation(matrix, seed) for seed in range(math.ceil(bits * tables / min(width, len(matrix))))]
+        rotations, bits, tables, most_apart = learn_codes(_matrix(pa.array(sample, pa.list_(pa.float64())), width), largest, threshold)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +198,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
                 yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(list(codes.astype(np.int32)), pa.list_(pa.int32()))], names=["rep", "label", "size", "codes"])
 
     if not rotations:
-        tables, classes_coded = 0, classes.select("rep", "label", F.size("embedding").alias("size"), F.array().cast("array<int>").alias("codes"))
+        most_apart, classes_coded = 0, classes.select("rep", "label", F.size("embedding").alias("size"), F.array().cast("array<int>").alias("codes"))
     else:
         coded = classes.select("rep", "label", F.size("embedding").alias("size"), "embedding").mapInArrow(encode, "rep long, label int, size int, codes array<int>")
         classes_coded = stored(coded, "codes")
@@ -146,7 +206,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     members = members.select(F.xxhash64("label", "size", "table_no", "code").alias("bucket"), "table_no", "rep", "codes")
 
     place = "bucket long, table_no int, rep long, block_a int, block_b int, own int"
-    close = _in_blocks(members).groupBy("bucket", "block_a", "block_b").applyInArrow(lambda block: _close(block, bits), place)
+    close = _in_blocks(members).groupBy("bucket", "block_a", "block_b").applyInArrow(lambda block: _close(block, most_apart), place)
     close = stored(close, "close").join(classes_coded.select("rep", "codes"), "rep").join(classes.select("rep", "embedding", "copies"), "rep")
     links = close.groupBy("bucket", "block_a", "block_b").applyInArrow(lambda block: _links(block, width, threshold), "rep long, links long, first long")
     links = stored(links, "vector-links")
