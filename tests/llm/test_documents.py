@@ -213,6 +213,26 @@ def test_licences(docs, spark):
     assert [(row["doc_id"], row["licence"]) for row in licences.scan_licences(texts, known).collect()] == [(1, "MIT")]
 
 
+def test_whole_licence_files(spark):
+    """Licence files as projects have them: with title, copyright line and, for some, without the closing advice."""
+    text = {row["licence"]: row["text"] for row in licences.known_licences(spark).orderBy(F.length("text")).collect()}
+    owner = "Copyright (c) 2021 Some Body\n"
+    files = [
+        ("MIT", "MIT License\n\n" + owner + "\n" + text["MIT"]),
+        ("MIT", "The MIT License (MIT)\n\n" + owner + "\n" + text["MIT"]),
+        ("ISC", "ISC License\n\n" + owner + "\n" + text["ISC"]),
+        ("BSD-2-Clause", "BSD 2-Clause License\n\n" + owner + "All rights reserved.\n\n" + text["BSD-2-Clause"]),
+        ("BSD-3-Clause", "BSD 3-Clause License\n\n" + owner + "All rights reserved.\n\n" + text["BSD-3-Clause"].replace("the copyright holder nor", "Some Body nor")),
+        ("Apache-2.0", text["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2021 Some Body")),
+        ("Apache-2.0", text["Apache-2.0"].partition("APPENDIX")[0]),
+        ("GPL-3.0-only", text["GPL-3.0-only"].partition("How to Apply")[0]),
+        *((name, text[name]) for name in ("GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "Unlicense")),
+    ]
+    frame = spark.createDataFrame([(k, file) for k, (_, file) in enumerate(files)], "doc_id long, text string")
+    found = licences.scan_licences(frame, licences.known_licences(spark)).where("scope = 'document'").collect()
+    assert sorted((row["doc_id"], row["licence"]) for row in found) == [(k, name) for k, (name, _) in enumerate(files)]
+
+
 def test_learned_models(spark, data_root):
     """Held-out accuracy on the sample tables; defined results without text, labels or rows."""
     folder = f"{data_root}/sf0.1"

@@ -26,6 +26,20 @@ SPELLINGS = [
     ("https:", "http:"),
 ]
 
+#: What may stand before the words of a licence, in canonical form: its title, and the end of a copyright notice.
+TITLE = (
+    r"^(?:(?:(?:the )?(?:(?:new |modified |revised |simplified )?bsd|mit|expat|isc)(?: [234] clause)?(?: (?:new|original|or|revised|modified|simplified))* license(?: (?:mit|expat|isc|x11|bsd [234] clause))?"
+    r"|(?:the )?apache license(?: version)? 2 0(?: january 2004)?(?: http www apache org licenses)?"
+    r"|gnu (?:lesser )?general public license(?: version [0-9 ]+ (?:june|february) [0-9]{4})?"
+    r"|mozilla public license(?: version)? 2 0|creative commons legal code|cc0 1 0 universal|the unlicense|all rights reserved) )+"
+)
+
+#: Licences of the BSD family name the body that they protect here.
+NAMED, UNNAMED = r"neither the names? of (?:[^ ]+ ){1,16}?nor the names of", "neither the name of the copyright holder nor the names of"
+
+#: Where the terms end in licences that go on to say how to apply them.
+END = "END OF TERMS AND CONDITIONS"
+
 #: Short notices by SPDX identifier; the texts of whole licences lie in ``licence_texts``.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -45,9 +59,14 @@ NOTICES = [
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The catalogue: licence (SPDX identifier) and text."""
+    """The catalogue: licence (SPDX identifier) and text.
+
+    Licences that end with advice on applying them are there with and without it.
+    """
     texts = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))]
-    return spark.createDataFrame([*texts, *NOTICES], "licence string, text string")
+    terms = [(licence, text.partition(END)[0]) for licence, text in texts if END in text]
+    ended = [(licence, text + END) for licence, text in terms]
+    return spark.createDataFrame([*texts, *terms, *ended, *NOTICES], "licence string, text string")
 
 
 def canonical(text: Column) -> Column:
@@ -56,7 +75,7 @@ def canonical(text: Column) -> Column:
     Line breaks stay where they are.
     """
     lower = F.lower(text)
-    notice = r"(?m)^[ \t/*#]*(?:copyright|\(c\)|©)[^\n]*[0-9]{4}[^\n]*$"
+    notice = r"(?m)^[ \t/*#]*(?:copyright|\(c\)|©)[^\n]*(?:[0-9]{4}|yyyy)[^\n]*$"
     out = F.when(lower.rlike(r"copyright|\(c\)|©"), F.regexp_replace(lower, notice, " ")).otherwise(lower)
     for spelling, usual in SPELLINGS:
         out = F.replace(out, F.lit(spelling), F.lit(usual))
@@ -75,8 +94,9 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
 
     def digest(form: Column) -> Column:
-        """The digest of a text in canonical form, wherever its lines break."""
-        words = F.trim(F.regexp_replace(form, r"[ \n]+", " "))
+        """The digest of a text in canonical form, wherever its lines break and whether or not it has its title."""
+        words = F.regexp_replace(F.trim(F.regexp_replace(form, r"[ \n]+", " ")), TITLE, "")
+        words = F.regexp_replace(words, NAMED, UNNAMED)
         return F.when(words != "", F.sha2(words, 256))
 
     digests = known.select("licence", digest(canonical(F.col("text"))).alias("digest")).distinct()
