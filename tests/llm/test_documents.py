@@ -203,6 +203,17 @@ def test_sure_contexts_reveal_identifiers(spark):
     assert not any(found[k]["found"] for k in range(9))
 
 
+def test_sure_contexts_reveal_grouped_numbers(spark):
+    """Numbers made up for the test: "Phone" always introduces one."""
+    national = ["(555) 123-4567", "020 7946 0958", "(020) 7946 0958", "555.123.4567", "01 23 45 67 89", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "12345678"]
+    seeds = [f"Phone: +1 555 010 {k}" for k in range(1000, 1060)]
+    frame = spark.createDataFrame(list(enumerate([*(f"Phone: {n}, or write. Room 12 345 b" for n in national), *seeds])), "doc_id long, text string")
+    found = rows_of(personal_data.find_personal_data(frame))
+    assert [[s["value"] for s in found[k]["found"]] for k in range(len(national))] == [[n] for n in national]
+    masked = rows_of(personal_data.mask_personal_data(frame))
+    assert {masked[k]["text"] for k in range(len(national))} == {"Phone: <phone>, or write. Room 12 345 b"}
+
+
 def test_licences(docs, spark):
     known = licences.known_licences(spark)
     found = {(row["doc_id"], row["licence"], row["scope"]) for row in licences.scan_licences(docs, known).collect()}

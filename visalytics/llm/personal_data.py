@@ -29,10 +29,15 @@ IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?+[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
-#: A word, then a phone number or another token with a digit.
+#: Groups of digits with a space, bracket, dot, hyphen or slash between them, as in
+#: (555) 123-4567 or 020 7946 0958; the first may be that of a bank account, as in DE89 or GB29 NWBK.
+GROUPS = r"(?:\([0-9]++|[A-Z]{2}[0-9]{2} [A-Z]{4}(?= [0-9])|[A-Z]{0,3}+[0-9]++)(?:\)?+[ ./-]?+\(?+[0-9]++(?![\p{L}\p{M}_@:%])){1,8}+(?![^\s\"'<>|(),;\p{L}@]*+[\p{L}@])"
+
+#: A word, then a phone number, groups of digits or another token with a digit.
+#: A bracket around the first of several groups belongs to the number.
 TOKEN = r"[^\s\"'<>|()]"
-LEAD = r"(?<![\p{L}_-])\p{L}[\p{L}_-]*+[\s:=#\"'(]++"
-MENTION = LEAD + r"(?:" + PHONE + r"|(?=[^\s\"'<>|()0-9]*+[0-9])" + TOKEN + r"++)"
+LEAD = r"(?<![\p{L}_-])\p{L}[\p{L}_-]*+(?:[\s:=#\"']|\((?![0-9]++\)[ ./-]?+[0-9]))++"
+MENTION = LEAD + r"(?:" + PHONE + r"|" + GROUPS + r"|(?=[^\s\"'<>|()0-9]*+[0-9])" + TOKEN + r"++)"
 
 SPAN = "array<struct<begin:int,finish:int,value:string>>"
 
@@ -98,9 +103,9 @@ def pattern_spans(text: Column) -> Column:
 
 
 def mentions_of(text: Column, spans: Column) -> Column:
-    """Tokens with five digits or more after a word: array of (word, begin, finish, value, kind).
+    """Numbers in groups, and tokens, with five digits or more after a word: array of (word, begin, finish, value, kind).
 
-    ``kind`` is that of the fixed pattern whose span the token meets, if any.
+    ``kind`` is that of the fixed pattern whose span the mention meets, if any.
     """
 
     def described(found: Column) -> Column:
