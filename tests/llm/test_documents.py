@@ -110,6 +110,15 @@ def test_shared_lines(docs, empty):
     assert repeated_lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_a_very_common_line_is_dealt_to_many_groups(spark):
+    """A third of all lines is one line; the others are spread over ten shards."""
+    lines = spark.range(6000).selectExpr("id as doc_id", "array(0, 1, 2) as number", "array(7L, id, id * 31) as high", "array(7L, id, id) as low")
+    probes, salts = repeated_lines.deal_lines(lines, 10, 500)
+    sizes = [row["count"] for row in probes.groupBy("shard", "salt").count().collect()]
+    assert sum(sizes) == 18000 and max(sizes) < 2 * 500
+    assert salts.agg(F.min("salts")).first()[0] < 4 < salts.agg(F.max("salts")).first()[0]
+
+
 def test_packing(docs, empty):
     path = queries.tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)

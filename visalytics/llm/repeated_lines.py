@@ -132,6 +132,22 @@ def _without_lines(batches: Iterator[pa.RecordBatch], names: list[str]) -> Itera
         yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64()), pa.array(dropped, pa.int64())], names=[*names, "n_lines", "n_dropped"])
 
 
+def deal_lines(lines: DataFrame, shards: int, group_lines: int) -> tuple[DataFrame, DataFrame]:
+    """Deal lines (doc_id, and arrays number, high, low) to groups of about ``group_lines`` for probing.
+
+    Returns the single lines with shard and salt, and the number of salts of
+    each shard.  A shard has as many as its own lines need, so a line that much
+    of the corpus holds is spread over many groups.
+    """
+    shard = F.expr(f"int(pmod(high, {shards}))").alias("shard")
+    held = lines.select(F.explode("high").alias("high")).groupBy(shard).agg(F.count("*").alias("held"))
+    salts = stored(held.select("shard", F.expr(f"int(held div {group_lines} + 1)").alias("salts")), "salts")
+    probes = lines.select("doc_id", F.explode(F.arrays_zip("number", "high", "low")).alias("line")).select("doc_id", "line.*", F.expr(f"int(pmod(line.high, {shards}))").alias("shard"))
+    # One short row for each shard, and a shard stands for thousands of shared lines.
+    dealt = probes.join(F.broadcast(salts), "shard").withColumn("salt", F.expr("int(pmod(xxhash64(doc_id, number), salts))"))
+    return dealt.select("doc_id", "number", "high", "low", "shard", "salt"), salts
+
+
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """Drop lines that at least ``min_docs`` documents hold, but for the document with the largest doc_id.
 
@@ -154,16 +170,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     counted = each.groupBy("high", "low").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"), F.min("doc_id").alias("least"))
     shared = stored(counted.where("n_docs > 1 and least < keeper").drop("least"), "shared-lines")
 
-    n_shared = shared.count()
-    n_lines = lines.agg(F.coalesce(F.sum(F.size("number")), F.lit(0))).first()[0]
-    shards = n_shared // SHARD_LINES + 1
-    salts = n_lines // (shards * GROUP_LINES) + 1
+    shards = shared.count() // SHARD_LINES + 1
     shard = F.expr(f"int(pmod(high, {shards}))")
     index = stored(shared.withColumn("shard", shard).groupBy("shard").applyInArrow(_shard_arrays, _INDEX), "line-index")
 
-    probes = lines.select("doc_id", F.explode(F.arrays_zip("number", "high", "low")).alias("line")).select("doc_id", "line.*")
-    probes = probes.withColumn("shard", shard).withColumn("salt", F.expr(f"int(pmod(xxhash64(doc_id), {salts}))"))
-    copies = index.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    probes, salts = deal_lines(lines, shards, GROUP_LINES)
+    copies = index.join(F.broadcast(salts), "shard").select(*index.columns, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
     hits = probes.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt")).applyInArrow(lambda a, b: _probe(a, b, min_docs), "doc_id long, number int")
     dropped = hits.distinct().groupBy("doc_id").agg(F.collect_list("number").alias("numbers"))
 
