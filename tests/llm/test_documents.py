@@ -110,6 +110,12 @@ def test_shared_lines(docs, empty):
     assert repeated_lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_rows_count_as_one_document(spark):
+    line = "A line that only two documents share."
+    frame = stored(spark.createDataFrame([(1, line), (1, line), (2, line)], "doc_id long, text string"), "repeated")
+    assert [row["n_dropped"] for row in repeated_lines.drop_repeated_lines(frame).collect()] == [0, 0, 0]
+
+
 def test_a_very_common_line_is_dealt_to_many_groups(spark):
     """A third of all lines is one line; the others are spread over ten shards."""
     lines = spark.range(6000).selectExpr("id as doc_id", "array(0, 1, 2) as number", "array(7L, id, id * 31) as high", "array(7L, id, id) as low")

@@ -166,9 +166,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     known = docs.select("doc_id", "text").where("doc_id is not null")
     lines = stored(known.mapInArrow(lambda it: _line_hashes(it, min_chars), "doc_id long, number array<int>, high array<long>, low array<long>"), "lines")
 
-    each = lines.select("doc_id", F.explode(F.array_distinct(F.arrays_zip("high", "low"))).alias("key")).select("doc_id", "key.high", "key.low")
-    counted = each.groupBy("high", "low").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"), F.min("doc_id").alias("least"))
-    shared = stored(counted.where("n_docs > 1 and least < keeper").drop("least"), "shared-lines")
+    each = lines.select("doc_id", F.explode(F.array_distinct(F.arrays_zip("high", "low"))).alias("key")).select("doc_id", "key.high", "key.low").distinct()
+    counted = each.groupBy("high", "low").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
+    shared = stored(counted.where("n_docs > 1"), "shared-lines")
 
     shards = shared.count() // SHARD_LINES + 1
     shard = F.expr(f"int(pmod(high, {shards}))")
