@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visalytics.llm.byte_bpe import decode_ids, encode_texts
+from visalytics.llm.fingerprints import learn_rarity, try_edits
+from visalytics.llm.item_search import search_documents
 from visalytics.llm.language import identify_languages, learn_languages
 from visalytics.llm.licences import known_licences, scan_licences
 from visalytics.llm.line_rules import apply_line_rules
 from visalytics.llm.near_duplicates import near_duplicate_components
 from visalytics.llm.packing import place_pieces, token_pieces
 from visalytics.llm.personal_data import KINDS, find_personal_data
+from visalytics.llm.phrases import collocations
 from visalytics.llm.quality_score import learn_quality, score_quality
 from visalytics.llm.repeated_lines import drop_repeated_lines
 from visalytics.llm.vector_duplicates import near_duplicate_vectors
@@ -107,3 +110,21 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """What is left of every document when shared lines stay in one document only."""
     left = drop_repeated_lines(Tables(spark, data_dir).documents.select("doc_id", "text"), min_chars=20, min_docs=3)
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how alike it is to that of an edited copy and of the next document."""
+    docs = Tables(spark, data_dir).documents
+    tried = try_edits(docs, learn_rarity(docs))
+    return tried.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most, by rarity, with each benchmark item."""
+    tables = Tables(spark, data_dir)
+    return search_documents(tables.documents, tables.benchmark, top=10)
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(Tables(spark, data_dir).documents, min_count=100, top=2000)

@@ -24,6 +24,21 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             yield batch.slice(start, end - start)
 
 
+def bytes_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and where each text begins and ends; a null text is empty."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    if not len(texts):
+        return b"", np.zeros(1, np.int64)
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return (data[bounds[0] : bounds[-1]].to_pybytes() if data else b""), bounds - bounds[0]
+
+
+def texts_from(data: bytes, bounds: np.ndarray) -> pa.Array:
+    """The inverse of ``bytes_of``."""
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data))
+
+
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in one flat array, and where each text's words begin and end.
 
