@@ -61,15 +61,23 @@ def _window_classes(data: np.ndarray) -> np.ndarray:
     """Entropy classes of all ``len(data) - WIDTH + 1`` windows.
 
     From one window to the next, one byte leaves and one enters.  How often each
-    occurs nearby is its distance in the list of the byte's places.
+    occurs nearby is seen in the sorted list of the byte's places.
     """
     n, reach = len(data), WIDTH - 1
-    order = np.argsort(data, kind="stable")
-    place = data[order].astype(np.int64) * (n + 2 * WIDTH) + order
-    rank = np.arange(n)
-    before, after = np.empty(n, np.int64), np.empty(n, np.int64)
-    before[order] = rank - np.searchsorted(place, place - reach) + 1
-    after[order] = np.searchsorted(place, place + reach, side="right") - rank
+    order = np.argsort(data, kind="stable").astype(np.int32)
+    place = data[order] * np.int32(n + 2 * WIDTH) + order
+    earlier, later = np.ones(n, np.int8), np.ones(n, np.int8)
+    # Places that have a k-th equal byte before them in reach are among those that have one fewer.
+    near = np.nonzero(place[1:] - place[:-1] <= reach)[0].astype(np.int32) + 1
+    for k in range(1, WIDTH):
+        earlier[near] += 1
+        later[near - k] += 1
+        near = near[near > k]
+        near = near[place[near] - place[near - k - 1] <= reach]
+        if not len(near):
+            break
+    before, after = np.empty(n, np.int8), np.empty(n, np.int8)
+    before[order], after[order] = earlier, later
     leaving, entering = after[: n - WIDTH], before[WIDTH:]
     change = _SPREAD[leaving - 1] - _SPREAD[leaving] + _SPREAD[entering] - _SPREAD[entering - 1]
     first = _SPREAD[np.bincount(data[:WIDTH], minlength=256)].sum()
@@ -245,7 +253,7 @@ def in_order(docs: DataFrame) -> DataFrame:
     wanted = F.create_map(*(F.lit(x) for pair in before.items() for x in pair)).cast("map<long,int>")[F.col("key")]
     own, copy = F.struct(bucket.alias("bucket"), F.lit(False).alias("ahead")), F.struct(wanted.alias("bucket"), F.lit(True).alias("ahead"))
     dealt = keyed.select("*", F.inline(F.filter(F.array(own, copy), lambda place: place["bucket"].isNotNull())))
-    return dealt.repartition("bucket").sortWithinPartitions("bucket", "ahead", "key", "text").select("doc_id", "text", "ahead")
+    return dealt.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket", "ahead", "key", "text").select("doc_id", "text", "ahead")
 
 
 def try_edits(docs: DataFrame, rarity: list[int]) -> DataFrame:

@@ -29,8 +29,8 @@ from visalytics.sources.storage import stored
 LONGEST = 5
 #: Counted pairs, or states of automata, that one task adds up at once.
 GROUP = 2_000_000
-#: A longer text is taken in parts, between two pieces.
-PART_BYTES = 8 << 20
+#: Text in a slice; a longer text is taken in parts, between two pieces.
+PART_BYTES = 4 << 20
 #: States of each slice's automaton that are looked at to lay out the prefix ranges.
 SAMPLED = 256
 
@@ -78,8 +78,7 @@ def words_in_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     edges = np.stack((starts, stops), axis=1).reshape(-1)
     spans = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges), [None, pa.py_buffer(np.append(edges, edges[-1:]).astype(np.int64)), pa.py_buffer(data)])
     words = spans.take(pa.array(np.arange(0, len(edges), 2)))
-    ends = np.concatenate(([0], np.cumsum(kind == 2)))
-    piece = ends[starts] + np.searchsorted(bounds, starts, side="right")
+    piece = np.searchsorted(np.nonzero(kind == 2)[0], starts) + np.searchsorted(bounds, starts, side="right")
     return words, np.concatenate(([True], piece[1:] != piece[:-1]))[: len(starts)]
 
 
@@ -89,9 +88,8 @@ def _coded_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     A word's code is a hash of the word and its language.  Words are numbered in
     the order of their codes.
     """
-    for batch in text_slices(batches):
-        table, begins = {}, []
-        langs, words, codes, counts, numbers = [], [], [], [], []
+    for batch in text_slices(batches, size=PART_BYTES):
+        langs, words, codes, counts, numbers, begins = [], [], [], [], [], []
         for lang in pc.unique(batch.column("lang")).to_pylist():
             texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
             if pc.max(pc.binary_length(texts)).as_py() > PART_BYTES:
@@ -119,15 +117,16 @@ def _coded_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array([text.tobytes()]), *columns], names=["text", "langs", "words", "codes", "counts"])
 
 
-def _codes(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(row["text"], np.int32), np.array(row["codes"], np.int64).view(np.uint64)
+def _coded_texts(slices: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Number, text and word codes of each slice."""
+    for number, text, codes in zip(*(slices.column(name) for name in ("slice", "text", "codes"))):
+        yield number.as_py(), np.frombuffer(text.as_buffer(), np.int32), codes.values.to_numpy().view(np.uint64)
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
     """The word pairs of each slice and their counts, dealt to groups by hash."""
     for batch in batches:
-        for row in batch.to_pylist():
-            text, codes = _codes(row)
+        for number, text, codes in _coded_texts(batch):
             inner = (text[:-1] >= 0) & (text[1:] >= 0)
             pairs, counts = np.unique(text[:-1][inner].astype(np.int64) * len(codes) + text[1:][inner], return_counts=True)
             hashes = _pair_hashes(codes[pairs // len(codes)], codes[pairs % len(codes)])
@@ -138,7 +137,7 @@ def _pair_counts(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([int(group[order[a]]) for a, _ in spans], pa.int32()),
-                    pa.array([row["slice"]] * len(spans), pa.int64()),
+                    pa.array([number] * len(spans), pa.int64()),
                     pa.array([hashes[order[a:b]].tobytes() for a, b in spans], pa.binary()),
                     pa.array([counts[order[a:b]].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
                 ],
@@ -198,8 +197,7 @@ def read_automaton(depths: np.ndarray, labels: np.ndarray, weights: np.ndarray)
 def _slice_automaton(slices: pa.Table, replies: pa.Table) -> pa.Table:
     """The automaton of a slice: all phrases of two words or more in which every pair is frequent."""
     out = []
-    for row in slices.to_pylist() if replies.num_rows else []:
-        text, codes = _codes(row)
+    for _, text, codes in _coded_texts(slices) if replies.num_rows else []:
         frequent = np.sort(np.concatenate([np.frombuffer(p, np.uint64) for p in replies.column("pairs").to_pylist()]))
         hashes = _pair_hashes(codes[text[:-1]], codes[text[1:]])
         at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
@@ -265,7 +263,7 @@ def count_phrases(docs: DataFrame, min_count: int = 100) -> tuple[DataFrame, Dat
     coded = texts.mapInArrow(_coded_slices, "text binary, langs array<string>, words array<string>, codes array<long>, counts array<long>")
     slices = stored(coded.withColumn("slice", F.monotonically_increasing_id()), "slices")
     each = slices.select(F.inline(F.arrays_zip("langs", "words", "codes", "counts")))
-    words = stored(each.groupBy("codes").agg(F.any_value("langs").alias("lang"), F.any_value("words").alias("word"), F.sum("counts").alias("held")).withColumnRenamed("codes", "code"), "words")
+    words = stored(each.toDF("lang", "word", "code", "held").groupBy("lang", "word", "code").agg(F.sum("held").alias("held")), "words")
 
     total = words.agg(F.sum("held")).first()[0] or 0
     groups = total // GROUP + 1

@@ -12,13 +12,13 @@ import pyarrow.compute as pc
 SLICE_BYTES = 8 << 20
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each slice holds about ``SLICE_BYTES`` of text."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each slice holds about ``size`` bytes of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(size, dtype=np.int64) // SLICE_BYTES
+        held = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(held, dtype=np.int64) // size
         starts = [0, *(np.nonzero(np.diff(group))[0] + 1).tolist(), batch.num_rows]
         for start, end in zip(starts, starts[1:]):
             yield batch.slice(start, end - start)
