@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import random
 import re
+import struct
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -276,5 +280,87 @@ def test_learned_models(spark, data_root):
     assert {row["score"] for row in quality_score.score_quality(odd, quality_score.learn_quality(nothing, nothing)).collect()} == {0.5}
 
 
+def brute_spans(text: str) -> list:
+    """Fixed patterns as plain regular expressions."""
+    luhn = lambda n: sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(n))) % 10 == 0
+    only = lambda value: re.sub("[^0-9]", "", value)
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) < 256 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(only(v)) <= 19 and luhn(only(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(only(v)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m.group())]
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    """Made-up scraps of identifiers in random order, with enough of them to be handled in groups."""
+    scraps = ["a@b.c", "é", "@x.y.z", "10.2.3.4", ".255", " 256.1.1.1", "4111 1111 1111 1111", "5500-0000-0000-0004", "+1 (555) 010-9999", " ", "7", "id ", "\n", "日本 "]
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(scraps, k=size)) for size in (1, 5, 20, 20, 50, 50, 100, 400, 3000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for k, row in rows_of(personal_data.find_personal_data(frame)).items():
+        assert [(s["kind"], s["begin"], s["finish"]) for s in row["spans"]] == brute_spans(texts[k])
+
+
+def test_masking_never_depends_on_ids(spark):
+    """Texts without an id, texts that share one, and columns with the names of helpers."""
+    rows = [(None, "mail a@b.org", 1, 2), (None, "and 10.0.0.1 too", 1, 2), (7, "x@y.org", 1, 2), (7, "nothing", 1, 2), (7, "x@y.org", 1, 2), (8, None, 1, 2)]
+    masked = personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string, marks int, of_doc int"))
+    assert sorted(map(str, (row["text"] for row in masked.collect()))) == ["<email>", "<email>", "None", "and <ip> too", "mail <email>", "nothing"]
+    assert masked.columns == ["doc_id", "text", "marks", "of_doc"]
+
+
+def test_long_white_space(spark):
+    path = queries.tokenizer_file("byte_bpe_50k.json")
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 30_000]
+    pieces = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    found = {row["doc_id"]: row["n"] for row in pieces.groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    assert found == {k: len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids) + 1 for k, text in enumerate(texts)}
+
+
+def test_copyright_lines_without_a_year(spark):
+    known = licences.known_licences(spark)
+    mit = known.where("licence = 'MIT' and text like 'Permission%'").first()["text"]
+    owners = ["Copyright (c) Some Company, Inc. and its affiliates.", "Copyright Some Company", "© Some Company", "Copyright: (c) Some Body <body@example.org>"]
+    frame = spark.createDataFrame([(k, f"MIT License\n\n{owner}\n\n{mit}") for k, owner in enumerate(owners)], "doc_id long, text string")
+    assert {(row["doc_id"], row["licence"], row["scope"]) for row in licences.scan_licences(frame, known).collect()} == {(k, "MIT", "document") for k in range(len(owners))}
+
+
+def test_digests_of_queries(spark, docs, tmp_path):
+    """The hashed columns, from the definition of each."""
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
+    for row in queries.packed_documents(spark, str(tmp_path)).collect():
+        ids = [*tokenizer.encode(TEXTS[row["doc_id"]] or "", add_special_tokens=False).ids, 0][row["start"] : row["start"] + row["length"]]
+        assert row["ids_crc32"] == zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+    path = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    plain = tiktoken.Encoding("test", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
+    for k, row in rows_of(queries.document_tokens(spark, str(tmp_path))).items():
+        ids = plain.encode_ordinary(TEXTS[k] or "")
+        assert (row["n_tokens"], row["ids_sha256"], row["decoded_sha256"]) == (len(ids), sha(",".join(map(str, ids))), sha(TEXTS[k] or ""))
+    for k, row in rows_of(queries.document_personal_data(spark, str(tmp_path))).items():
+        spans = ",".join(f"{kind}:{begin}:{end}" for kind, begin, end in brute_spans(TEXTS[k] or ""))
+        assert (row["base_sha256"], row["spans"]) == (sha(spans), spans)
+        assert row["n_ip"] == spans.count("ip:") and row["n_email"] == spans.count("email:")
+    left = rows_of(repeated_lines.drop_repeated_lines(docs))
+    assert {k: row["kept_sha256"] for k, row in rows_of(queries.documents_without_repeated_lines(spark, str(tmp_path))).items()} == {k: sha(row["text"]) for k, row in left.items()}
+    for k, row in rows_of(queries.document_rules(spark, str(tmp_path))).items():
+        assert row["n_symbols"] == sum((TEXTS[k] or "").count(c) for c in "#*$%&|<>")
+
+
+def test_whole_pipeline(spark, docs, tmp_path):
+    """Documents with columns that helpers are named after run through all stages; each sequence is filled without gaps."""
+    extra = {name: F.lit(1) for name in ("words", "counted", "marks", "of_doc", "numbers")}
+    docs.withColumns(extra).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{tmp_path}/documents.parquet")
+    placed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {row["doc_id"] for row in placed} == {6}
+    held = sorted((row["sequence_id"], row["offset"], row["length"]) for row in placed)
+    assert all(b[1] == (a[1] + a[2] if a[0] == b[0] else 0) for a, b in zip(held, held[1:])) and held[0][1] == 0
+    ids = b"".join(bytes(row["ids"]) for row in sorted(placed, key=lambda row: row["start"]))
+    assert Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json")).decode(list(memoryview(ids).cast("I"))[:-1]) == PROSE
+
+
 def test_tokenizer_folder_is_a_setting():
     assert queries.tokenizer_file("x") == os.path.join(os.environ["TOKENIZER_DIR"], "x")

@@ -75,7 +75,9 @@ def canonical(text: Column) -> Column:
     Line breaks stay where they are.
     """
     lower = F.lower(text)
-    notice = r"(?m)^[ \t/*#]*(?:copyright|\(c\)|©)[^\n]*(?:[0-9]{4}|yyyy)[^\n]*$"
+    # With a year, with a sign, or alone between blank lines; the terms themselves have lines that begin with the word.
+    margin = r"[ \t/*#]*"
+    notice = rf"(?m)^{margin}(?:(?:copyright|\(c\)|©)[^\n]*(?:[0-9]{{4}}|yyyy)|copyright[: ]*(?:\(c\)|©)|©)[^\n]*$|(?:\A|(?<=\n\n))copyright [^\n]*(?=\n\s*\n)"
     out = F.when(lower.rlike(r"copyright|\(c\)|©"), F.regexp_replace(lower, notice, " ")).otherwise(lower)
     for spelling, usual in SPELLINGS:
         out = F.replace(out, F.lit(spelling), F.lit(usual))

@@ -13,6 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visalytics.llm.texts import unused
+
 #: Space and U+0009 to U+000D separate words.
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -20,22 +22,19 @@ WINDOW = 8
 
 #: Phrases of page furniture: a line with one of them is not prose.
 BOILERPLATE = [
-    "all rights reserved",
-    "accept cookies",
-    "click here",
-    "cookie policy",
-    "enable javascript",
-    "log in to",
-    "lorem ipsum",
-    "powered by",
-    "privacy policy",
-    "read more",
-    "share this",
-    "sign up for",
-    "skip to content",
-    "subscribe to",
-    "terms of service",
-    "terms of use",
+    # English
+    "all rights reserved", "accept cookies", "click here", "cookie policy", "enable javascript", "log in to",
+    "lorem ipsum", "powered by", "privacy policy", "read more", "share this", "sign up for", "skip to content",
+    "subscribe to", "terms of service", "terms of use",
+    # German
+    "alle rechte vorbehalten", "cookies akzeptieren", "datenschutzerklärung", "hier klicken", "jetzt anmelden",
+    "mehr erfahren", "nutzungsbedingungen", "zum inhalt springen",
+    # French
+    "accepter les cookies", "aller au contenu", "cliquez ici", "conditions d'utilisation", "lire la suite",
+    "politique de confidentialité", "tous droits réservés",
+    # Spanish
+    "aceptar cookies", "haga clic aquí", "leer más", "política de privacidad", "saltar al contenido",
+    "todos los derechos reservados", "términos de uso",
 ]
 
 
@@ -102,6 +101,9 @@ def apply_line_rules(docs: DataFrame, max_loss: float = 0.5) -> DataFrame:
     characters.  Columns of these names in ``docs`` are replaced.  A null text
     counts as empty, and is not kept.
     """
+    names = ["clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    docs = docs.drop(*names)
+    counted = unused(docs, "counted")
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.filter(F.split(text, SPACES), lambda word: word != "")
     filled = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -109,16 +111,14 @@ def apply_line_rules(docs: DataFrame, max_loss: float = 0.5) -> DataFrame:
 
     counts = [
         clean.alias("clean_text"),
-        with_value(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), words_in_repeated_windows(w).alias("repeated"))).alias("words"),
+        with_value(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), words_in_repeated_windows(w).alias("repeated"))).alias(counted),
         F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
         count_of(text, SYMBOLS).alias("n_symbols"),
         with_value(filled, lambda lines: (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")).alias("n_dup_lines"),
     ]
-    names = ["clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    docs = docs.drop(*names)
     # A generator row is worked out once, whatever the columns after it refer to.
     judged = docs.select("*", F.inline(F.array(F.struct(*counts))))
-    judged = judged.select(*docs.columns, "clean_text", F.col("words.n").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", F.col("words.repeated").alias("n_repeat_words"))
+    judged = judged.select(*docs.columns, "clean_text", F.col(f"{counted}.n").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", F.col(f"{counted}.repeated").alias("n_repeat_words"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     left = F.length(F.translate("clean_text", " \t\n\x0b\f\r", ""))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (left >= (1 - max_loss) * F.col("word_chars")))

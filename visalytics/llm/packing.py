@@ -9,6 +9,7 @@ then takes the slot that the plan gives to its rank among pieces of its length.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,10 @@ RANKED_TOGETHER = 1024
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+#: Runs of white space on which tiktoken's matcher runs out of stack.
+LONG_SPACE = re.compile(r"\s{20000}")
+
+
 def byte_symbols() -> dict[int, str]:
     """The printable character that byte-level BPE vocabularies write for each byte."""
     shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
@@ -40,8 +45,11 @@ def load_encoder(path: str):
     No special tokens are added; those that stand in a text get their ids.
 
     Plain byte-level BPE files, whose ids follow the order of their merges, are
-    run by tiktoken, which gives the same ids about four times as fast.
+    run by tiktoken, which gives the same ids about four times as fast.  Texts with
+    very long runs of white space are left to the tokenizers library.
     """
+    tokenizer = Tokenizer.from_file(path)
+    slow = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     model, before = spec["model"], spec.get("pre_tokenizer") or {}
@@ -56,9 +64,8 @@ def load_encoder(path: str):
         exact = not any(t.get("lstrip") or t.get("rstrip") or t.get("single_word") for t in added)
         if exact and order == sorted(order) and len(ranks) == 256 + len(set(order)):
             encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-            return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
-    tokenizer = Tokenizer.from_file(path)
-    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            return lambda text: slow(text) if LONG_SPACE.search(text) else encoding.encode_to_numpy(text, allowed_special="all")
+    return slow
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:

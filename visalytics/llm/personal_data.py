@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visalytics.llm.line_rules import with_value
+from visalytics.llm.texts import unused
 from visalytics.sources.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -39,6 +40,9 @@ TOKEN = r"[^\s\"'<>|()]"
 LEAD = r"(?<![\p{L}_-])\p{L}[\p{L}_-]*+(?:[\s:=#\"']|\((?![0-9]++\)[ ./-]?+[0-9]))++"
 MENTION = LEAD + r"(?:" + PHONE + r"|" + GROUPS + r"|(?=[^\s\"'<>|()0-9]*+[0-9])" + TOKEN + r"++)"
 
+#: Characters in a stretch of text, within which mentions are compared with spans.
+STRETCH = 256
+
 SPAN = "array<struct<begin:int,finish:int,value:string>>"
 
 
@@ -69,22 +73,38 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def in_groups(items: Column) -> Column:
+    """An array cut into arrays, of about the square root of its length each.
+
+    A text may hold a great many identifiers.  Work that grows with the square of
+    an array's length is done on the groups, and then on the list of groups.
+    """
+    return with_value(F.ceil(F.sqrt(F.size(items))).cast("int"), lambda width: F.transform(F.sequence(F.lit(0), F.size(items) - 1, width), lambda at: F.slice(items, at + 1, width)))
+
+
+def running(numbers: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each element of a filled array of whole numbers joined with all before it, as a running sum or maximum."""
+
+    def simple(group: Column, start: Column) -> Column:
+        step = lambda seen, x: with_value(join(seen["last"], x), lambda y: F.struct(y.alias("last"), F.concat(seen["all"], F.array(y)).alias("all")))
+        return F.aggregate(group, F.struct(start.alias("last"), F.array().cast("array<int>").alias("all")), step, lambda seen: seen["all"])
+
+    def joined(groups: Column) -> Column:
+        totals = F.transform(groups, lambda group: F.aggregate(group, F.lit(0), join))
+        before = F.concat(F.array(F.lit(0)), simple(totals, F.lit(0)))
+        return with_value(before, lambda starts: F.flatten(F.transform(groups, lambda group, k: simple(group, F.get(starts, k)))))
+
+    return with_value(in_groups(numbers), joined)
+
+
 def matches(text: Column, pattern: str, keep: Callable[[Column], Column]) -> Column:
     """Where ``pattern`` matches (leftmost, non-overlapping) and ``keep(value)`` holds: positions in characters."""
 
     def located(found: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-
-        def step(seen: Column, pair: Column) -> Column:
-            begin = seen["at"] + F.length(pair["gap"])
-            finish = begin + F.length(pair["value"])
-            span = F.array(F.struct(begin.alias("begin"), finish.alias("finish"), pair["value"].alias("value")))
-            spans = F.when(keep(pair["value"]), F.concat(seen["spans"], span)).otherwise(seen["spans"])
-            return F.struct(finish.alias("at"), spans.alias("spans"))
-
-        pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-        return F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(F.aggregate(pairs, start, step, lambda seen: seen["spans"]))
+        lengths = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found, lambda gap, value: F.length(gap) + F.length(value))
+        ends = with_value(lengths, lambda each: running(each, lambda a, b: a + b))
+        spans = F.zip_with(found, ends, lambda value, end: F.struct((end - F.length(value)).alias("begin"), end.alias("finish"), value.alias("value")))
+        return F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(F.filter(spans, lambda span: keep(span["value"])))
 
     return with_value(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
 
@@ -102,25 +122,38 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(*map(spans_of, KINDS, (EMAIL, IP, CARD, PHONE)))
 
 
-def mentions_of(text: Column, spans: Column) -> Column:
-    """Numbers in groups, and tokens, with five digits or more after a word: array of (word, begin, finish, value, kind).
-
-    ``kind`` is that of the fixed pattern whose span the mention meets, if any.
-    """
+def mentions_of(text: Column) -> Column:
+    """Numbers in groups, and tokens, with five digits or more after a word: array of (word, begin, finish, value)."""
 
     def described(found: Column) -> Column:
-        lead = F.regexp_extract(found["value"], LEAD, 0)
-        value = F.regexp_replace(F.substr(found["value"], F.length(lead) + 1), r"[.,;:!?]+$", "")
-        begin = found["begin"] + F.length(lead)
-        finish = begin + F.length(value)
-        met = F.filter(spans, lambda span: (span["begin"] < finish) & (span["finish"] > begin))
-        word = F.lower(F.regexp_extract(lead, r"^[\p{L}_-]+", 0))
-        return F.struct(word.alias("word"), begin.alias("begin"), finish.alias("finish"), value.alias("value"), F.get(met, F.lit(0))["kind"].alias("kind"))
+        def after(lead: Column) -> Column:
+            value = F.regexp_replace(F.substr(found["value"], F.length(lead) + 1), r"[.,;:!?]+$", "")
+            word = F.lower(F.regexp_extract(lead, r"^[\p{L}_-]+", 0))
+            begin = found["begin"] + F.length(lead)
+            return with_value(value, lambda v: F.struct(word.alias("word"), begin.alias("begin"), (begin + F.length(v)).alias("finish"), v.alias("value")))
+
+        return with_value(F.regexp_extract(found["value"], LEAD, 0), after)
 
     found = matches(text, MENTION, lambda value: F.length(digits(value)) >= 5)
     return F.transform(F.when(text.rlike("[0-9]"), found).otherwise(F.array().cast(SPAN)), described)
 
 
+def with_kinds(mentions: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add to mentions (doc_id, mark, word, begin, finish, value) the kind of the span that each meets, if any.
+
+    Both tables are joined on the stretches of text that their rows touch, so a
+    text's mentions are not compared with all its spans.
+    """
+    stretch = F.explode(F.expr(f"sequence(begin div {STRETCH}, (finish - 1) div {STRETCH})")).alias("stretch")
+    places = mentions.select("doc_id", "mark", "begin", "finish", stretch).distinct()
+    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    covered = spans.select(F.col("doc_id").alias("d"), F.col("mark").alias("m"), F.struct(order.alias("order"), "kind").alias("of_kind"), F.col("begin").alias("b"), F.col("finish").alias("f"), stretch.alias("s"))
+    same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("mark") == F.col("m")) & (F.col("stretch") == F.col("s"))
+    met = places.join(covered, same & (F.col("b") < F.col("finish")) & (F.col("f") > F.col("begin")))
+    first = met.groupBy(F.col("doc_id").alias("d"), F.col("mark").alias("m"), F.col("begin").alias("b")).agg(F.min("of_kind")["kind"].alias("kind"))
+    return mentions.join(first, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("mark") == F.col("m")) & (F.col("begin") == F.col("b")), "left").drop("d", "m", "b")
+
+
 def learn_contexts(mentions: DataFrame, passes: int = 3, min_seeds: int = 5, min_sure: float = 0.8) -> DataFrame:
     """Words that reliably introduce one kind of identifier: word, kind, sure.
 
@@ -146,46 +179,63 @@ def learn_contexts(mentions: DataFrame, passes: int = 3, min_seeds: int = 5, min
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Personal data in every whole text of ``docs`` (doc_id, text): doc_id, spans, found.
+    """Personal data in every whole text of ``docs`` (doc_id, text): doc_id, mark, spans, found.
 
     ``spans`` holds what the fixed patterns match, ``found`` the identifiers
     that sure contexts reveal; neither overlaps the other.  Both are arrays of
     (kind, begin, finish, value) with positions in characters, the end
     exclusive, ordered by kind (email, ip, card, phone) and place.  A null or
-    empty text has none.  One row per row of ``docs``, whose other columns are
-    ignored; rows with the same doc_id are taken as copies of one document.
+    empty text has none.  ``mark`` is a hash of the text: with doc_id, which may
+    be null or repeated, it tells which text the positions belong to.  One row
+    per row of ``docs``, whose other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = texts.select("doc_id", "text", F.explode(F.array(pattern_spans(F.col("text")))).alias("spans"))
-    marked = stored(marked.select("doc_id", "spans", mentions_of(F.col("text"), F.col("spans")).alias("mentions")), "spans")
+    rows = texts.select("doc_id", "text", F.explode(F.array(pattern_spans(F.col("text")))).alias("spans"))
+    marked = stored(rows.select("doc_id", F.xxhash64("text").alias("mark"), "spans", mentions_of(F.col("text")).alias("mentions")), "spans")
 
-    mentions = marked.select("doc_id", F.inline("mentions"))
+    of_text = ["doc_id", "mark"]
+    mentions = stored(with_kinds(marked.select(*of_text, F.inline("mentions")), marked.select(*of_text, F.inline("spans"))), "mentions")
     contexts = learn_contexts(mentions)
     shown = mentions.where("kind is null").drop("kind").join(contexts, "word")
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     row = F.struct(order.alias("order"), "begin", "finish", "kind", "value")
-    more = shown.groupBy(F.col("doc_id").alias("of_doc")).agg(F.array_sort(F.collect_set(row)).alias("found"))
-    joined = marked.join(more, F.col("doc_id") == F.col("of_doc"), "left")
+    more = shown.groupBy(F.col("doc_id").alias("d"), F.col("mark").alias("m")).agg(F.array_sort(F.collect_set(row)).alias("found"))
+    joined = marked.join(more, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("mark") == F.col("m")), "left")
     tidy = F.transform("found", lambda span: F.struct(span["kind"].alias("kind"), span["begin"].alias("begin"), span["finish"].alias("finish"), span["value"].alias("value")))
-    return joined.select("doc_id", "spans", F.coalesce(tidy, F.filter("spans", lambda span: F.lit(False))).alias("found"))
+    return joined.select(*of_text, "spans", F.coalesce(tidy, F.filter("spans", lambda span: F.lit(False))).alias("found"))
+
+
+def masked(text: Column, spans: Column) -> Column:
+    """``text`` with each stretch that ``spans`` (begin, finish, kind; sorted, not empty) cover replaced by the kind of its first span."""
+
+    def cut(ends: Column) -> Column:
+        """Spans that begin a stretch, each with the end of the stretch before it."""
+        each = F.transform(spans, lambda span, k: F.struct(F.when(k == 0, 0).otherwise(F.get(ends, k - 1)).alias("after"), span["begin"].alias("begin"), span["kind"].alias("kind")))
+        tail = F.substr(text, F.element_at(ends, -1) + 1)
+        return F.concat(with_value(F.filter(each, lambda span: span["begin"] >= span["after"]), replaced), tail)
+
+    def replaced(starts: Column) -> Column:
+        def of_group(group: Column) -> Column:
+            first = F.get(group, F.lit(0))["after"]
+            part = F.substr(text, first + 1, F.element_at(group, -1)["begin"] - first)
+            each = lambda own: F.transform(group, lambda s: F.concat(F.substr(own, s["after"] - first + 1, s["begin"] - s["after"]), F.lit("<"), s["kind"], F.lit(">")))
+            return F.array_join(with_value(part, each), "")
+
+        return F.array_join(F.transform(in_groups(starts), of_group), "")
+
+    return with_value(running(F.transform(spans, lambda span: span["finish"]), lambda a, b: F.greatest(a, b)), cut)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """Replace each span of personal data in ``docs`` by its kind, as in ``<email>``.
+    """Replace personal data in ``docs`` (doc_id, text, any other columns) by its kind, as in ``<email>``.
 
-    Returns the columns of ``docs`` (doc_id, text, any others).  Where spans
-    overlap, the first one counts.  A null text stays null, and so does every
-    text without personal data stay as it is.
+    Returns the columns of ``docs``.  Spans that overlap are replaced together,
+    by the kind of the first.  A null text stays null, and a text without
+    personal data stays as it is.  doc_id may be null or repeated.
     """
-    spans = find_personal_data(docs).select(F.col("doc_id").alias("of_doc"), F.array_sort(F.transform(F.concat("spans", "found"), lambda s: F.struct(s["begin"].alias("begin"), s["finish"].alias("finish"), s["kind"].alias("kind")))).alias("marks"))
-    spans = spans.where(F.size("marks") > 0).groupBy("of_doc").agg(F.any_value("marks").alias("marks"))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(seen: Column, mark: Column) -> Column:
-        before = F.substr(F.col("text"), seen["at"] + 1, mark["begin"] - seen["at"])
-        more = F.struct(mark["finish"].alias("at"), F.concat(seen["text"], before, F.lit("<"), mark["kind"], F.lit(">")).alias("text"))
-        return F.when(mark["begin"] >= seen["at"], more).otherwise(seen)
-
-    masked = F.aggregate("marks", start, step, lambda seen: F.concat(seen["text"], F.substr(F.col("text"), seen["at"] + 1)))
-    joined = docs.join(spans, F.col("doc_id") == F.col("of_doc"), "left")
-    return joined.withColumn("text", F.when(F.col("marks").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+    of_doc, of_mark, marks = (unused(docs, name) for name in ("of_doc", "of_mark", "marks"))
+    every = F.array_sort(F.transform(F.concat("spans", "found"), lambda s: F.struct(s["begin"].alias("begin"), s["finish"].alias("finish"), s["kind"].alias("kind"))))
+    spans = find_personal_data(docs).select(F.col("doc_id").alias(of_doc), F.col("mark").alias(of_mark), every.alias(marks))
+    spans = spans.where(F.size(marks) > 0).groupBy(of_doc, of_mark).agg(F.any_value(marks).alias(marks))
+    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col(of_doc)) & (F.xxhash64("text") == F.col(of_mark)), "left")
+    return joined.withColumn("text", F.when(F.col(marks).isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col(marks)))).select(*docs.columns)

@@ -1,9 +1,8 @@
 """Text quality by compression: does good or bad sample text help more to compress a text?
 
 Two raw-content zstandard dictionaries hold labelled good and bad text.  The
-difference of the two compressed sizes, relative to the larger, and how far the
-text can be compressed at all become a probability through a logistic model
-fitted on other labelled texts.
+difference of the two compressed sizes, relative to the size of the text, becomes
+a probability through a logistic curve fitted on other labelled texts.
 """
 
 from __future__ import annotations
@@ -20,56 +19,53 @@ from pyspark.sql import functions as F
 from visalytics.llm.compression import compressed_size, dictionary_compressor, labelled_excerpts
 from visalytics.llm.texts import text_slices
 
-DICTIONARY_BYTES = 1 << 17
-EXCERPT_CHARS = 500
+DICTIONARY_BYTES = 1 << 18
+#: A dictionary takes a short excerpt from the start and one from the middle of many different texts.
+EXCERPT_CHARS = 200
+#: Share of the sampled texts that the dictionaries may take; the others serve the calibration.
+IN_DICTIONARIES = 0.7
 
 
 class QualityModel(NamedTuple):
-    """Good and bad dictionary, and the calibration: centre and spread of the features, weights."""
+    """Good and bad dictionary, and the calibration: log-odds at no difference, and their rise with it."""
 
     good: bytes
     bad: bytes
-    centre: np.ndarray
-    spread: np.ndarray
-    weights: np.ndarray
+    level: float
+    slope: float
 
 
-def _features(texts: list[str | None], good: bytes, bad: bytes) -> np.ndarray:
-    """For each text the relative difference of the compressed sizes, and the logs of its compression rate and size."""
-    parameters = zstandard.ZstdCompressionParameters.from_level(3, write_content_size=0, window_log=18)
+def _differences(texts: list[str | None], good: bytes, bad: bytes) -> np.ndarray:
+    """How much less each text takes with the good dictionary than with the bad one, as a share of its size."""
+    parameters = zstandard.ZstdCompressionParameters.from_level(9, write_content_size=0, window_log=19)
     compressors = [dictionary_compressor(content, parameters) for content in (good, bad)]
     rows = []
     for text in texts:
         raw = (text or "").encode()
         a, b = (compressed_size(c, raw, 1024) for c in compressors)
-        rows.append(((b - a) / max(a, b), np.log(min(a, b) / (len(raw) + 20)), np.log(len(raw) + 20)))
-    return np.array(rows, float).reshape(-1, 3)
+        rows.append((b - a) / (len(raw) + 20))
+    return np.array(rows, float)
 
 
-def _terms(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    x = (features - centre) / spread
-    return np.column_stack([np.ones(len(x)), x, x[:, :2] ** 2, x[:, 0] * x[:, 1]])
-
-
-def _fit(features: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Logistic regression by Newton steps, with a small ridge."""
-    centre, spread = features.mean(axis=0), features.std(axis=0) + 1e-9
-    x = _terms(features, centre, spread)
+def _calibrate(differences: np.ndarray, good: np.ndarray) -> tuple[float, float]:
+    """Logistic regression on the difference alone, by Newton steps with a small ridge."""
+    spread = float(differences.std()) + 1e-9
+    x = np.column_stack([np.ones(len(differences)), differences / spread])
 
     def loss(w: np.ndarray) -> float:
         return float(np.logaddexp(0, x @ w).sum() - good @ (x @ w) + 0.05 * w @ w)
 
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(weights))
+        hessian = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2)
         step = np.linalg.solve(hessian, x.T @ (good - p) - 0.1 * weights)
         while loss(weights + step) > loss(weights) and np.abs(step).max() > 1e-9:
             step = step / 2
         weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    return centre, spread, weights
+    return float(weights[0]), float(weights[1]) / spread
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, texts_per_label: int = 2000) -> QualityModel:
@@ -85,22 +81,22 @@ def learn_quality(docs: DataFrame, labels: DataFrame, texts_per_label: int = 200
     sample = labelled_excerpts(docs, usable, texts_per_label, 1 << 16)
     contents, rest = {}, []
     for label in (1, 0):
-        texts, size, used = sample.get(label, (0, []))[1], 0, 0
-        for text in texts[: len(texts) // 2]:
+        texts, size, excerpts = sample.get(label, (0, []))[1], 0, []
+        for text in texts[: int(len(texts) * IN_DICTIONARIES)]:
             if size >= DICTIONARY_BYTES:
                 break
-            size += len(text[:EXCERPT_CHARS].encode())
-            used += 1
-        contents[label] = "\n".join(t[:EXCERPT_CHARS] for t in texts[:used]).encode()[:DICTIONARY_BYTES]
-        rest.append(texts[used:])
-    features = _features([*rest[0], *rest[1]], contents[1], contents[0])
-    if not len(features):
-        return QualityModel(contents[1], contents[0], np.zeros(3), np.ones(3), np.zeros(7))
-    centre, spread, weights = _fit(features, np.repeat([1.0, 0.0], [len(rest[0]), len(rest[1])]))
+            excerpts.append(text if len(text) <= 2 * EXCERPT_CHARS else text[:EXCERPT_CHARS] + "\n" + text[len(text) // 2 :][:EXCERPT_CHARS])
+            size += len(excerpts[-1].encode())
+        contents[label] = "\n".join(excerpts).encode()[:DICTIONARY_BYTES]
+        rest.append(texts[len(excerpts) :])
+    differences = _differences([*rest[0], *rest[1]], contents[1], contents[0])
+    if not len(differences):
+        return QualityModel(contents[1], contents[0], 0.0, 0.0)
+    level, slope = _calibrate(differences, np.repeat([1.0, 0.0], [len(rest[0]), len(rest[1])]))
     if rest[0] and rest[1]:
         # Each label counts by its share of all labelled rows, not of the sample.
-        weights[0] += np.log(sample[1][0] / sample[0][0]) - np.log(len(rest[0]) / len(rest[1]))
-    return QualityModel(contents[1], contents[0], centre, spread, weights)
+        level += float(np.log(sample[1][0] / sample[0][0]) - np.log(len(rest[0]) / len(rest[1])))
+    return QualityModel(contents[1], contents[0], level, slope)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -112,8 +108,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            x = _terms(_features(batch.column("text").to_pylist(), model.good, model.bad), model.centre, model.spread)
-            p = 1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30)))
+            x = _differences(batch.column("text").to_pylist(), model.good, model.bad)
+            p = 1 / (1 + np.exp(-np.clip(model.level + model.slope * x, -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p, pa.float64())], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visalytics.llm.texts import text_slices
+from visalytics.llm.texts import text_slices, unused
 from visalytics.sources.storage import stored
 
 #: Lines per shard of the index, and probing lines per task group.
@@ -143,8 +143,7 @@ def deal_lines(lines: DataFrame, shards: int, group_lines: int) -> tuple[DataFra
     held = lines.select(F.explode("high").alias("high")).groupBy(shard).agg(F.count("*").alias("held"))
     salts = stored(held.select("shard", F.expr(f"int(held div {group_lines} + 1)").alias("salts")), "salts")
     probes = lines.select("doc_id", F.explode(F.arrays_zip("number", "high", "low")).alias("line")).select("doc_id", "line.*", F.expr(f"int(pmod(line.high, {shards}))").alias("shard"))
-    # One short row for each shard, and a shard stands for thousands of shared lines.
-    dealt = probes.join(F.broadcast(salts), "shard").withColumn("salt", F.expr("int(pmod(xxhash64(doc_id, number), salts))"))
+    dealt = probes.join(salts, "shard").withColumn("salt", F.expr("int(pmod(xxhash64(doc_id, number), salts))"))
     return dealt.select("doc_id", "number", "high", "low", "shard", "salt"), salts
 
 
@@ -175,11 +174,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     index = stored(shared.withColumn("shard", shard).groupBy("shard").applyInArrow(_shard_arrays, _INDEX), "line-index")
 
     probes, salts = deal_lines(lines, shards, GROUP_LINES)
-    copies = index.join(F.broadcast(salts), "shard").select(*index.columns, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+    copies = index.join(salts, "shard").select(*index.columns, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
     hits = probes.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt")).applyInArrow(lambda a, b: _probe(a, b, min_docs), "doc_id long, number int")
     dropped = hits.distinct().groupBy("doc_id").agg(F.collect_list("number").alias("numbers"))
 
-    joined = docs.join(dropped.withColumnRenamed("doc_id", "of_doc"), F.col("doc_id") == F.col("of_doc"), "left").drop("of_doc")
+    of_doc, numbers = unused(docs, "of_doc"), unused(docs, "numbers")
+    joined = docs.join(dropped.toDF(of_doc, numbers), F.col("doc_id") == F.col(of_doc), "left").drop(of_doc)
     schema = docs.withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema
     names = docs.columns
     return joined.mapInArrow(lambda it: _without_lines(it, names), schema)

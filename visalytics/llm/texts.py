@@ -7,11 +7,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Text handled at once inside a task; a longer single text forms its own slice.
 SLICE_BYTES = 8 << 20
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, changed if ``docs`` has a column of that name."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each slice holds about ``size`` bytes of text."""
     for batch in batches:
