@@ -24,6 +24,7 @@ CASES = {
     "destination_openness_by_crawl": (jobs.destination_openness_by_crawl, notices.DESTINATION_OPENNESS_BY_CRAWL_SQL),
     "missing_dyad_report": (jobs.missing_dyad_report, notices.MISSING_DYAD_REPORT_SQL),
     "waiver_change_events": (jobs.waiver_change_events, requirements.WAIVER_CHANGE_EVENTS_SQL),
+    "waiver_responses": (jobs.waiver_responses, requirements.WAIVER_RESPONSES_SQL),
     "requirement_history": (jobs.requirement_history_batch, requirements.REQUIREMENT_HISTORY_SQL),
     "fetch_failure_report": (jobs.fetch_failure_report, pages.FETCH_FAILURE_REPORT_SQL),
     "crawl_page_latest": (jobs.crawl_page_latest_batch, pages.CRAWL_PAGE_LATEST_SQL),

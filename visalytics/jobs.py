@@ -9,10 +9,12 @@ regime_scores, dev_indicators).  Shared intermediate tables are staged by
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visalytics.operators.ordered import sort_rows
 from visalytics.plans import fees as fee_plans
 from visalytics.plans import maps as map_plans
 from visalytics.plans import membership as membership_plans
@@ -24,7 +26,7 @@ from visalytics.plans import panel as panel_plans
 from visalytics.plans import profile as profile_plans
 from visalytics.plans import rejection as rejection_plans
 from visalytics.plans import requirements as req_plans
-from visalytics.plans.pipeline import Pipeline
+from visalytics.plans.pipeline import Pipeline, study_table_report
 from visalytics.sources.workbooks import check_workbooks, landed_files, read_workbooks
 from visalytics.streaming import incremental
 from visalytics.streaming import jobs as stream_jobs
@@ -36,6 +38,19 @@ def _p(spark: SparkSession, data_dir: str) -> Pipeline:
     return Pipeline(spark, data_dir)
 
 
+# the tables that every analysis reads -------------------------------------------
+
+def publish_study_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish membership, rejections and requirements together; row, country and gap counts of each."""
+    p = _p(spark, data_dir)
+    codes = {
+        "membership": (p.membership(), ["iso3_state"]),
+        "rejections": (p.rejection_panel(), ["country_iso3"]),
+        "requirements": (p.requirements(), ["destination_iso3", "nationality_iso3"]),
+    }
+    return reduce(DataFrame.unionByName, [study_table_report(name, df, cols) for name, (df, cols) in codes.items()])
+
+
 # membership, workbooks and the panel ------------------------------------------
 
 def membership_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,6 +225,10 @@ def waiver_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return req_plans.waiver_change_events(_p(spark, data_dir).classified())
 
 
+def waiver_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return req_plans.waiver_responses(waiver_change_events(spark, data_dir))
+
+
 def requirement_history_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return req_plans.requirement_history(_p(spark, data_dir).classified())
 
@@ -272,6 +291,24 @@ def waiver_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return network_plans.waiver_network_components(_p(spark, data_dir).requirements())
 
 
+def waiver_network_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiver network for a graph tool: numbered vertices with their edge counts, in order.
+
+    The vertex table, the edge table and the waivers with an end that has no
+    vertex are written beside it.
+    """
+    p = _p(spark, data_dir)
+    named = map_plans.map_unit_centroids(p.tables.map_shapes, p.map_units())
+    vertices = p.stage("waiver_network_vertices", lambda: sort_rows(named, ["name"], "vertex_no").select(F.col("vertex_no").cast("int").alias("vertex_no"), "name", "x", "y"))
+    located = network_plans.network_edges(p.requirements(), vertices)
+    whole = F.col("from_no").isNotNull() & F.col("to_no").isNotNull()
+    edges = p.stage("waiver_network_edges", lambda: located.where(whole).select("from_no", "to_no"))
+    missing = p.stage("waiver_network_missing_vertices", lambda: located.where(~whole)).count()
+    if missing:
+        _log.warning("%d waivers with an end that has no vertex; see the waiver_network_missing_vertices table", missing)
+    return network_plans.with_edge_counts(vertices, edges).orderBy("vertex_no")
+
+
 def visa_free_population(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
     return network_plans.visa_free_population(p.requirements(), p.tables.dev_indicators, p.members())
@@ -397,6 +434,10 @@ def selection_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.stage("selection_model_coefficients", lambda: fit)
 
 
+def expected_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_plans.expected_rejection_rates(_p(spark, data_dir).model_frame(), selection_model_fit(spark, data_dir))
+
+
 def selection_model_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
     return model_plans.selection_model_by_year(spark, p.model_frames_by_year())

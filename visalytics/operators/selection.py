@@ -10,7 +10,7 @@ Models (Heckman 1979; Toomet and Henningsen 2008):
 * probit of ``s`` on ``z``: P(s = 1) = Φ(γ0 + γ1 z);
 * two-step: OLS of ``y`` on (1, x, λ(a)) over selected rows, a = γ'z;
 * Tobit-2 maximum likelihood: (γ, β, σ, ρ) jointly, with t = atanh ρ and
-  b = a cosh t + u sinh t, u = (y - β'x)/σ.
+  b = a cosh t + u sinh t, u = (y - β'x)/σ, from the best of many values of ρ.
 
 Regressors are standardised inside the fit (income enters unscaled) and the
 estimates and their covariance are transformed back.
@@ -275,6 +275,84 @@ def _tobit_ll_score(part: dict, th) -> tuple[float, np.ndarray]:
     return ll, score
 
 
+# --- search over the correlation --------------------------------------------------
+#
+# For a given correlation the likelihood has one maximum: in the parameters γ,
+# β/σ and 1/σ it is concave (Olsen 1982).  Over the correlation it can have
+# several, so all values of a grid are maximised in the same passes.
+
+#: Correlations tried: evenly spaced in atanh ρ.
+RHO_GRID = np.tanh(np.linspace(-3.5, 3.5, 29))
+#: Beyond this atanh ρ the likelihood only rises towards ρ = 1 or -1.
+T_EDGE = 7.0
+
+
+def _profile_kernel(part: dict, points) -> np.ndarray:
+    """For each point (ρ, γ0, γ1, β0/σ, β1/σ, 1/σ): log-likelihood, gradient and Hessian for all but ρ."""
+    s = part["s"] == 1
+    z, x, y = part["z_s"], part["x_s"][s], part["y"][s]
+    away = np.column_stack([np.ones_like(z[~s]), z[~s]])
+    fit = np.column_stack([np.zeros((len(y), 2)), -np.ones_like(y), -x, y])
+    out = []
+    for rho, *p in points:
+        p = np.array(p)
+        scale = 1 / math.sqrt(1 - rho * rho)
+        q = -away @ p[:2]
+        lam = mills(q)
+        ll = log_ndtr(q).sum()
+        grad, hess = np.zeros(5), np.zeros((5, 5))
+        grad[:2] = -away.T @ lam
+        hess[:2, :2] = -(away * (lam * (lam + q))[:, None]).T @ away
+        u = fit @ p
+        turn = scale * np.column_stack([np.ones_like(y), z[s], rho * fit[:, 2:]])
+        b = turn @ p
+        lam = mills(b)
+        ll += (log_ndtr(b) - 0.5 * u * u + math.log(p[4]) - LOG_SQRT_2PI).sum()
+        grad += turn.T @ lam - fit.T @ u
+        grad[4] += len(y) / p[4]
+        hess -= (turn * (lam * (lam + b))[:, None]).T @ turn + fit.T @ fit
+        hess[4, 4] -= len(y) / p[4] ** 2
+        out.append(np.concatenate([[ll], grad, hess.ravel()]))
+    return np.concatenate(out)
+
+
+def search_correlation(df: DataFrame, group: str, start: dict, passes: int = 30, tol: float = 1e-6) -> dict:
+    """Per group the best point of the likelihood maximised for each correlation of the grid.
+
+    ``start`` and the result hold (γ0, γ1, β0, β1, ln σ, atanh ρ).
+    """
+    points = {}
+    for k, (g0, g1, b0, b1, ls, t) in start.items():
+        h = math.exp(-ls)
+        rhos = np.append(RHO_GRID, math.tanh(t))
+        points[k] = np.column_stack([rhos, np.tile([g0, g1, b0 * h, b1 * h, h], (len(rhos), 1))])
+    best = {k: np.full(len(p), -np.inf) for k, p in points.items()}
+    kept = {k: p.copy() for k, p in points.items()}
+    steps = {k: np.zeros((len(p), 5)) for k, p in points.items()}
+    for _ in range(passes):
+        sums = partial_sums(df, group, _profile_kernel, points, 31)
+        moved = 0.0
+        for k, flat in sums.items():
+            for i, row in enumerate(flat.reshape(-1, 31)):
+                if np.isfinite(row[0]) and row[0] >= best[k][i] - 1e-10:
+                    best[k][i], kept[k][i] = row[0], points[k][i]
+                    steps[k][i] = np.linalg.lstsq(-row[6:].reshape(5, 5), row[1:6], rcond=None)[0]
+                else:
+                    steps[k][i] /= 2
+                # 1/σ stays positive.
+                while kept[k][i, 5] + steps[k][i, 4] <= 0:
+                    steps[k][i] /= 2
+                points[k][i, 1:] = kept[k][i, 1:] + steps[k][i]
+                moved = max(moved, float(np.abs(steps[k][i]).max()))
+        if moved < tol:
+            break
+    out = {}
+    for k, p in kept.items():
+        rho, g0, g1, c0, c1, h = p[int(np.argmax(best[k]))]
+        out[k] = [g0, g1, c0 / h, c1 / h, -math.log(h), math.atanh(rho)]
+    return out
+
+
 _FD_STEP = 1e-5
 
 
@@ -364,7 +442,7 @@ def fit_tobit2(
             "estimate": [est[0], est[1], est[2], est[3], sigma, rho],
             "std_error": [se[0], se[1], se[2], se[3], sigma * se[4], (1 - rho * rho) * se[5]],
             "ll": st["ll"],
-            "converged": bool(st["done"] and ok and np.max(np.abs(st.get("grad", np.inf))) < 1e-4),
+            "converged": bool(st["done"] and ok and abs(est[5]) < T_EDGE and np.max(np.abs(st.get("grad", np.inf))) < 1e-4),
         }
     return out
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visalytics import constants as C
+from visalytics.functions import stats
 from visalytics.operators import relational as R
 from visalytics.operators import selection as M
 from visalytics.plans.rejection import with_bloc_waiver
@@ -179,11 +180,11 @@ def fit_selection_models(rows: DataFrame, group: str, moments: dict) -> dict:
     """Probit, two-step and ML fits for every group with enough variation."""
     probit = M.fit_probit(rows, group, moments)
     two = M.fit_two_step(rows, group, moments, probit)
-    return M.fit_tobit2(rows, group, moments, _tobit_start(probit, two))
+    return M.fit_tobit2(rows, group, moments, M.search_correlation(rows, group, _tobit_start(probit, two)))
 
 
 def selection_model_fit(spark: SparkSession, frame: DataFrame) -> DataFrame:
-    """Tobit-2 maximum-likelihood fit started from the two-step estimates."""
+    """Tobit-2 maximum-likelihood fit; from the two-step estimates it first looks for the best correlation."""
     rows, moments = _fit_inputs(frame)
     fit = fit_selection_models(rows, "__g", moments)[0]
     data = [
@@ -194,6 +195,29 @@ def selection_model_fit(spark: SparkSession, frame: DataFrame) -> DataFrame:
     return spark.createDataFrame(data, "term string, estimate double, std_error double, converged boolean")
 
 
+def expected_rejection_rates(frame: DataFrame, fit: DataFrame) -> DataFrame:
+    """Each country's modelled chance that a visa is required, and its expected rejection rate given that.
+
+    ``fit`` is the result of ``selection_model_fit``.  The expected rate counts
+    what selection tells about the error.  All modelled values are NULL if the
+    fit did not converge.
+    """
+    rows = fit.collect()
+    value = {row["term"]: row["estimate"] for row in rows}
+    converged = F.lit(all(row["converged"] for row in rows))
+    g0, g1, b0, b1, sigma, rho = (F.lit(value[term]) for term in TOBIT_TERMS)
+    index = g0 + g1 * F.col("polity2")
+    selected = F.col("selected") == 1
+    error = F.when(selected, stats.mills(index)).otherwise(-stats.mills(-index))
+    expected = F.when(converged, b0 + b1 * F.col("gdp_pp_pc") + rho * sigma * error)
+    return frame.select(
+        "country_iso3", "region", "selected", "rejection_rate",
+        F.when(converged, F.exp(stats.log_norm_cdf(index))).alias("p_required"),
+        expected.alias("expected_rate"),
+        F.when(selected, F.col("rejection_rate") / expected).alias("ratio"),
+    )
+
+
 def selection_model_by_year(spark: SparkSession, frames: DataFrame, min_rows: int = 5) -> DataFrame:
     """Fits per year in the same passes; years without enough data get NULL rows."""
     rows, moments = M.prepare(frames, "year", "selected", "polity2", "rejection_rate", "gdp_pp_pc")

@@ -93,6 +93,25 @@ def country_reciprocity_summary(requirements: DataFrame) -> DataFrame:
     )
 
 
+def network_edges(requirements: DataFrame, vertices: DataFrame) -> DataFrame:
+    """All waivers, with the vertex numbers of both ends (NULL where an end has no vertex).
+
+    ``vertices`` has vertex_no and name.  An edge runs from the country that
+    grants the waiver to the one that receives it.
+    """
+    waivers = without_codes(requirements).where("waiver = 1").select("destination_iso3", "nationality_iso3")
+    ends = vertices.select("name", "vertex_no")
+    edges = waivers.join(ends.toDF("destination_iso3", "from_no"), "destination_iso3", "left")
+    return edges.join(ends.toDF("nationality_iso3", "to_no"), "nationality_iso3", "left").select("from_no", "to_no", "destination_iso3", "nationality_iso3")
+
+
+def with_edge_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add to ``vertices`` how many edges leave and reach each; both columns add up to the number of edges."""
+    leaving = edges.groupBy(F.col("from_no").alias("vertex_no")).agg(F.count(F.lit(1)).alias("out_edges"))
+    reaching = edges.groupBy(F.col("to_no").alias("vertex_no")).agg(F.count(F.lit(1)).alias("in_edges"))
+    return vertices.join(leaving, "vertex_no", "left").join(reaching, "vertex_no", "left").na.fill(0, ["out_edges", "in_edges"])
+
+
 def waiver_network_components(requirements: DataFrame) -> DataFrame:
     """Groups of countries that are connected by waivers granted both ways.
 

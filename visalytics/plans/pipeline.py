@@ -3,23 +3,32 @@
 ``Pipeline(spark, data_dir)`` reads the raw tables of one data folder and
 stages the shared intermediate tables in the checkpoint folder:
 
-* ``membership``       bloc members from the latest membership page
 * ``workbook_catalog`` landed statistics workbooks
-* ``rejection_panel``  country-by-year panel, partitioned by year
 * ``notices_classified`` / ``notice_quarantine`` validated notices
 * ``requirement_dyads`` per-crawl dyads, partitioned by crawl
 * ``latest_raw_pairs`` latest notice per raw pair
-* ``requirements``     the current bloc-level requirements table
 * ``fee_table`` / ``fee_line_rejects`` typed fee survey rows
 
 Each is written once and later jobs scan the stored copy, which cuts lineage
 and lets them prune partitions and columns.
+
+Three tables are what every analysis of the study reads.  They are published
+together (:mod:`visalytics.sources.snapshots`), from one state of the input and
+with one member list:
+
+* ``membership``       bloc members from the latest membership page
+* ``rejections``       country-by-year rejection panel, partitioned by year
+* ``requirements``     the current bloc-level requirements table
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from visalytics.operators import relational as R
 from visalytics.plans import fees as fee_plans
 from visalytics.plans import maps as map_plans
 from visalytics.plans import membership as membership_plans
@@ -28,15 +37,51 @@ from visalytics.plans import notices as notice_plans
 from visalytics.plans import pages as page_plans
 from visalytics.plans import panel as panel_plans
 from visalytics.plans import requirements as req_plans
-from visalytics.session import Tables, source_key, staging_path
+from visalytics.session import Tables, content_key, source_key, staging_path, state_path
+from visalytics.sources.snapshots import Snapshots
 from visalytics.sources.storage import staged
 
+#: The tables that the published ones are made from, and the layout of the latter.
+STUDY_INPUTS = ("notices", "sheet_rows", "crawl_pages", "countries")
+STUDY_LAYOUT = "1"
+
+
+class InvalidTables(ValueError):
+    """New study tables break a rule; the ones published before stay in force."""
+
+
+def check_study_tables(members: DataFrame, rejections: DataFrame, requirements: DataFrame) -> None:
+    """Raise if members were not taken out or merged, or if a country pair has two rules."""
+    faults = {
+        "member codes in rejections": R.keep_members(rejections, "country_iso3", members),
+        "member codes as destinations": R.keep_members(requirements, "destination_iso3", members),
+        "member codes as nationalities": R.keep_members(requirements, "nationality_iso3", members),
+        "repeated pairs in requirements": requirements.groupBy(*req_plans.PAIR).count().where("count > 1"),
+    }
+    found = [what for what, rows in faults.items() if not rows.isEmpty()]
+    if found:
+        raise InvalidTables("not published: " + ", ".join(found))
+
+
+def study_table_report(name: str, table: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """One row: rows of a table, its distinct codes in all ``codes`` columns together, and rows that lack one."""
+    lacking = F.greatest(*[F.col(c).isNull() for c in [*codes, codes[0]]])
+    counts = table.agg(F.count(F.lit(1)).alias("rows"), F.count_if(lacking).alias("unresolved"))
+    distinct = table.select(F.explode(F.array(*codes)).alias("code")).agg(F.countDistinct("code").alias("countries"))
+    return R.attach_row(counts, distinct).select(F.lit(name).alias("table_name"), "rows", "countries", "unresolved")
+
+
+def member_codes(membership: DataFrame) -> DataFrame:
+    return membership.where(membership.iso3_state.isNotNull()).select("iso3_state").distinct()
+
 
 class Pipeline:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
         self.tables = Tables(spark, data_dir)
+        #: The version of the study tables that this object reads, once it has read one.
+        self._commit: dict | None = None
 
     def _staged(self, name, build, partition_by=()):
         return staged(self.spark, staging_path(self.spark, self.data_dir, name), build, partition_by)
@@ -53,29 +98,57 @@ class Pipeline:
     def countries(self) -> DataFrame:
         return self.tables.countries
 
+    # the published study tables ---------------------------------------------
+    def study_snapshots(self) -> Snapshots:
+        return Snapshots(self.spark, state_path(self.spark, f"study_tables/{self.source_key()}"))
+
+    def publish_study_tables(self, latest: Callable[[], DataFrame] | None = None) -> dict:
+        """Publish membership, rejections and requirements unless those of the present input are current; the commit.
+
+        ``latest`` gives the latest notice per raw pair if that is known already.
+        """
+        snapshots = self.study_snapshots()
+        while True:
+            key = f"{STUDY_LAYOUT}-{content_key(self.spark, self.data_dir, STUDY_INPUTS)}"
+            current = snapshots.current()
+            if current and current["key"] == key:
+                return current
+            # A scan keeps the files that it found when it was made.
+            inputs = {name: self.tables.read(name) for name in STUDY_INPUTS}
+            if key.endswith(content_key(self.spark, self.data_dir, STUDY_INPUTS)):
+                break
+
+        def build(write: Callable) -> None:
+            table = write("membership", membership_plans.membership_table(inputs["crawl_pages"], inputs["countries"]))
+            members = member_codes(table)
+            catalog = panel_plans.workbook_catalog(inputs["sheet_rows"])
+            write("rejections", panel_plans.rejection_panel(inputs["sheet_rows"], catalog, inputs["countries"], members), ("year",))
+            pairs = latest() if latest else req_plans.latest_raw_pairs(notice_plans.classify_notices(inputs["notices"]))
+            write("requirements", req_plans.merge_into_bloc(pairs, members))
+
+        def check(read: Callable) -> None:
+            check_study_tables(member_codes(read("membership")), read("rejections"), read("requirements"))
+
+        return snapshots.publish(key, build, check)
+
+    def _published(self, name: str) -> DataFrame:
+        if self._commit is None:
+            self._commit = self.publish_study_tables()
+        return self.study_snapshots().read(self._commit, name)
+
     def membership(self) -> DataFrame:
-        return self._staged(
-            "membership",
-            lambda: membership_plans.membership_table(self.tables.crawl_pages, self.countries()),
-        )
+        return self._published("membership")
 
     def members(self) -> DataFrame:
         """Distinct non-NULL member codes."""
-        m = self.membership()
-        return m.where(m.iso3_state.isNotNull()).select("iso3_state").distinct()
+        return member_codes(self.membership())
 
     # rejection panel ----------------------------------------------------------
     def workbook_catalog(self) -> DataFrame:
         return self._staged("workbook_catalog", lambda: panel_plans.workbook_catalog(self.tables.sheet_rows))
 
     def rejection_panel(self) -> DataFrame:
-        return self._staged(
-            "rejection_panel",
-            lambda: panel_plans.rejection_panel(
-                self.tables.sheet_rows, self.workbook_catalog(), self.countries(), self.members()
-            ),
-            partition_by=("year",),
-        )
+        return self._published("rejections")
 
     # notices and requirements -----------------------------------------------
     def classified(self) -> DataFrame:
@@ -96,9 +169,7 @@ class Pipeline:
         return self._staged("latest_raw_pairs", lambda: req_plans.latest_raw_pairs(self.classified()))
 
     def requirements(self) -> DataFrame:
-        return self._staged(
-            "requirements", lambda: req_plans.merge_into_bloc(self.latest_raw_pairs(), self.members())
-        )
+        return self._published("requirements")
 
     def requirements_as_of(self, as_of: str) -> DataFrame:
         return req_plans.requirements_as_of(self.classified(), self.members(), as_of)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from visalytics import constants as C
 from visalytics.operators import relational as R
+from visalytics.operators.ordered import next_later
 from visalytics.plans import notices as notice_plans
 
 PAIR = ("destination_iso3", "nationality_iso3")
@@ -226,6 +227,20 @@ def waiver_change_events(classified: DataFrame) -> DataFrame:
     )
 
 
+def waiver_responses(events: DataFrame) -> DataFrame:
+    """For each change of a visa rule the next change that the other side made, in either direction.
+
+    ``events`` is the result of ``waiver_change_events``; pairs without two
+    different codes are left out.  One change may answer several others.
+    """
+    d, n = PAIR
+    events = events.where(F.col(d) != F.col(n)).select("notice_id", d, n, "changed_at", "new_waiver")
+    answers = {"notice_id": "answer_notice_id", "new_waiver": "answer_waiver", "changed_at": "__answered"}
+    found = next_later(events, events, {d: n, n: d}, ("changed_at", "changed_at"), "notice_id", answers)
+    days = F.expr("timestampdiff(MICROSECOND, changed_at, __answered) div 86400000000")
+    return found.withColumn("answer_days", days).drop("__answered")
+
+
 def requirement_history(classified: DataFrame) -> DataFrame:
     """Versions of each pair's policy: maximal runs of equal waiver (NULL equals NULL).
 
@@ -293,6 +308,20 @@ FROM k WHERE old_waiver IS NOT NULL AND old_waiver <> waiver
 """
 
 
+WAIVER_RESPONSES_SQL = rf"""
+WITH e AS (
+  SELECT notice_id, destination_iso3 AS d, nationality_iso3 AS n, changed_at, new_waiver
+  FROM ({WAIVER_CHANGE_EVENTS_SQL}) WHERE destination_iso3 <> nationality_iso3
+), answered AS (
+  SELECT e.notice_id, arg_min(struct_pack(id := a.notice_id, w := a.new_waiver, t := a.changed_at), (a.changed_at, a.notice_id)) AS a
+  FROM e JOIN e a ON a.d = e.n AND a.n = e.d AND a.changed_at > e.changed_at GROUP BY e.notice_id
+)
+SELECT e.notice_id, e.d AS destination_iso3, e.n AS nationality_iso3, e.changed_at, e.new_waiver,
+  a.id AS answer_notice_id, a.w AS answer_waiver, (epoch_us(a.t) - epoch_us(e.changed_at)) // 86400000000 AS answer_days
+FROM e LEFT JOIN answered USING (notice_id)
+"""
+
+
 REQUIREMENT_HISTORY_SQL = rf"""
 WITH c AS ({notice_plans.NOTICE_CLASSIFICATION_SQL}),
 k AS (

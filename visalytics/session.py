@@ -9,6 +9,7 @@ is ever written to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,12 +63,14 @@ def source_key(spark: SparkSession, source: str) -> str:
     return hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:12]
 
 
-def content_key(spark: SparkSession, source: str) -> str:
-    """Short key of what an input folder holds: sizes, file counts and change times of its tables."""
+def content_key(spark: SparkSession, source: str, names: Collection[str] | None = None) -> str:
+    """Short key of what an input folder holds: sizes, file counts and change times of its tables, or of those in ``names``."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     seen = []
     for status in fs.listStatus(path) if fs.exists(path) else []:
+        if names is not None and status.getPath().getName().removesuffix(".parquet") not in names:
+            continue
         held = fs.getContentSummary(status.getPath())
         seen.append((status.getPath().getName(), held.getLength(), held.getFileCount(), status.getModificationTime()))
     return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest()[:12]

@@ -45,6 +45,29 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    hpath, fs = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file that must not exist yet; whether this call made it.
+
+    The text goes to a file of its own first, so nobody reads half of it.
+    """
+    hpath, fs = _fs_path(spark, path)
+    if fs.exists(hpath):
+        return False
+    own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(own, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    return bool(fs.rename(own, hpath))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file, replacing it atomically via rename."""
     hpath, fs = _fs_path(spark, path)
