@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from visalytics import jobs
@@ -11,9 +12,11 @@ from visalytics.operators.spatial import assemble_polygons, stitch_rings
 from visalytics.plans.fees import parse_fee_lines
 from visalytics.plans.notices import classify_notices
 from visalytics.plans.pipeline import Pipeline
-from visalytics.plans.requirements import requirement_history
+from visalytics.plans.requirements import latest_raw_pairs, requirement_history
 from visalytics.sources.urls import last_path_segment
-from visalytics.streaming.incremental import incremental_panel_ingest, requirement_history_merge
+from visalytics.streaming.incremental import incremental_panel_ingest
+from visalytics.streaming.jobs import latest_raw_pairs_stream
+from visalytics.streaming.keyed import KeyedTable
 
 
 def test_staged_tables_follow_new_data(spark, sf001, tmp_path):
@@ -31,13 +34,43 @@ def test_history_counts_notices_seen_late(spark, sf001, tmp_path):
     """Notices with an early landing time still count when a later run first sees them."""
     notices = spark.read.parquet(f"{sf001}/notices.parquet").where("destination_iso3 in ('FRA', 'JPN', 'BRA')")
     late = F.pmod(F.xxhash64("notice_id"), F.lit(3)) == 0
-    key = f"late-{tmp_path.name}"
-    requirement_history_merge(spark, key, notices.where(~late))
-    merged = requirement_history_merge(spark, key, notices)
+    notices.where(~late).coalesce(1).write.parquet(f"{tmp_path}/notices.parquet")
+    jobs.requirement_history(spark, str(tmp_path))
+    notices.where(late).coalesce(1).write.mode("append").parquet(f"{tmp_path}/notices.parquet")
+    merged = jobs.requirement_history(spark, str(tmp_path))
     whole = requirement_history(classify_notices(notices)).select(*merged.columns)
     assert Counter(map(str, merged.collect())) == Counter(map(str, whole.collect()))
 
 
+def test_replaced_file_starts_a_stream_anew(spark, sf001, tmp_path):
+    """Only what the new file holds counts, although its path was read before."""
+    notices = spark.read.parquet(f"{sf001}/notices.parquet")
+    for keep in ("destination_iso3 = 'FRA'", "destination_iso3 = 'JPN'"):
+        pq.write_table(notices.where(keep).toArrow(), f"{tmp_path}/notices.parquet")
+        found = latest_raw_pairs_stream(spark, f"{tmp_path}/notices.parquet")
+        expected = latest_raw_pairs(classify_notices(notices.where(keep))).select(*found.columns)
+        assert Counter(map(str, found.collect())) == Counter(map(str, expected.collect()))
+
+
+def test_a_batch_rewrites_only_its_buckets(spark, tmp_path):
+    """Buckets split as they grow; a small batch leaves all others where they are; a replayed batch changes nothing."""
+    table = KeyedTable(spark, str(tmp_path), ("k",), {"rows": "k long, v long", "sums": "k long, total long"}, bucket_rows=50)
+    newest = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    derive = {"sums": lambda rows: rows.select("k", (F.col("v") + 1).alias("total"))}
+    expected = {}
+    for batch, keys in enumerate([range(1000), range(500, 1500), [7], [], [7, None, 2000]]):
+        before = table._buckets()
+        fresh = spark.createDataFrame([(k, batch) for k in keys], "k long, v long")
+        changed = table.merge(batch, fresh, newest, derive)
+        assert len(changed) <= len(keys) and table.merge(batch, fresh, lambda rows: rows.where("false")) == []
+        expected |= dict.fromkeys(keys, batch)
+        assert {row["k"]: row["v"] for row in table.read().collect()} == expected
+        assert {row["k"]: row["total"] for row in table.read("sums").collect()} == {k: v + 1 for k, v in expected.items()}
+        after = table._buckets()
+        assert all(after[name] == held for name, held in before.items() if name not in changed)
+    assert len(after) > 20 and max(held["rows"] for held in after.values()) <= 100
+
+
 def test_very_long_fee_notes(spark):
     """A made-up note of a megabyte is one field; without its closing quote the line is rejected."""
     note = 'a, ""b"" ' * 130_000

@@ -454,10 +454,11 @@ def country_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # streaming and incremental jobs ---------------------------------------------------------
 
 def current_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream notices into the raw-pair state and publish the bloc-level table."""
+    """Stream new notices into the stored pairs and publish the bloc-level table that all analyses read."""
     p = _p(spark, data_dir)
-    table = stream_jobs.current_requirements_stream(spark, p.tables.path("notices"), p.members())
-    return p.stage("requirements_published", lambda: table)
+    pairs = stream_jobs.latest_raw_pairs_stream(spark, p.tables.path("notices"))
+    p.publish_study_tables(lambda: pairs)
+    return p.requirements()
 
 
 def crawl_page_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -480,5 +481,4 @@ def incremental_panel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requirement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new notices into the stored policy history of each pair; return the history."""
-    p = _p(spark, data_dir)
-    return incremental.requirement_history_merge(spark, p.source_key(), p.tables.notices)
+    return stream_jobs.requirement_history_stream(spark, _p(spark, data_dir).tables.path("notices"))

@@ -162,7 +162,8 @@ def member_policy_divergence(latest: DataFrame, members: DataFrame) -> DataFrame
 
 # --- history of each pair -------------------------------------------------
 
-def _history_rows(classified: DataFrame) -> DataFrame:
+def history_rows(classified: DataFrame) -> DataFrame:
+    """What the history of a pair needs of each notice."""
     return classified.where(R.not_in(F.col("destination_iso3"), C.DROPPED_DESTINATIONS)).select(
         "destination_iso3", "nationality_iso3", "notice_id", "crawled_at", "waiver"
     )
@@ -212,7 +213,7 @@ def _join_on_pair_and_bucket(rows: DataFrame, per_bucket: DataFrame) -> DataFram
 
 def waiver_change_events(classified: DataFrame) -> DataFrame:
     """Every notice whose (non-NULL) waiver differs from the pair's previous one."""
-    rows = _history_rows(classified).where(F.col("waiver").isNotNull()).withColumn("__bucket", _bucket())
+    rows = history_rows(classified).where(F.col("waiver").isNotNull()).withColumn("__bucket", _bucket())
     rows = rows.withColumn("__prev", F.lag(F.struct("waiver")).over(_within_bucket()))
     edges = _bucket_edges(rows).select(*PAIR, "__bucket", F.col("prev_last.waiver").alias("__prev_bucket_last"))
     # The first notice of a bucket compares with the last of the previous bucket.
@@ -251,7 +252,7 @@ def requirement_history(classified: DataFrame) -> DataFrame:
     next version's valid_from, found by an equi-join on (pair, number + 1), so
     a pair with many versions is spread over many tasks too.
     """
-    rows = _history_rows(classified).withColumn("__bucket", _bucket())
+    rows = history_rows(classified).withColumn("__bucket", _bucket())
     within = _within_bucket()
     rows = rows.withColumn("__prev", F.lag(F.struct("waiver")).over(within))
     edges = _bucket_edges(rows).withColumn(

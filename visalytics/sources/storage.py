@@ -68,6 +68,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     return bool(fs.rename(own, hpath))
 
 
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made earlier in this run."""
+    hpath, fs = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file, replacing it atomically via rename."""
     hpath, fs = _fs_path(spark, path)

@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visalytics.operators.relational import attach_row
-from visalytics.plans import notices as notice_plans
 from visalytics.plans import panel as panel_plans
-from visalytics.plans import requirements as req_plans
 from visalytics.session import state_path
 from visalytics.streaming.state import VersionedTable
 
@@ -26,10 +24,6 @@ PANEL_SCHEMA = (
     "region string"
 )
 LOG_SCHEMA = "path string, fingerprint bigint, n_rows bigint"
-HISTORY_SCHEMA = (
-    "destination_iso3 string, nationality_iso3 string, first_notice_id bigint, valid_from timestamp_ntz, "
-    "valid_to timestamp_ntz, waiver int, n_notices bigint"
-)
 
 
 def table_digest(df: DataFrame) -> DataFrame:
@@ -97,36 +91,3 @@ def _committed(panel: VersionedTable, log: VersionedTable) -> int | None:
             return v_log
         v_log = log.latest_version(before=v_log)
     return None
-
-
-def requirement_history_merge(spark: SparkSession, key: str, notices: DataFrame) -> DataFrame:
-    """Merge newly landed notices into the stored per-pair policy history; return it.
-
-    New notices (those whose ids were not merged before, however late they are
-    seen) mark their pairs as affected; each affected pair's versions are
-    recomputed from all of its notices, which closes the previous current
-    version and also places late notices correctly.  Other pairs' versions are carried over unchanged.
-    """
-    root = state_path(spark, f"requirement_history/{key}")
-    history = VersionedTable(spark, f"{root}/history", HISTORY_SCHEMA)
-    merged = VersionedTable(spark, f"{root}/merged", "notice_id long")
-    last = _committed(history, merged)
-    new_notices = notices if last is None else notices.join(merged.read(before=last + 1), "notice_id", "left_anti")
-    classified = notice_plans.classify_notices(notices)
-    fresh_pairs = (
-        notice_plans.classify_notices(new_notices)
-        .where(req_plans.R.not_in(F.col("destination_iso3"), req_plans.C.DROPPED_DESTINATIONS))
-        .select(*req_plans.PAIR)
-        .distinct()
-    )
-    d, n = req_plans.PAIR
-    cond = classified[d].eqNullSafe(fresh_pairs[d]) & classified[n].eqNullSafe(fresh_pairs[n])
-    affected = classified.join(fresh_pairs, cond, "left_semi")
-    rebuilt = req_plans.requirement_history(affected)
-    old = history.read(before=0 if last is None else last + 1)
-    cond_old = old[d].eqNullSafe(fresh_pairs[d]) & old[n].eqNullSafe(fresh_pairs[n])
-    carried = old.join(fresh_pairs, cond_old, "left_anti")
-    version = 0 if last is None else last + 1
-    history.write(version, carried.unionByName(rebuilt))
-    merged.write(version, notices.select("notice_id").distinct())
-    return history.read(before=version + 1)

@@ -19,13 +19,21 @@ from visalytics.operators import relational as R
 from visalytics.plans import notices as notice_plans
 from visalytics.plans import requirements as req_plans
 from visalytics.session import source_key, state_path
-from visalytics.sources.storage import list_dirs
+from visalytics.sources.storage import list_dirs, path_exists, stored
+from visalytics.streaming.keyed import KeyedTable
 from visalytics.streaming.state import VersionedTable
 
 RAW_PAIR_SCHEMA = (
     "destination_iso3 string, nationality_iso3 string, requirement string, visa_requirement string, "
     "passport_requirement string, waiver int, notice_id bigint, crawled_at timestamp_ntz"
 )
+PAIR_NOTICE_SCHEMA = (
+    "destination_iso3 string, nationality_iso3 string, notice_id bigint, crawled_at timestamp_ntz, waiver int"
+)
+HISTORY_SCHEMA = (
+    "destination_iso3 string, nationality_iso3 string, first_notice_id bigint, valid_from timestamp_ntz, "
+    "valid_to timestamp_ntz, waiver int, n_notices bigint"
+)
 PAGE_STATE_SCHEMA = (
     "url string, page_id bigint, fetched_at timestamp_ntz, http_status int, html string, n_fetches bigint"
 )
@@ -33,6 +41,26 @@ HOURLY_SCHEMA = "window_start timestamp_ntz, deliveries bigint, distinct_notices
 SEEN_SCHEMA = "window_start timestamp_ntz, notice_id bigint"
 
 
+def stream_root(spark: SparkSession, name: str, source: str) -> str:
+    """Folder for the state and progress of job ``name`` over ``source``.
+
+    A file stream reads each path once.  If a file that was there in an earlier
+    run has been replaced or removed, the job starts anew in another folder.
+    """
+    base = state_path(spark, f"{name}/{source_key(spark, source)}")
+    schema = "path string, length long, modificationTime timestamp"
+    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")
+    runs = sorted(int(run) for run in list_dirs(spark, base) if run.isdigit())
+    number = runs[-1] if runs else 0
+    if runs and path_exists(spark, f"{base}/{number}/files"):
+        known = spark.read.schema(schema).parquet(f"{base}/{number}/files")
+        if not known.join(files, ["path", "length", "modificationTime"], "left_anti").isEmpty():
+            number += 1
+    seen = stored(files, "files")
+    seen.write.mode("overwrite").parquet(f"{base}/{number}/files")
+    return f"{base}/{number}"
+
+
 def _run_stream(stream: DataFrame, handler, checkpoint: str, max_files: int | None = None) -> None:
     query = (
         stream.writeStream.foreachBatch(handler)
@@ -72,59 +100,65 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 # --- current requirements -------------------------------------------------------
 
-def current_requirements_stream(
-    spark: SparkSession, notices_source: str, members: DataFrame, max_files: int | None = None
-) -> DataFrame:
-    """Upsert the latest notice per raw pair from a notice stream; publish the bloc table.
+def latest_raw_pairs_stream(spark: SparkSession, notices_source: str, max_files: int | None = None) -> DataFrame:
+    """Upsert the latest notice per raw pair from a notice stream; all pairs.
 
     The state is keyed by raw (destination, nationality); a notice replaces
     the stored one only when it is newer (crawled_at, then notice_id), so late
     notices never overwrite newer ones and the final state does not depend on
-    arrival order.  After the stream is drained the bloc-level table is
-    derived from the state and returned.
+    arrival order.
     """
-    root = state_path(spark, f"current_requirements/{source_key(spark, notices_source)}")
-    state = VersionedTable(spark, f"{root}/raw_pairs", RAW_PAIR_SCHEMA)
+    root = stream_root(spark, "current_requirements", notices_source)
+    state = KeyedTable(spark, f"{root}/raw_pairs", req_plans.PAIR, {"rows": RAW_PAIR_SCHEMA})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = notice_plans.classify_notices(batch)
-        fresh = req_plans.latest_raw_pairs(classified)
-        merged = R.last_per_key(
-            state.read(before=batch_id).unionByName(fresh), req_plans.PAIR, ("crawled_at", "notice_id")
-        )
-        state.write(batch_id, merged)
+        fresh = req_plans.latest_raw_pairs(notice_plans.classify_notices(batch))
+        state.merge(batch_id, fresh, lambda rows: R.last_per_key(rows, req_plans.PAIR, ("crawled_at", "notice_id")))
 
     _run_stream(_read_stream(spark, notices_source, max_files), handle, f"{root}/checkpoint")
-    return req_plans.merge_into_bloc(state.read(), members)
+    return state.read()
 
 
 # --- latest page per URL -----------------------------------------------------------
 
 def crawl_page_latest_stream(spark: SparkSession, pages_source: str, max_files: int | None = None) -> DataFrame:
     """Upsert the latest fetch per URL and count fetches, over a page stream."""
-    root = state_path(spark, f"crawl_page_latest/{source_key(spark, pages_source)}")
-    state = VersionedTable(spark, f"{root}/urls", PAGE_STATE_SCHEMA)
+    root = stream_root(spark, "crawl_page_latest", pages_source)
+    state = KeyedTable(spark, f"{root}/urls", ("url",), {"rows": PAGE_STATE_SCHEMA})
+    fetch = ("page_id", "fetched_at", "http_status", "html")
+
+    def latest(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*fetch), F.struct("fetched_at", "page_id")).alias("r")
+        return rows.groupBy("url").agg(newest, F.sum("n_fetches").alias("n_fetches")).select("url", *[f"r.{c}" for c in fetch], "n_fetches")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.groupBy("url").agg(
-            F.max_by(
-                F.struct("page_id", "fetched_at", "http_status", "html"), F.struct("fetched_at", "page_id")
-            ).alias("r"),
-            F.count(F.lit(1)).alias("n_fetches"),
-        ).select("url", "r.page_id", "r.fetched_at", "r.http_status", "r.html", "n_fetches")
-        both = state.read(before=batch_id).unionByName(fresh)
-        merged = both.groupBy("url").agg(
-            F.max_by(
-                F.struct("page_id", "fetched_at", "http_status", "html"), F.struct("fetched_at", "page_id")
-            ).alias("r"),
-            F.sum("n_fetches").alias("n_fetches"),
-        ).select("url", "r.page_id", "r.fetched_at", "r.http_status", "r.html", "n_fetches")
-        state.write(batch_id, merged)
+        each = batch.select("url", *fetch, F.lit(1).cast("long").alias("n_fetches"))
+        state.merge(batch_id, latest(each), latest)
 
     _run_stream(_read_stream(spark, pages_source, max_files), handle, f"{root}/checkpoint")
     return state.read()
 
 
+# --- policy history of each pair -------------------------------------------------------
+
+def requirement_history_stream(spark: SparkSession, notices_source: str, max_files: int | None = None) -> DataFrame:
+    """Merge a notice stream into the versioned policy history of each pair; the whole history.
+
+    What matters of each notice is stored by pair.  A batch classifies its own
+    notices only, and the history is made anew for the buckets that they fall
+    into: a new version closes the one before, and late notices find their place.
+    """
+    root = stream_root(spark, "requirement_history", notices_source)
+    state = KeyedTable(spark, f"{root}/pairs", req_plans.PAIR, {"rows": PAIR_NOTICE_SCHEMA, "history": HISTORY_SCHEMA})
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = req_plans.history_rows(notice_plans.classify_notices(batch))
+        state.merge(batch_id, fresh, lambda rows: rows.dropDuplicates(["notice_id"]), {"history": req_plans.requirement_history})
+
+    _run_stream(_read_stream(spark, notices_source, max_files), handle, f"{root}/checkpoint")
+    return state.read("history")
+
+
 # --- arrivals per hour ---------------------------------------------------------------
 
 def notice_arrival_monitor_stream(
@@ -138,7 +172,7 @@ def notice_arrival_monitor_stream(
     append-only partition per batch, and each batch counts only pairs absent
     from earlier batches, so a replayed batch is never counted twice.
     """
-    root = state_path(spark, f"notice_arrival_monitor/{source_key(spark, notices_source)}")
+    root = stream_root(spark, "notice_arrival_monitor", notices_source)
     hourly = VersionedTable(spark, f"{root}/hourly", HOURLY_SCHEMA)
     seen_root = f"{root}/seen"
 
