@@ -25,6 +25,8 @@ from visalytics.sources.storage import stored
 SAMPLE, RECALL = 20_000, 0.98
 #: Pairs of each kind that the codes are measured on, and rotations for the first measurement.
 PAIRS, FIRST_ROTATIONS = 4000, 8
+#: Bits in the longest substring.
+MOST_BITS = 24
 BLOCK = 1024
 
 
@@ -55,26 +57,44 @@ def partners(sample: np.ndarray, threshold: float, seed: int) -> tuple[np.ndarra
     return own, cosine * own + math.sqrt(1 - cosine**2) * away
 
 
-def table_shape(n_vectors: int, apart: np.ndarray) -> tuple[int, int]:
+def chance_meetings(codes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For 0, 1, 2, ... bits the share of same-label pairs of sampled vectors that agree in so many bits.
+
+    Vectors of one label can be alike, so their buckets are larger than those of
+    random codes.  Where the sample is too small to tell, another bit halves it.
+    """
+    pairs_in = lambda groups: float((np.unique(groups, return_counts=True)[1].astype(float) ** 2).sum() - len(groups))
+    same = max(pairs_in(labels), 1.0)
+    strings = range(0, codes.shape[1] - MOST_BITS + 1, MOST_BITS)
+    share = [1.0]
+    for bits in range(1, MOST_BITS + 1):
+        powers = 1 << np.arange(bits)
+        found = np.mean([pairs_in(codes[:, at : at + bits] @ powers + (labels << MOST_BITS)) for at in strings]) / same
+        share.append(max(found, share[-1] / 2))
+    return np.array(share)
+
+
+def table_shape(n_vectors: int, apart: np.ndarray, meetings: np.ndarray) -> tuple[int, int]:
     """Bits in a substring, and tables, so that partners meet with the chance ``RECALL``.
 
-    ``apart`` holds the share of bits in which each pair of partners differs.
-    More bits keep buckets small but need more tables; every table carries the
-    whole code, so the work for a vector grows with the square of their number.
-    With no bits there is one table, in which all vectors meet.
+    ``apart`` holds the share of bits in which each pair of partners differs,
+    ``meetings`` the share of other vectors in a bucket, by bits.  More bits keep
+    buckets small but need more tables; every table carries the whole code, so the
+    work for a vector grows with the square of their number.  With no bits there
+    is one table, in which all vectors meet: for few vectors that is least work.
     """
     best = (1.0 + n_vectors, 0, 1)
-    for bits in range(1, min(24, math.ceil(math.log2(max(n_vectors, 2)))) + 1):
+    for bits in range(1, MOST_BITS + 1):
         miss = 1 - (1 - apart) ** bits
         most = math.isqrt(int(best[0])) + 1  # more tables than that cost more than the best shape so far
         if (miss**most).mean() > 1 - RECALL:
             continue
         tables = 1 + bisect.bisect_left(range(1, most), True, key=lambda t: bool((miss**t).mean() <= 1 - RECALL))
-        best = min(best, (tables**2 * (1 + n_vectors / 2**bits), bits, tables))
+        best = min(best, (tables**2 * (1 + n_vectors * meetings[bits]), bits, tables))
     return best[1:]
 
 
-def learn_codes(sample: np.ndarray, n_vectors: int, threshold: float) -> tuple[list[tuple[np.ndarray, np.ndarray]], int, int, int]:
+def learn_codes(sample: np.ndarray, n_vectors: int, threshold: float, labels: np.ndarray | None = None) -> tuple[list[tuple[np.ndarray, np.ndarray]], int, int, int]:
     """Rotations, bits, tables, and the most bits in which the codes of partners at the threshold differ.
 
     All are measured on partners of sampled vectors: how far centring turns two
@@ -83,11 +103,16 @@ def learn_codes(sample: np.ndarray, n_vectors: int, threshold: float) -> tuple[l
     """
     measured = np.arange(len(sample)) % 5 == 1
     own, other = partners(sample[measured], threshold, seed=11)
-    sample = sample[~measured]
+    labels = np.zeros(len(sample), np.int64) if labels is None else np.unique(labels, return_inverse=True)[1]
+    sample, labels = sample[~measured], labels[~measured]
     rotations = [learn_rotation(sample, seed) for seed in range(FIRST_ROTATIONS)]
     differ = lambda: _bits(own, rotations) != _bits(other, rotations)
     apart = differ().mean(axis=1)
-    halves = [table_shape(n_vectors, half) for half in (apart[:PAIRS], apart[PAIRS:])]
+    bits_of_sample = _bits(sample, rotations)
+    if bits_of_sample.shape[1] < MOST_BITS:
+        bits_of_sample = np.tile(bits_of_sample, -(-MOST_BITS // max(bits_of_sample.shape[1], 1)))
+    meetings = chance_meetings(bits_of_sample, labels)
+    halves = [table_shape(n_vectors, half, meetings) for half in (apart[:PAIRS], apart[PAIRS:])]
     bits, tables = max(halves, key=lambda shape: (shape[0] == 0, shape[1]))
     while bits:
         while sum(projection.shape[1] for _, projection in rotations) < bits * tables:
@@ -133,11 +158,28 @@ def _comparable(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return codes, open_
 
 
-def _close(block: pa.Table, most_apart: int) -> pa.Table:
-    """Members with a partner whose whole code differs in ``most_apart`` bits or fewer."""
-    codes, open_ = _comparable(block)
-    apart = sum(np.bitwise_count(codes[:, t][:, None] ^ codes[:, t][None, :]).astype(np.int32) for t in range(codes.shape[1]))
-    near = (open_ & (apart <= most_apart)).any(axis=1)
+def _packed(codes: np.ndarray, bits: int) -> np.ndarray:
+    """The substrings of each vector side by side in 64-bit words."""
+    flat = ((codes[:, :, None] >> np.arange(bits)) & 1).astype(np.uint8).reshape(len(codes), -1)
+    return np.packbits(np.pad(flat, ((0, 0), (0, -flat.shape[1] % 64))), axis=1).view(np.uint64)
+
+
+def _close(block: pa.Table, bits: int, most_apart: int) -> pa.Table:
+    """Members with a partner whose whole code differs in ``most_apart`` bits or fewer, unless an earlier table or block decides on them."""
+    codes = np.stack(block.column("codes").to_numpy()).astype(np.int64)
+    words = _packed(codes, bits)
+    apart = np.zeros((len(codes), len(codes)), np.uint16)
+    for word in words.T:
+        apart += np.bitwise_count(word[:, None] ^ word[None, :])
+    one, other = np.nonzero(np.triu(apart <= most_apart, 1))
+    # Few pairs are that close; only they are looked up in the earlier tables.
+    own, table = block.column("own").to_numpy(), block.column("table_no")[0].as_py()
+    open_ = (own[one] != own[other]) | (block.column("block_a")[0].as_py() == block.column("block_b")[0].as_py())
+    for earlier in range(table):
+        one, other, open_ = one[open_], other[open_], None
+        open_ = codes[one, earlier] != codes[other, earlier]
+    near = np.zeros(len(codes), bool)
+    near[one[open_]] = near[other[open_]] = True
     return block.select(["bucket", "table_no", "rep", "block_a", "block_b", "own"]).filter(pa.array(near))
 
 
@@ -185,11 +227,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     width = shape["width"] or 1
 
-    drawn = classes.where(F.expr(f"pmod(xxhash64(rep, 5), 1000000) < {math.ceil(1e6 * min(1.0, SAMPLE / max(shape['n'], 1)))}")).select("embedding")
-    sample = [row[0] for row in drawn.collect()]
-    rotations = []
+    drawn = classes.where(F.expr(f"pmod(xxhash64(rep, 5), 1000000) < {math.ceil(1e6 * min(1.0, SAMPLE / max(shape['n'], 1)))}")).select("embedding", "label")
+    sample, of_label = zip(*drawn.collect() or [((), 0)])
+    rotations, bits = [], 0
     if len(sample) > 1:
-        rotations, bits, tables, most_apart = learn_codes(_matrix(pa.array(sample, pa.list_(pa.float64())), width), largest, threshold)
+        rotations, bits, tables, most_apart = learn_codes(_matrix(pa.array(sample, pa.list_(pa.float64())), width), largest, threshold, np.array(of_label))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +248,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     members = members.select(F.xxhash64("label", "size", "table_no", "code").alias("bucket"), "table_no", "rep", "codes")
 
     place = "bucket long, table_no int, rep long, block_a int, block_b int, own int"
-    close = _in_blocks(members).groupBy("bucket", "block_a", "block_b").applyInArrow(lambda block: _close(block, most_apart), place)
+    close = _in_blocks(members).groupBy("bucket", "block_a", "block_b").applyInArrow(lambda block: _close(block, bits, most_apart), place)
     close = stored(close, "close").join(classes_coded.select("rep", "codes"), "rep").join(classes.select("rep", "embedding", "copies"), "rep")
     links = close.groupBy("bucket", "block_a", "block_b").applyInArrow(lambda block: _links(block, width, threshold), "rep long, links long, first long")
     links = stored(links, "vector-links")
