@@ -314,5 +314,5 @@ def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000) -> Data
     lowest = scored.groupBy("lang", "phrase", F.col("held").alias("a"), "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     flat = lowest.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    ranked = flat.withColumn("rank", place.cast("long")).where(F.col("rank") <= top)
-    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = flat.withColumn("rank", place).where(F.col("rank") <= top)
+    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
