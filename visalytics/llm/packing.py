@@ -8,6 +8,7 @@ then takes the slot that the plan gives to its rank among pieces of its length.
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 from collections.abc import Iterator
@@ -39,17 +40,20 @@ def byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
 
+@functools.lru_cache(maxsize=1)
 def load_encoder(path: str):
     """A function text -> token ids (uint32) for a ``tokenizers`` JSON file.
 
-    No special tokens are added; those that stand in a text get their ids.
+    No special tokens are added; those that stand in a text get their ids.  A
+    worker process keeps the function for its next tasks.
 
     Plain byte-level BPE files, whose ids follow the order of their merges, are
     run by tiktoken, which gives the same ids about four times as fast.  Texts with
     very long runs of white space are left to the tokenizers library.
     """
-    tokenizer = Tokenizer.from_file(path)
-    slow = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    # Read only when a text needs it: both libraries' tables take much memory.
+    tokenizer = functools.cache(lambda: Tokenizer.from_file(path))
+    slow = lambda text: np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     model, before = spec["model"], spec.get("pre_tokenizer") or {}
