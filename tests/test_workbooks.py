@@ -6,9 +6,11 @@ import io
 import zipfile
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from visalytics import jobs
 from visalytics.sources.workbooks import column_index, read_workbooks, workbook_profile, workbook_rows
+from visalytics.streaming.landing import ingest_landed_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -127,3 +129,22 @@ def test_unreadable_files_are_reported_and_do_not_stop_the_rest(spark, tmp_path)
     assert {row["path"] for row in read_workbooks(spark, str(tmp_path)).collect()} == {"a.xlsx"}
     rejects = {row["path"].rsplit("/", 1)[1]: row["status"] for row in jobs.landed_workbook_rejects(spark, str(tmp_path)).collect()}
     assert rejects == {"b.xls": "legacy", "c.xlsx": "unreadable"}
+
+
+def test_landed_files_are_opened_once(spark, tmp_path, monkeypatch):
+    """The second run opens the new and the changed file only, and drops the rows of the removed one."""
+    for name in ("same.xlsx", "changed.xlsx", "removed.xlsx"):
+        (tmp_path / name).write_bytes(_summary())
+    files, rows = ingest_landed_workbooks(spark, str(tmp_path), [7])
+    assert (files.count(), rows.count(), rows.where("sheet <> 7").count()) == (3, 24, 0)
+    (tmp_path / "changed.xlsx").write_bytes(_package([""] * 6 + [f'<row r="3">{_cell("B3", "Chad")}</row>']))
+    (tmp_path / "removed.xlsx").unlink()
+    (tmp_path / "new.xlsx").write_bytes(_summary()[:-40])
+
+    opened = []
+    load = DataFrameReader.load
+    monkeypatch.setattr(DataFrameReader, "load", lambda self, path=None, *a, **k: (opened.extend(path) if isinstance(path, list) else None, load(self, path, *a, **k))[1])
+    files, rows = ingest_landed_workbooks(spark, str(tmp_path), [7])
+    assert sorted(path.rsplit("/", 1)[1] for path in opened) == ["changed.xlsx", "new.xlsx"]
+    assert dict(files.collect()) == {"same.xlsx": "ok", "changed.xlsx": "ok", "new.xlsx": "unreadable"}
+    assert {row["path"]: row["count"] for row in rows.groupBy("path").count().collect()} == {"same.xlsx": 8, "changed.xlsx": 1}

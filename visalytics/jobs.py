@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visalytics import constants as C
 from visalytics.operators.ordered import sort_rows
 from visalytics.plans import fees as fee_plans
 from visalytics.plans import maps as map_plans
@@ -27,9 +28,11 @@ from visalytics.plans import profile as profile_plans
 from visalytics.plans import rejection as rejection_plans
 from visalytics.plans import requirements as req_plans
 from visalytics.plans.pipeline import Pipeline, study_table_report
-from visalytics.sources.workbooks import check_workbooks, landed_files, read_workbooks
+from visalytics.session import content_key
+from visalytics.sources.workbooks import check_workbooks, read_workbooks
 from visalytics.streaming import incremental
 from visalytics.streaming import jobs as stream_jobs
+from visalytics.streaming.landing import ingest_landed_workbooks
 
 _log = logging.getLogger(__name__)
 
@@ -73,8 +76,9 @@ def landed_workbook_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def landed_workbook_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Path and status of the files below ``landing_dir`` that the panel cannot be read from, as a table."""
-    checked = check_workbooks(landed_files(spark, landing_dir))
-    return _p(spark, landing_dir).stage("workbook_rejects", lambda: checked.where("status <> 'ok'").select("path", "status"))
+    files, _ = ingest_landed_workbooks(spark, landing_dir, [C.PANEL_SHEET])
+    path = F.concat(F.lit(landing_dir.rstrip("/") + "/"), "path").alias("path")
+    return _p(spark, landing_dir).stage("workbook_rejects", lambda: files.where("status <> 'ok'").select(path, "status"))
 
 
 def workbook_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +94,14 @@ def rejection_panel_from_workbooks(spark: SparkSession, landing_dir: str, data_d
     """The rejection panel built from .xlsx workbooks landed below ``landing_dir``.
 
     Same cleaning as ``rejection_panel``, but the sheet rows come from the
-    workbook files themselves (read as binary files) instead of pre-extracted
-    cells; country dictionary and members come from ``data_dir``.  Files that cannot
-    be read are listed in a reject table.
+    workbook files themselves instead of pre-extracted cells; country dictionary
+    and members come from ``data_dir``.  Only files that are new or changed since
+    the last run are opened.  Files that cannot be read are listed in a reject table.
     """
     p = _p(spark, data_dir)
     landed_workbook_rejects(spark, landing_dir)
-    rows = read_workbooks(spark, landing_dir)
-    return panel_plans.rejection_panel(rows, panel_plans.workbook_catalog(rows), p.countries(), p.members())
+    files, rows = ingest_landed_workbooks(spark, landing_dir, [C.PANEL_SHEET])
+    return panel_plans.rejection_panel(rows, panel_plans.workbook_catalog(files), p.countries(), p.members())
 
 
 def rejection_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,7 +479,7 @@ def incremental_panel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored panel with newly landed or changed workbooks; return the whole panel."""
     p = _p(spark, data_dir)
     return incremental.incremental_panel_ingest(
-        spark, p.source_key(), p.tables.sheet_rows, p.countries(), p.members()
+        spark, p.source_key(), p.tables.sheet_rows, p.countries(), p.members(), content_key(spark, data_dir, ("sheet_rows", "countries", "crawl_pages"))
     )
 
 

@@ -22,6 +22,7 @@ import re
 import sys
 import zipfile
 import zlib
+from collections.abc import Collection
 from decimal import Decimal
 from xml.etree import ElementTree as ET
 
@@ -161,19 +162,20 @@ def workbook_profile(content: bytes | None) -> tuple:
         return "unreadable", None, None, None, None
 
 
-def workbook_rows(content: bytes):
-    """Yield ``(sheet, row_ord, cells)`` for every stored row of every sheet of one workbook.
+def workbook_rows(content: bytes, sheets: Collection[int] | None = None, checked: bool = False):
+    """Yield ``(sheet, row_ord, cells)`` for every stored row of one workbook, or of its ``sheets``.
 
     Workbooks are recognised by content, not name.  A file that
-    :func:`workbook_profile` calls 'legacy' or 'unreadable' yields no rows.
+    :func:`workbook_profile` calls 'legacy' or 'unreadable' yields no rows;
+    ``checked`` says that the caller has ruled that out.
     """
-    if workbook_profile(content)[0] in ("legacy", "unreadable"):
+    if not checked and workbook_profile(content)[0] in ("legacy", "unreadable"):
         return
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         names = set(zf.namelist())
         shared = _shared_strings(zf)
         for sheet_no, part in enumerate(_sheet_parts(zf), start=1):
-            if part not in names:
+            if part not in names or (sheets is not None and sheet_no not in sheets):
                 continue
             for row_ord, cells in _sheet_cells(zf, part):
                 width = max(cells, default=0)

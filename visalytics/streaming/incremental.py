@@ -45,7 +45,7 @@ def file_fingerprints(sheet_rows: DataFrame, paths: DataFrame, countries: DataFr
 
 
 def incremental_panel_ingest(
-    spark: SparkSession, key: str, sheet_rows: DataFrame, countries: DataFrame, members: DataFrame
+    spark: SparkSession, key: str, sheet_rows: DataFrame, countries: DataFrame, members: DataFrame, inputs: str | None = None
 ) -> DataFrame:
     """Bring the stored panel up to date with the landed workbooks; return it.
 
@@ -53,12 +53,16 @@ def incremental_panel_ingest(
     replace the file's previous rows as a whole.  A change of the country
     dictionary or the member list counts as a change of every file.  Files no longer landed drop
     out.  The file log (path, content fingerprint) is written with the panel
-    version it describes.
+    version it describes.  ``inputs`` is a key of the stored input files: while it
+    stays the same, nothing is read again.
     """
     root = state_path(spark, f"rejection_panel/{key}")
     panel = VersionedTable(spark, f"{root}/panel", PANEL_SCHEMA)
     log = VersionedTable(spark, f"{root}/log", LOG_SCHEMA)
     current = _committed(panel, log)
+    seen = f"{current} {inputs}"
+    if current is not None and inputs and log.read_note("inputs") == seen:
+        return panel.read(before=current + 1).select(*[c.split()[0] for c in PANEL_SCHEMA.split(", ")])
     catalog = panel_plans.workbook_catalog(sheet_rows)
     prints = file_fingerprints(sheet_rows, catalog, countries, members)
     if current is None:
@@ -73,6 +77,7 @@ def incremental_panel_ingest(
     todo = prints.join(unchanged, "path", "left_anti").select("path")
     columns = [c.split()[0] for c in PANEL_SCHEMA.split(", ")]
     if current is not None and todo.limit(1).count() == 0 and old_log.count() == prints.count():
+        log.note("inputs", seen)
         return old_panel.select(*columns)
     fresh = panel_plans.rejection_panel(
         sheet_rows.join(todo, "path", "left_semi"), catalog.join(todo, "path", "left_semi"), countries, members
@@ -80,6 +85,7 @@ def incremental_panel_ingest(
     kept = old_panel.join(unchanged, "path", "left_semi")
     panel.write(version, kept.unionByName(fresh), partition_by=("year",))
     log.write(version, prints)
+    log.note("inputs", f"{version} {inputs}")
     return panel.read(before=version + 1).select(*columns)
 
 

@@ -31,6 +31,10 @@ class KeyedTable:
     def _commits(self) -> list[str]:
         return [name for name in list_files(self.spark, f"{self.root}/commits") if name.isdigit()]
 
+    def next_batch(self) -> int:
+        """A number for the next batch, for callers that do not number theirs."""
+        return int((self._commits() or ["-1"])[-1]) + 1
+
     def _buckets(self) -> dict[str, dict]:
         """Of the newest commit: folder and number of rows by bucket, "bits-number"; at first one bucket without a folder."""
         names = self._commits()
