@@ -265,6 +265,11 @@ def fee_by_waiver_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return fee_plans.fee_by_waiver_status(p.fee_table(), p.members(), p.requirements())
 
 
+def visa_cost_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return fee_plans.visa_cost_by_income(p.fee_table(), p.members(), p.requirements(), p.tables.dev_indicators)
+
+
 def fee_change_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fee changes between survey years; lines that do not fit the schema go to a reject table."""
     p = _p(spark, data_dir)
@@ -318,6 +323,12 @@ def visa_free_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return network_plans.visa_free_population(p.requirements(), p.tables.dev_indicators, p.members())
 
 
+def waiver_network_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    monthly = p.stage("requirements_by_month", lambda: req_plans.requirements_by_month(p.classified(), p.members()))
+    return network_plans.waiver_network_by_month(monthly)
+
+
 def passport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return network_plans.passport_rank(_p(spark, data_dir).requirements())
 
@@ -390,6 +401,11 @@ def rejection_map_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejection_plans.rejection_map_classes(units, p.rejection_panel(), p.requirements())
 
 
+def land_border_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return map_plans.land_border_rules(p.tables.map_shapes, p.map_units(), p.requirements())
+
+
 def waiver_map_status(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
     return map_plans.waiver_map_status(p.map_units(), p.requirements())

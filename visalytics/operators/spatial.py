@@ -125,6 +125,20 @@ def boundary_edges(df: DataFrame, keys: list[str], geometry: str = "geometry") -
 
 # --- ring stitching (runs per unit inside a Python worker) ---------------------
 
+def shared_borders(df: DataFrame, key: str, geometry: str = "geometry") -> DataFrame:
+    """Length of the boundary that two keys share: (a, b, length), a before b.
+
+    Neighbouring shapes have the same vertices along their common border, so a
+    shared stretch is an edge that both have, whichever way it runs.
+    """
+    ring = F.col("ring")
+    ends = F.transform(F.slice(ring, 2, F.size(ring)), lambda q, i: F.array_sort(F.array(F.get(ring, i), q)))
+    edges = explode_rings(df, [key], geometry).where(F.size("ring") > 1).select(key, F.explode(ends).alias("edge")).where("edge[0] <> edge[1]").distinct()
+    pairs = edges.select(F.col(key).alias("a"), "edge").join(edges.select(F.col(key).alias("b"), "edge"), "edge").where("a < b")
+    length = F.hypot(F.col("edge")[0]["x"] - F.col("edge")[1]["x"], F.col("edge")[0]["y"] - F.col("edge")[1]["y"])
+    return pairs.groupBy("a", "b").agg(F.sum(length).alias("length"))
+
+
 def _signed_area(ring):
     s = 0.0
     for (x1, y1), (x2, y2) in zip(ring, ring[1:]):

@@ -135,6 +135,31 @@ def fee_distribution(fee_table: DataFrame, members: DataFrame, requirements: Dat
     return all_pairs.unionByName(per_source).select("scope", "tourist_visa", "n")
 
 
+def visa_cost_by_income(
+    fee_table: DataFrame, members: DataFrame, requirements: DataFrame, indicators: DataFrame, year: int = 2019
+) -> DataFrame:
+    """Per nationality the mean tourist-visa fee in euros, and how many days of average income it takes.
+
+    Countries that waive the visa are counted, but their fee is not; an unknown
+    rule counts as visa required.  Members travel freely among themselves.
+    """
+    fees = fee_table.where("currency = 'EUR' AND tourist_visa IS NOT NULL AND source_iso3 <> target_iso3")
+    pairs = fees.groupBy("source_iso3", "target_iso3").agg(F.avg("tourist_visa").alias("fee"))
+    for end in ("source", "target"):
+        pairs = R.flag_members(pairs, f"{end}_iso3", members, f"{end}_member")
+        pairs = pairs.withColumn(f"{end}_node", F.when(F.col(f"{end}_member"), F.lit(C.BLOC)).otherwise(F.col(f"{end}_iso3")))
+    rules = requirements.where("waiver = 1").select(F.col("destination_iso3").alias("target_node"), F.col("nationality_iso3").alias("source_node"), F.lit(True).alias("exempt"))
+    pairs = pairs.where("NOT (source_member AND target_member)").join(rules, ["source_node", "target_node"], "left")
+    costs = pairs.groupBy("source_iso3").agg(
+        F.count(F.lit(1)).alias("targets"),
+        F.count("exempt").alias("exempt"),
+        F.avg(F.when(F.col("exempt").isNull(), F.col("fee"))).alias("mean_fee"),
+    )
+    income = indicators.where((F.col("indicator") == "NY.GDP.PCAP.PP.CD") & (F.col("year") == year)).select("iso3c", F.col("value").alias("gdp_pp_pc"))
+    out = R.lookup(costs, income, {"source_iso3": "iso3c"}, ["gdp_pp_pc"])
+    return out.withColumn("income_days", F.when(F.col("gdp_pp_pc") > 0, F.col("mean_fee") / (F.col("gdp_pp_pc") / 365)))
+
+
 def fee_change_by_year(parsed: DataFrame, members: DataFrame) -> DataFrame:
     """How each bloc member's tourist-visa fee moved from one survey year to its next.
 

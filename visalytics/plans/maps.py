@@ -51,6 +51,14 @@ def map_unit_centroids(shapes: DataFrame, units: DataFrame, variant: str = "waiv
     return cent.select(F.col("unit").alias("name"), "x", "y")
 
 
+def land_border_rules(shapes: DataFrame, units: DataFrame, requirements: DataFrame) -> DataFrame:
+    """Each pair of neighbouring units with the length of their border and the rule on either side."""
+    rows = unit_shapes(shapes, units.where(F.col("variant") == "waiver_map"))
+    borders = S.shared_borders(rows, "unit").toDF("unit_a", "unit_b", "border_length")
+    out = R.lookup(borders, requirements, {"unit_a": "destination_iso3", "unit_b": "nationality_iso3"}, {"waiver": "a_waives_b"})
+    return R.lookup(out, requirements, {"unit_b": "destination_iso3", "unit_a": "nationality_iso3"}, {"waiver": "b_waives_a"})
+
+
 def waiver_map_status(units: DataFrame, requirements: DataFrame) -> DataFrame:
     """Each waiver-map unit labelled by whether its nationals need a visa for the bloc."""
     distinct_units = units.where(F.col("variant") == "waiver_map").select("unit").distinct()

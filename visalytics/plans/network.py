@@ -151,6 +151,35 @@ def visa_free_population(requirements: DataFrame, indicators: DataFrame, members
     return out.withColumn("admitted_share", F.expr("try_divide(admitted, admitted + refused)"))
 
 
+def waiver_network_by_month(requirements: DataFrame) -> DataFrame:
+    """How open, mutual and equal the waiver network was at the end of each month, and how many rules changed.
+
+    ``requirements`` is the result of ``requirements_by_month``.  Every month of
+    it has a row, even if no rule was known.  The Gini index compares the shares
+    of destinations that waive visas for each nationality.
+    """
+    months = requirements.select("month").distinct()
+    before = months.withColumn("prev_month", F.lag("month").over(Window.partitionBy(F.lit(0)).orderBy("month")))
+    rules = requirements.where("destination_iso3 <> nationality_iso3 AND waiver IS NOT NULL").select("month", F.col("destination_iso3").alias("d"), F.col("nationality_iso3").alias("n"), "waiver")
+    rules = rules.join(before, "month")
+    back = rules.select("month", F.col("n").alias("d"), F.col("d").alias("n"), F.col("waiver").alias("back"))
+    earlier = rules.select(F.col("month").alias("prev_month"), "d", "n", F.col("waiver").alias("was"))
+    each = rules.join(back, ["month", "d", "n"], "left").join(earlier, ["prev_month", "d", "n"], "left")
+    counts = each.groupBy("month").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(F.col("waiver") == 1).alias("waivers"),
+        F.count_if((F.col("waiver") == 1) & (F.col("back") == 1)).alias("reciprocated"),
+        F.count_if((F.col("was") == 0) & (F.col("waiver") == 1)).alias("opened"),
+        F.count_if((F.col("was") == 1) & (F.col("waiver") == 0)).alias("closed"),
+    )
+    shares = rules.groupBy("month", "n").agg(F.avg("waiver").alias("share"))
+    ranked = shares.withColumn("i", F.row_number().over(Window.partitionBy("month").orderBy("share")))
+    size, total = F.count(F.lit(1)), F.sum("share")
+    gini = F.when(total > 0, (2 * F.sum(F.col("i") * F.col("share")) / total - (size + 1)) / size)
+    out = months.join(counts, "month", "left").join(ranked.groupBy("month").agg(gini.alias("gini")), "month", "left")
+    return out.na.fill(0, ["pairs", "waivers", "reciprocated", "opened", "closed"])
+
+
 def passport_rank(requirements: DataFrame) -> DataFrame:
     """Nationalities ranked by visa-free destinations (ties share a rank)."""
     counts = requirements.where(F.col("nationality_iso3").isNotNull()).groupBy("nationality_iso3").agg(

@@ -173,3 +173,18 @@ SELECT iso3c, max(value) FILTER (indicator = 'NY.GDP.PCAP.PP.CD') AS gdp_pp_pc,
 FROM dev_indicators WHERE year = 2019 AND indicator IN ('NY.GDP.PCAP.PP.CD', 'SP.POP.TOTL')
   AND iso3c IN (SELECT country_iso3 FROM rejections WHERE year = 2019 AND country_iso3 IS NOT NULL) GROUP BY iso3c
 """
+
+VISA_COST_BY_INCOME_SQL = """
+WITH m AS (SELECT DISTINCT iso3_state AS c FROM membership WHERE iso3_state IS NOT NULL),
+pairs AS (
+  SELECT source_iso3 AS s, target_iso3 AS t, avg(tourist_visa) AS fee FROM fees
+  WHERE currency = 'EUR' AND tourist_visa IS NOT NULL AND source_iso3 <> target_iso3
+    AND NOT (source_iso3 IN (FROM m) AND target_iso3 IN (FROM m)) GROUP BY ALL
+), ruled AS (
+  SELECT s, fee, EXISTS (FROM requirements r WHERE r.waiver = 1
+    AND r.destination_iso3 = CASE WHEN t IN (FROM m) THEN 'EU' ELSE t END
+    AND r.nationality_iso3 = CASE WHEN s IN (FROM m) THEN 'EU' ELSE s END) AS free FROM pairs
+), costs AS (SELECT s, count(*) AS targets, count(*) FILTER (free) AS exempt, avg(fee) FILTER (NOT free) AS mean_fee FROM ruled GROUP BY s)
+SELECT s AS source_iso3, targets, exempt, mean_fee, value AS gdp_pp_pc, CASE WHEN value > 0 THEN mean_fee / (value / 365) END AS income_days
+FROM costs LEFT JOIN dev_indicators i ON i.iso3c = s AND i.year = 2019 AND i.indicator = 'NY.GDP.PCAP.PP.CD'
+"""

@@ -71,8 +71,8 @@ def latest_raw_pairs(classified: DataFrame) -> DataFrame:
     return R.last_per_key(rows, PAIR, ("crawled_at", "notice_id"))
 
 
-def merge_into_bloc(latest: DataFrame, members: DataFrame) -> DataFrame:
-    """Patch, merge members into the bloc and keep one row per bloc-level pair.
+def merge_into_bloc(latest: DataFrame, members: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Patch, merge members into the bloc and keep one row per bloc-level pair, and per value of the columns ``also``.
 
     Of the rows that fall on one bloc-level pair, the one whose pre-merge
     (destination, nationality) sorts first by code wins (NULL codes last).
@@ -84,8 +84,8 @@ def merge_into_bloc(latest: DataFrame, members: DataFrame) -> DataFrame:
     order = (
         F.col("__pre_d").isNull(), F.col("__pre_d"), F.col("__pre_n").isNull(), F.col("__pre_n"),
     )
-    first = R.first_per_key(rows, PAIR, order)
-    return first.where(not_bloc_self_loop()).select(*REQUIREMENT_COLUMNS)
+    first = R.first_per_key(rows, (*also, *PAIR), order)
+    return first.where(not_bloc_self_loop()).select(*also, *REQUIREMENT_COLUMNS)
 
 
 def current_requirements(classified: DataFrame, members: DataFrame) -> DataFrame:
@@ -126,6 +126,22 @@ def requirements_as_of_each(classified: DataFrame, members: DataFrame, times: Se
     return out
 
 
+def requirements_by_month(classified: DataFrame, members: DataFrame) -> DataFrame:
+    """The bloc-level table as it stood at the end of each month with notices, with ``month`` (its first day).
+
+    A pair keeps its latest notice until a later month has another.  One row per
+    pair and month with a change is carried forward; notices are shuffled once.
+    """
+    rows = classified.withColumn("month", F.trunc("crawled_at", "month"))
+    months = rows.agg(F.array_sort(F.collect_set("month")).alias("months"))
+    latest = R.last_per_key(drop_excluded(rows).select("month", *REQUIREMENT_COLUMNS), ("month", *PAIR), ("crawled_at", "notice_id"))
+    until = F.lead("month").over(Window.partitionBy(*PAIR).orderBy("month"))
+    held = R.attach_row(latest.withColumn("until", until), months)
+    inside = F.filter("months", lambda m: (m >= F.col("month")) & (F.col("until").isNull() | (m < F.col("until"))))
+    held = held.select(F.explode(inside).alias("month"), *REQUIREMENT_COLUMNS)
+    return merge_into_bloc(held, members, ("month",))
+
+
 def without_codes(requirements: DataFrame, codes=C.NETWORK_EXCLUDED_CODES) -> DataFrame:
     """Drop pairs having one of ``codes`` at either end (NULL codes stay)."""
     return requirements.where(
