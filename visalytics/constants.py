@@ -104,6 +104,9 @@ MAP_LABELS = (
     "Schengen area",
     "No data",
 )
+# Fill colours of classes 1-9 and of the waiver map's statuses.
+MAP_COLORS = ("#fef0d9", "#fdd49e", "#fdbb84", "#fc8d59", "#e34a33", "#b30000", "#a1d99b", "#e0e0e0", "#1a1a1a")
+WAIVER_COLORS = (("EU", "#f0f0f0"), ("visa not required", "#636363"), ("visa required", "#cccccc"))
 CLASS_VISA_FREE = 7
 CLASS_BLOC = 8
 CLASS_NO_DATA = 9

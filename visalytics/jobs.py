@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from visalytics import constants as C
 from visalytics.operators.ordered import sort_rows
+from visalytics.plans import estimates as estimate_plans
 from visalytics.plans import fees as fee_plans
 from visalytics.plans import maps as map_plans
 from visalytics.plans import membership as membership_plans
@@ -27,9 +28,10 @@ from visalytics.plans import panel as panel_plans
 from visalytics.plans import profile as profile_plans
 from visalytics.plans import rejection as rejection_plans
 from visalytics.plans import requirements as req_plans
+from visalytics.plans import revisions as revision_plans
 from visalytics.plans.pipeline import Pipeline, study_table_report
 from visalytics.session import content_key
-from visalytics.sources.workbooks import check_workbooks, read_workbooks
+from visalytics.sources.workbooks import check_workbooks, read_workbooks, summary_figures
 from visalytics.streaming import incremental
 from visalytics.streaming import jobs as stream_jobs
 from visalytics.streaming.landing import ingest_landed_workbooks
@@ -90,6 +92,16 @@ def workbook_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked
 
 
+def workbook_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country figures that a later delivery of the same year's workbook changed."""
+    p = _p(spark, data_dir)
+    landed = p.tables.workbook_files.select("file_id", "landed_at")
+    deliveries = revision_plans.workbook_deliveries(workbook_file_check(spark, data_dir).join(landed, "file_id"))
+    files = p.tables.workbook_files.join(deliveries, "file_id", "left_semi")
+    figures = summary_figures(files.select("file_id", F.unbase64("content_base64").alias("content")))
+    return revision_plans.workbook_revisions(deliveries, figures, p.countries())
+
+
 def rejection_panel_from_workbooks(spark: SparkSession, landing_dir: str, data_dir: str) -> DataFrame:
     """The rejection panel built from .xlsx workbooks landed below ``landing_dir``.
 
@@ -237,6 +249,11 @@ def requirement_history_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return req_plans.requirement_history(_p(spark, data_dir).classified())
 
 
+def missing_rule_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return estimate_plans.missing_rule_estimates(p.requirements(), p.countries())
+
+
 # fees ----------------------------------------------------------------------------------
 
 def fee_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,6 +428,16 @@ def waiver_map_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_plans.waiver_map_status(p.map_units(), p.requirements())
 
 
+def map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both maps of the study as GeoJSON features; each map's features are also written as text, one a line."""
+    p = _p(spark, data_dir)
+    layers = p.stage("map_layers", lambda: map_plans.map_layers(
+        rejection_map_classes(spark, data_dir), waiver_map_status(spark, data_dir), dissolved_map_units(spark, data_dir)
+    ))
+    p.stage_lines("map_layer_features", layers.select("map_name", "feature"), ["map_name"])
+    return layers
+
+
 def bloc_waiver_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located bloc edges; edge ends without a vertex are written to a report table."""
     p = _p(spark, data_dir)
@@ -463,6 +490,10 @@ def selection_model_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_plans.selection_model_by_year(spark, p.model_frames_by_year())
 
 
+def rejection_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_plans.rejection_fixed_effects(spark, _p(spark, data_dir).model_frames_by_year())
+
+
 def country_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
     return profile_plans.country_profile(

@@ -30,6 +30,15 @@ RING = T.ArrayType(POINT)
 GEOMETRY = T.ArrayType(T.ArrayType(RING))
 
 
+def geojson_feature(geometry: str, properties: list[str]) -> Column:
+    """Text of one GeoJSON feature: a MultiPolygon with the named columns as its properties."""
+    place = lambda point: F.array(point["x"], point["y"])
+    coordinates = F.transform(geometry, lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, place)))
+    shape = F.struct(F.lit("MultiPolygon").alias("type"), F.coalesce(coordinates, F.array()).alias("coordinates"))
+    feature = F.struct(F.lit("Feature").alias("type"), shape.alias("geometry"), F.struct(*properties).alias("properties"))
+    return F.to_json(feature, {"ignoreNullFields": "false"})
+
+
 def _ring_moments(ring: Column) -> Column:
     """struct(s, mx, my): Σc, Σ(x1+x2)c, Σ(y1+y2)c over the ring's edges, c = x1*y2 - x2*y1."""
     n = F.size(ring)

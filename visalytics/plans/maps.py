@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visalytics import constants as C
+from visalytics.functions.text import class_label
 from visalytics.operators import relational as R
 from visalytics.operators import spatial as S
 from visalytics.plans.requirements import bloc_waivers, without_codes
@@ -72,6 +73,25 @@ def waiver_map_status(units: DataFrame, requirements: DataFrame) -> DataFrame:
     return rows.select("unit", "waiver", status.alias("status"))
 
 
+def map_layers(classes: DataFrame, statuses: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each unit of the rejection map and of the waiver map with label, colour and GeoJSON feature.
+
+    ``outlines`` are the dissolved map units.  A unit without outline has an
+    empty geometry.
+    """
+    rejection = classes.select(
+        F.lit("rejection").alias("map_name"), F.lit("rejection_map").alias("variant"), "unit", "label",
+        class_label("class", C.MAP_COLORS).alias("color"),
+    )
+    colors = F.create_map(*[F.lit(v) for pair in C.WAIVER_COLORS for v in pair])
+    waiver = statuses.select(
+        F.lit("waiver").alias("map_name"), F.lit("waiver_map").alias("variant"), "unit",
+        F.col("status").alias("label"), F.try_element_at(colors, F.col("status")).alias("color"),
+    )
+    rows = rejection.unionByName(waiver).join(outlines.select("variant", "unit", "geometry"), ["variant", "unit"], "left")
+    return rows.select("map_name", "unit", "label", "color", S.geojson_feature("geometry", ["unit", "label", "color"]).alias("feature"))
+
+
 def bloc_waiver_edges(requirements: DataFrame, vertices: DataFrame) -> DataFrame:
     """The bloc's ego network: one located edge per nationality it exempts."""
     edges = (

@@ -14,6 +14,7 @@ from visalytics import constants as C
 from visalytics.functions import stats
 from visalytics.operators import relational as R
 from visalytics.operators import selection as M
+from visalytics.operators.fixed_effects import fit_fixed_effects
 from visalytics.plans.rejection import with_bloc_waiver
 
 MODEL_YEAR = 2019
@@ -247,6 +248,21 @@ def selection_model_by_year(spark: SparkSession, frames: DataFrame, min_rows: in
     )
 
 
+def rejection_fixed_effects(spark: SparkSession, frames: DataFrame) -> DataFrame:
+    """Effect of regime and income on a country's rejection rate over the years, where a visa is required.
+
+    Lasting differences between countries and shifts common to all in a year
+    are taken out; standard errors are clustered by country.  Both effects are
+    NULL if the data do not determine them.
+    """
+    terms = ["polity2", "gdp_pp_pc"]
+    years = range(C.PANEL_FIRST_YEAR, C.PANEL_LAST_YEAR + 1)
+    fit = fit_fixed_effects(frames.where("selected = 1"), "country_iso3", "year", years, "rejection_rate", terms)
+    none = [None] * len(terms)
+    data = [(term, b, se, fit.n, fit.units) for term, b, se in zip(terms, fit.estimate or none, fit.std_error or none)]
+    return spark.createDataFrame(data, "term string, estimate double, std_error double, n bigint, countries bigint")
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered as views
 # under their own names: an independent statement of the jobs above, used by
 # the tests.

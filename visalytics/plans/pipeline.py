@@ -39,7 +39,7 @@ from visalytics.plans import panel as panel_plans
 from visalytics.plans import requirements as req_plans
 from visalytics.session import Tables, content_key, source_key, staging_path, state_path
 from visalytics.sources.snapshots import Snapshots
-from visalytics.sources.storage import staged
+from visalytics.sources.storage import staged, staged_lines
 
 #: The tables that the published ones are made from, and the layout of the latter.
 STUDY_INPUTS = ("notices", "sheet_rows", "crawl_pages", "countries")
@@ -94,6 +94,10 @@ class Pipeline:
         """Write a job's result (or report) as a table and return a scan of it."""
         return self._staged(name, build, partition_by)
 
+    def stage_lines(self, name: str, lines: DataFrame, partition_by: Sequence[str]) -> None:
+        """Write the one other column of ``lines`` as text files, in a folder per value of ``partition_by``."""
+        staged_lines(self.spark, staging_path(self.spark, self.data_dir, name), lines, partition_by)
+
     # dimension tables -----------------------------------------------------
     def countries(self) -> DataFrame:
         return self.tables.countries

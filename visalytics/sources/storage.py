@@ -137,3 +137,9 @@ def staged(
     df = build()
     write_text(spark, f"{path}.columns", ",".join(df.columns))
     return stage_table(df, path, partition_by)
+
+
+def staged_lines(spark: SparkSession, path: str, lines: DataFrame, partition_by: Sequence[str]) -> None:
+    """Write text files below ``path``, one row a line, unless this run already did."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        lines.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).text(path)

@@ -121,14 +121,29 @@ def _sheet_cells(zf: zipfile.ZipFile, part: str):
             el.clear()
 
 
-def _number(c, shared: list[str]) -> Decimal:
-    """A cell's number; a whole number stored as text counts, anything else is 0."""
+def _number(c, shared: list[str]) -> Decimal | None:
+    """A cell's number; a whole number stored as text counts, anything else is None."""
     value = None if c is None else _cell_value(c, shared)
     if value is None or (c.get("t", "n") != "n" and not re.fullmatch(r"\s*[+-]?[0-9]+\s*", value)):
-        return Decimal(0)
+        return None
     return Decimal(value.strip())
 
 
+def _count(c, shared: list[str]) -> int | None:
+    """A cell's number as a 64-bit integer; None if it has none."""
+    try:
+        value = int(_number(c, shared))
+    except (TypeError, ValueError, ArithmeticError):
+        return None
+    return value if -(2**63) <= value < 2**63 else None
+
+
+def _country(row_ord: int, cells: dict, shared: list[str]) -> str:
+    """Country of a summary sheet's row; empty for title, header, blank rows and the grand total."""
+    name = (_cell_value(cells[2], shared) or "").strip() if row_ord >= 3 and 2 in cells else ""
+    return "" if name.lower() == "grand total" else name
+
+
 def workbook_profile(content: bytes | None) -> tuple:
     """``(status, sheets, title, countries, applications)`` of one landed file.
 
@@ -153,10 +168,9 @@ def workbook_profile(content: bytes | None) -> tuple:
             for row_ord, cells in _sheet_cells(zf, parts[SUMMARY_SHEET - 1]):
                 if row_ord == 1 and 1 in cells:
                     title = _cell_value(cells[1], shared)
-                name = (_cell_value(cells[2], shared) or "").strip() if 2 in cells else ""
-                if row_ord >= 3 and name and name.lower() != "grand total":
+                if _country(row_ord, cells, shared):
                     countries += 1
-                    applications += _number(cells.get(3), shared)
+                    applications += _number(cells.get(3), shared) or 0
             return "ok", len(parts), title, countries, int(applications)
     except (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, ValueError, ArithmeticError, EOFError, NotImplementedError, RuntimeError):
         return "unreadable", None, None, None, None
@@ -238,6 +252,29 @@ def check_workbooks(files: DataFrame) -> DataFrame:
     return files.mapInArrow(run, schema)
 
 
+def summary_figures(files: DataFrame) -> DataFrame:
+    """Country rows of the seventh sheet of ``files`` (file_id and content), which must be readable workbooks.
+
+    Counts are NULL where a cell holds no number.
+    """
+    schema = T.StructType.fromDDL("file_id bigint, row_ord bigint, name string, applications bigint, issued bigint, issued_ltv bigint, not_issued bigint")
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for file_id, content in zip(batch.column("file_id").to_pylist(), batch.column("content").to_pylist()):
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    shared = _shared_strings(zf)
+                    for row_ord, cells in _sheet_cells(zf, _sheet_parts(zf)[SUMMARY_SHEET - 1]):
+                        if name := _country(row_ord, cells, shared):
+                            rows.append((file_id, row_ord, name, *[_count(cells.get(column), shared) for column in (3, 4, 6, 7)]))
+            kinds = [pa.string() if name == "name" else pa.int64() for name in schema.names]
+            columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return files.select("file_id", "content").mapInArrow(run, schema)
+
+
 def landed_files(spark: SparkSession, folder: str, glob: str = "*.xls*") -> DataFrame:
     """Path and content of every file matching ``glob`` anywhere below ``folder``."""
     return (
