@@ -82,6 +82,22 @@ def test_resolve_names_single_match_only(spark):
     assert got[None][0] is None
 
 
+def test_names_meet_every_pattern_that_matches(spark, sf001):
+    """Same codes and counts as trying every pattern on every name; the added patterns and names are made up."""
+    patterns = [r"un(ited)?.?stat|\busa\b", r"^(?!.*(north|dem(oc)?)).*korea", r"c[oô]te.d|ivory", r"\x41lpha", r"(?:al)+and", "ni+ger", "abcd*", r"abc\.x", "o", "", "(?s)mali", "MALI", "[a[b]]c", r"\Qa.b\E"]
+    dictionary = spark.read.parquet(f"{sf001}/countries.parquet").select("iso3c", "name", "name_regex")
+    made_up = spark.createDataFrame([(f"P{i}", None, p) for i, p in enumerate(patterns)] + [("P0", None, patterns[0])], dictionary.schema)
+    dictionary = dictionary.unionByName(made_up)
+    extra = ["", "o", "US", "unstated", "NIIGER", "Niger", "ab", "abc", "ABC.X", "Åland", "Aland", "Mali", "Côte d'Ivoire", "South Korea", "Korea (Democratic)", "alpha", "ac", "a.b", None]
+    names = dictionary.select("name").unionByName(spark.createDataFrame([(n,) for n in extra], "name string")).distinct()
+    tried = names.crossJoin(dictionary.select("iso3c", "name_regex")).where("name rlike concat('(?i)', name_regex)")
+    expected = {r["name"]: (r["n"], r["code"] if r["n"] == 1 else None) for r in tried.groupBy("name").agg(F.count("*").alias("n"), F.min("iso3c").alias("code")).collect()}
+    found = R.resolve_names(names, "name", dictionary, "code", count_col="n").collect()
+    assert {r["name"]: (r["n"], r["code"]) for r in found if r["n"]} == expected
+    keys = dictionary.where("name_regex IS NOT NULL AND iso3c NOT LIKE 'P%'").select(R.required_letters("name_regex").alias("k"))
+    assert keys.where("array_contains(k, '')").count() <= 5
+
+
 def test_set_changes_against_brute_force(spark):
     rnd = random.Random(3)
     snapshots, items, sets = [], [], {}

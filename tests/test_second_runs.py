@@ -15,7 +15,7 @@ from visalytics.plans.pipeline import Pipeline
 from visalytics.plans.requirements import latest_raw_pairs, requirement_history
 from visalytics.sources.urls import last_path_segment
 from visalytics.streaming.incremental import incremental_panel_ingest
-from visalytics.streaming.jobs import latest_raw_pairs_stream
+from visalytics.streaming.jobs import latest_raw_pairs_stream, notice_arrival_monitor_stream
 from visalytics.streaming.keyed import KeyedTable
 
 
@@ -109,3 +109,14 @@ def test_stored_panel_follows_the_member_list(spark, sf001, tmp_path):
     second = incremental_panel_ingest(spark, key, sheets, p.countries(), more)
     assert second.where(F.col("country_iso3") == code).count() == 0
     assert second.count() == first.where(F.col("country_iso3").isNull() | (F.col("country_iso3") != code)).count() > 0
+
+
+def test_notices_that_arrive_again_in_a_later_batch(spark, sf001, tmp_path):
+    """Three batches with days in common; each repeats notices of the one before."""
+    notices = spark.read.parquet(f"{sf001}/notices.parquet")
+    for part in range(3):
+        notices.where(f"notice_id % 3 IN ({part}, {(part + 1) % 3})").coalesce(1).write.mode("append").parquet(str(tmp_path / "notices"))
+    source = str(tmp_path / "notices")
+    found = {r["window_start"]: (r["deliveries"], r["distinct_notices"]) for r in notice_arrival_monitor_stream(spark, source, max_files=1).collect()}
+    hours = spark.read.parquet(source).groupBy(F.date_trunc("hour", "ingested_at").cast("timestamp_ntz").alias("hour"))
+    assert found == {r["hour"]: (r["n"], r["ids"]) for r in hours.agg(F.count("*").alias("n"), F.countDistinct("notice_id").alias("ids")).collect()}

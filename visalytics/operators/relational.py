@@ -168,6 +168,24 @@ def literal_table(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(list(rows), schema)
 
 
+def required_letters(pattern: str | Column) -> Column:
+    """Three-letter strings of which every match of a regular expression holds at least one, in lower case.
+
+    They come from the plain letters of each alternative, outside groups and
+    classes.  A pattern that has no such letters, or a construct that this
+    simple reading does not cover, gives an empty string.
+    """
+    rx = F.col(pattern) if isinstance(pattern, str) else pattern
+    plain = F.regexp_replace(rx, r"\\.", " ")
+    plain = F.regexp_replace(plain, r"\[[^\]]*\]", " ")
+    for _ in range(3):
+        plain = F.regexp_replace(plain, r"\([^()]*\)", " ")
+    plain = F.regexp_replace(F.lower(plain), r".[?*{]", " ")
+    keys = F.transform(F.split(plain, r"\|"), lambda part: F.regexp_extract(part, r"[a-z]{3}", 0))
+    unclear = rx.rlike(r"\\[0-9A-Zcekpux]|\(\?[a-zA-Z]") | plain.rlike(r"[\[\]()]") | F.array_contains(keys, "")
+    return F.when(unclear, F.array(F.lit(""))).otherwise(F.array_distinct(keys))
+
+
 def resolve_names(
     df: DataFrame,
     name_col: str,
@@ -180,15 +198,19 @@ def resolve_names(
 
     Exactly one matching pattern gives its code; none or several give NULL.
     Exact ``overrides`` (name -> code) win.  Only the distinct names are
-    matched against the patterns (a theta join with the country
-    dictionary); the result is joined back on the name.
+    matched, each with the patterns whose required letters it holds; the
+    result is joined back on the name.
     """
     names = df.select(F.col(name_col).alias("__name")).where(F.col("__name").isNotNull()).distinct()
     patterns = (
-        dictionary.select(F.col("iso3c").alias("__code"), F.col("name_regex").alias("__rx"))
-        .where(F.col("__rx").isNotNull())
+        dictionary.where(F.col("name_regex").isNotNull())
+        .select(F.monotonically_increasing_id().alias("__id"), F.col("iso3c").alias("__code"), F.col("name_regex").alias("__rx"))
+        .withColumn("__letters", F.explode(required_letters("__rx")))
     )
-    hits = names.join(patterns, F.expr("__name rlike concat('(?i)', __rx)"), "inner")
+    starts = F.sequence(F.lit(1), F.greatest(F.length("__name") - 2, F.lit(1)))
+    letters = F.array_distinct(F.array_append(F.transform(starts, lambda i: F.lower(F.substr("__name", i, F.lit(3)))), F.lit("")))
+    hits = names.withColumn("__letters", F.explode(letters)).join(patterns, "__letters").where("__name rlike concat('(?i)', __rx)")
+    hits = hits.select("__name", "__id", "__code").distinct()
     matched = hits.groupBy("__name").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__code").alias("__only")
     )

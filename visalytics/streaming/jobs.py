@@ -38,7 +38,7 @@ PAGE_STATE_SCHEMA = (
     "url string, page_id bigint, fetched_at timestamp_ntz, http_status int, html string, n_fetches bigint"
 )
 HOURLY_SCHEMA = "window_start timestamp_ntz, deliveries bigint, distinct_notices bigint, late bigint, hot_rows bigint"
-SEEN_SCHEMA = "window_start timestamp_ntz, notice_id bigint"
+SEEN_SCHEMA = "window_start timestamp_ntz, notice_id bigint, day date"
 
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
@@ -168,11 +168,12 @@ def notice_arrival_monitor_stream(
     """Hourly arrival counters over a notice stream, with exact distinct notices.
 
     The hourly counters are additive and merged per batch.  Distinct notices
-    need the (hour, notice_id) pairs seen so far; they are kept as one
-    append-only partition per batch, and each batch counts only pairs absent
-    from earlier batches, so a replayed batch is never counted twice.
+    need the (hour, notice_id) pairs seen so far.  Each batch adds its new pairs
+    in a folder of its own, by day of landing, and counts only those absent from
+    earlier batches, so a replayed batch is never counted twice.  It reads the
+    earlier pairs of its own days only.
     """
-    root = stream_root(spark, "notice_arrival_monitor", notices_source)
+    root = stream_root(spark, "notice_arrivals_by_day", notices_source)
     hourly = VersionedTable(spark, f"{root}/hourly", HOURLY_SCHEMA)
     seen_root = f"{root}/seen"
 
@@ -189,13 +190,14 @@ def notice_arrival_monitor_stream(
             F.count(F.when(F.col("is_late"), 1)).alias("late"),
             F.count(F.when(F.col("is_hot"), 1)).alias("hot_rows"),
         )
-        pairs = rows.select("window_start", "notice_id").distinct()
+        pairs = rows.select("window_start", "notice_id", F.to_date("window_start").alias("day")).distinct()
         earlier_batches = [d for d in list_dirs(spark, seen_root) if d.startswith("batch=") and int(d[6:]) < batch_id]
         new_pairs = pairs
         if earlier_batches:
-            earlier = spark.read.schema(SEEN_SCHEMA).parquet(*[f"{seen_root}/{d}" for d in earlier_batches])
-            new_pairs = pairs.join(earlier, ["window_start", "notice_id"], "left_anti")
-        new_pairs.write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id}")
+            days = [row["day"] for row in pairs.select("day").distinct().collect()]
+            earlier = spark.read.schema(SEEN_SCHEMA).option("basePath", seen_root).parquet(*[f"{seen_root}/{d}" for d in earlier_batches])
+            new_pairs = pairs.join(earlier.where(F.col("day").isin(days)), ["window_start", "notice_id"], "left_anti")
+        new_pairs.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{seen_root}/batch={batch_id}")
         new_pairs = spark.read.schema(SEEN_SCHEMA).parquet(f"{seen_root}/batch={batch_id}")
         distinct = new_pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("distinct_notices"))
         inc = counts.join(distinct, "window_start", "full").na.fill(0, ["deliveries", "late", "hot_rows", "distinct_notices"])
