@@ -104,9 +104,11 @@ def test_item_search(spark, docs, monkeypatch, cells):
     assert item_search.search_documents(docs, frame.where("false")).count() == 0
 
 
-def test_edits(docs, monkeypatch):
+@pytest.mark.parametrize("most", [8192, 3])
+def test_edits(docs, monkeypatch, most):
     """Every text meets its successor, also where one bucket ends and the next begins."""
     monkeypatch.setattr(fingerprints, "BUCKET_CHARS", 2000)
+    monkeypatch.setattr(fingerprints, "BUCKETS", most)
     rarity = fingerprints.learn_rarity(docs)
     found = {row["doc_id"]: row for row in fingerprints.try_edits(docs, rarity).collect()}
     texts = [text or "" for text in TEXTS]

@@ -35,8 +35,9 @@ BRIEF, SHORT = 4 * WIDTH, 8
 NOISE = 0.1
 #: Bytes whose windows are looked at together; neighbourhoods reach beyond them.
 SEGMENT = 1 << 20
-#: Characters of text that are put in order together.
-BUCKET_CHARS = 32_000_000
+#: Characters of text that are put in order together, and the greatest number of
+#: such buckets: beyond it they grow.  A task sorts a bucket on disk if it must.
+BUCKET_CHARS, BUCKETS = 32_000_000, 8192
 
 # count * log2(count) for the bytes of a window, in whole numbers so that equal windows agree exactly.
 _SPREAD = np.round(np.arange(WIDTH + 1) * np.log2(np.maximum(np.arange(WIDTH + 1), 1)) * 1e6).astype(np.int64)
@@ -245,12 +246,12 @@ def in_order(docs: DataFrame) -> DataFrame:
     ``ahead``; the last bucket ends with the very first row.  Nulls come first.
     """
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key"))
-    buckets = (keyed.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_CHARS + 1
+    buckets = min((keyed.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_CHARS + 1, BUCKETS)
     cuts = keyed.approxQuantile("key", [k / buckets for k in range(1, buckets)], 0.1 / buckets) if buckets > 1 else []
-    bucket = F.size(F.filter(F.array(*(F.lit(int(c)) for c in cuts)).cast("array<long>"), lambda cut: cut <= F.col("key")))
+    bucket = F.size(F.filter(F.lit(np.array(cuts, np.int64)), lambda cut: cut <= F.col("key")))
     firsts = sorted((row["first"], row["bucket"]) for row in keyed.groupBy(bucket.alias("bucket")).agg(F.min("key").alias("first")).collect())
-    before = {first: firsts[k - 1][1] for k, (first, _) in enumerate(firsts)}
-    wanted = F.create_map(*(F.lit(x) for pair in before.items() for x in pair)).cast("map<long,int>")[F.col("key")]
+    begins, before = np.array([first for first, _ in firsts], np.int64), np.roll(np.array([number for _, number in firsts], np.int32), 1)
+    wanted = F.get(F.lit(before), F.array_position(F.lit(begins), F.col("key")).cast("int") - 1)
     own, copy = F.struct(bucket.alias("bucket"), F.lit(False).alias("ahead")), F.struct(wanted.alias("bucket"), F.lit(True).alias("ahead"))
     dealt = keyed.select("*", F.inline(F.filter(F.array(own, copy), lambda place: place["bucket"].isNotNull())))
     return dealt.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket", "ahead", "key", "text").select("doc_id", "text", "ahead")
