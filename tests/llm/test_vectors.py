@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from visalytics.llm.vector_duplicates import _substrings, learn_codes, near_duplicate_vectors
+from visalytics.llm.vector_duplicates import _substrings, head_length, learn_codes, near_duplicate_vectors
 from visalytics.sources.storage import stored
 
 
@@ -55,15 +55,15 @@ def test_vectors_with_a_strong_common_mean(spark):
     assert sum(found[k] == found[k + 1500] for k in range(1500)) >= 0.97 * 1500
 
 
-@pytest.mark.parametrize("cosine", [0.0, 0.5])
+@pytest.mark.parametrize("cosine", [0.0, 0.5, 0.8])
 def test_codes_of_partners_meet(cosine):
     """Tables for 100,000 vectors, on pairs that the codes were not measured on."""
     rng = np.random.default_rng(6)
     rotations, bits, tables, most_apart = learn_codes(with_common_mean(rng, 3000, cosine), 100_000, 0.93)
     vectors = with_common_mean(rng, 2000, cosine)
-    one, other = (_substrings(v, rotations, bits, tables) for v in (vectors, pairs_at(rng, vectors, 0.93)))
-    apart = np.bitwise_count(one ^ other).sum(axis=1)
-    assert bits > 10 and ((one == other).any(axis=1) & (apart <= most_apart)).mean() >= 0.96
+    one, other = (_substrings(v, rotations, bits, max(tables, head_length(bits))) for v in (vectors, pairs_at(rng, vectors, 0.93)))
+    apart = np.bitwise_count(one ^ other)[:, : head_length(bits)].sum(axis=1)
+    assert bits > 5 and ((one == other)[:, :tables].any(axis=1) & (apart <= most_apart)).mean() >= 0.96
 
 
 def test_no_vectors(spark):

@@ -2,14 +2,13 @@
 
 Rotations learned on a bounded sample turn vectors into balanced binary codes.
 The codes are cut into substrings, each the key of one table; vectors that
-agree in a substring meet in a bucket.  There, whole codes are compared first,
-and only vectors with a close partner bring their original values for the
-exact cosine.  Tasks return counts and spanning links, never all pairs.
+agree in a substring meet in a bucket.  There, the first bits of their codes are
+compared, and only vectors with a close partner bring their original values for
+the exact cosine.  Tasks return counts and spanning links, never all pairs.
 """
 
 from __future__ import annotations
 
-import bisect
 import math
 from collections.abc import Iterator
 
@@ -25,21 +24,25 @@ from visalytics.sources.storage import stored
 SAMPLE, RECALL = 20_000, 0.98
 #: Pairs of each kind that the codes are measured on, and rotations for the first measurement.
 PAIRS, FIRST_ROTATIONS = 4000, 8
-#: Bits in the longest substring.
-MOST_BITS = 24
+#: Bits in the shortest and the longest substring, and bits of a code that travel with a vector to every table.
+LEAST_BITS, MOST_BITS, HEAD_BITS = 4, 24, 256
+#: Moving a vector to a table takes about as long as comparing so many pairs of codes.
+MOVE = 1000
+#: Principal axes that rotations turn.
+AXES = 128
 BLOCK = 1024
 
 
 def learn_rotation(sample: np.ndarray, seed: int, passes: int = 40) -> tuple[np.ndarray, np.ndarray]:
     """Iterative quantisation: centre and projection whose signs are balanced bits close to the data."""
     centre = sample.mean(axis=0)
-    _, _, axes = np.linalg.svd(sample - centre, full_matrices=False)
-    projected = (sample - centre) @ axes.T
-    rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(axes), len(axes))))
+    axes = np.linalg.eigh((sample - centre).T @ (sample - centre))[1][:, -AXES:]
+    projected = (sample - centre) @ axes
+    rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(axes.shape[1], axes.shape[1])))
     for _ in range(passes):
         left, _, right = np.linalg.svd(np.where(projected @ rotation >= 0, 1.0, -1.0).T @ projected)
         rotation = (left @ right).T
-    return centre, axes.T @ rotation
+    return centre, axes @ rotation
 
 
 def partners(sample: np.ndarray, threshold: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,23 +82,25 @@ def table_shape(n_vectors: int, apart: np.ndarray, meetings: np.ndarray) -> tupl
 
     ``apart`` holds the share of bits in which each pair of partners differs,
     ``meetings`` the share of other vectors in a bucket, by bits.  More bits keep
-    buckets small but need more tables; every table carries the whole code, so the
-    work for a vector grows with the square of their number.  With no bits there
-    is one table, in which all vectors meet: for few vectors that is least work.
+    buckets small but need more tables, and every vector moves to every table.
     """
-    best = (1.0 + n_vectors, 0, 1)
-    for bits in range(1, MOST_BITS + 1):
-        miss = 1 - (1 - apart) ** bits
-        most = math.isqrt(int(best[0])) + 1  # more tables than that cost more than the best shape so far
-        if (miss**most).mean() > 1 - RECALL:
-            continue
-        tables = 1 + bisect.bisect_left(range(1, most), True, key=lambda t: bool((miss**t).mean() <= 1 - RECALL))
-        best = min(best, (tables**2 * (1 + n_vectors * meetings[bits]), bits, tables))
+    best = (math.inf, 1, 1)
+    for bits in range(LEAST_BITS, MOST_BITS + 1):
+        miss = 1 - (1 - np.minimum(apart, 0.6)) ** bits
+        work, tables = MOVE + n_vectors * meetings[bits], 1
+        while tables * work < best[0] and (miss**tables).mean() > 1 - RECALL:
+            tables += 1 + tables // 16
+        best = min(best, (tables * work, bits, tables))
     return best[1:]
 
 
+def head_length(bits: int) -> int:
+    """Substrings in the first ``HEAD_BITS`` bits of a code.  A code has at least so many, also with fewer tables."""
+    return HEAD_BITS // bits
+
+
 def learn_codes(sample: np.ndarray, n_vectors: int, threshold: float, labels: np.ndarray | None = None) -> tuple[list[tuple[np.ndarray, np.ndarray]], int, int, int]:
-    """Rotations, bits, tables, and the most bits in which the codes of partners at the threshold differ.
+    """Rotations, bits, tables, and the most bits in which the first bits of partners at the threshold differ.
 
     All are measured on partners of sampled vectors: how far centring turns two
     vectors apart depends on what the vectors have in common.  Rotations fit the
@@ -106,25 +111,25 @@ def learn_codes(sample: np.ndarray, n_vectors: int, threshold: float, labels: np
     labels = np.zeros(len(sample), np.int64) if labels is None else np.unique(labels, return_inverse=True)[1]
     sample, labels = sample[~measured], labels[~measured]
     rotations = [learn_rotation(sample, seed) for seed in range(FIRST_ROTATIONS)]
-    differ = lambda: _bits(own, rotations) != _bits(other, rotations)
-    apart = differ().mean(axis=1)
+    differ = _bits(own, rotations) != _bits(other, rotations)
+    apart = differ.mean(axis=1)
     bits_of_sample = _bits(sample, rotations)
     if bits_of_sample.shape[1] < MOST_BITS:
-        bits_of_sample = np.tile(bits_of_sample, -(-MOST_BITS // max(bits_of_sample.shape[1], 1)))
+        bits_of_sample = np.tile(bits_of_sample, -(-MOST_BITS // bits_of_sample.shape[1]))
     meetings = chance_meetings(bits_of_sample, labels)
-    halves = [table_shape(n_vectors, half, meetings) for half in (apart[:PAIRS], apart[PAIRS:])]
-    bits, tables = max(halves, key=lambda shape: (shape[0] == 0, shape[1]))
-    while bits:
-        while sum(projection.shape[1] for _, projection in rotations) < bits * tables:
+    bits, tables = max((table_shape(n_vectors, half, meetings) for half in (apart[:PAIRS], apart[PAIRS:])), key=lambda shape: shape[1])
+    planned = tables
+    while True:
+        while differ.shape[1] < bits * max(tables, head_length(bits)):
             rotations.append(learn_rotation(sample, len(rotations)))
-        code = differ()[:, : bits * tables]
-        met = (~code.reshape(2 * PAIRS, tables, bits).any(axis=2)).any(axis=1)
-        if min(met[:PAIRS].mean(), met[PAIRS:].mean()) >= RECALL:
-            return rotations, bits, tables, int(code.sum(axis=1).max())
+            differ = np.hstack([differ, _bits(own, rotations[-1:]) != _bits(other, rotations[-1:])])
+        met = (~differ[:, : bits * tables].reshape(2 * PAIRS, tables, bits).any(axis=2)).any(axis=1)
+        # With one bit, only partners that no real vectors are like never meet.
+        if min(met[:PAIRS].mean(), met[PAIRS:].mean()) >= RECALL or (bits == 1 and tables >= 64):
+            return rotations, bits, tables, int(differ[:, : bits * head_length(bits)].sum(axis=1).max())
         tables += 1 + tables // 16
-        if tables**2 > n_vectors:
-            break
-    return rotations[:1], 0, 1, 0
+        if bits > 1 and tables > 2 * planned + 8:
+            bits, tables = bits - 1, planned
 
 
 def _matrix(column: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -141,21 +146,19 @@ def _bits(vectors: np.ndarray, rotations: list[tuple[np.ndarray, np.ndarray]]) -
     return np.hstack([(vectors - centre) @ projection >= 0 for centre, projection in rotations])
 
 
-def _substrings(vectors: np.ndarray, rotations: list[tuple[np.ndarray, np.ndarray]], bits: int, tables: int) -> np.ndarray:
-    code = _bits(vectors, rotations)[:, : bits * tables]
-    return code.reshape(len(vectors), tables, bits) @ (1 << np.arange(bits)).astype(np.int64)
+def _substrings(vectors: np.ndarray, rotations: list[tuple[np.ndarray, np.ndarray]], bits: int, length: int) -> np.ndarray:
+    code = _bits(vectors, rotations)[:, : bits * length]
+    return code.reshape(len(vectors), length, bits) @ (1 << np.arange(bits)).astype(np.int64)
 
 
-def _comparable(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The substrings, and which pairs this block decides: those that no earlier table or block has."""
-    codes = np.stack(block.column("codes").to_numpy()).astype(np.int64)
-    table, own = block.column("table_no")[0].as_py(), block.column("own").to_numpy()
-    open_ = ~np.eye(len(codes), dtype=bool)
-    if block.column("block_a")[0].as_py() != block.column("block_b")[0].as_py():
-        open_ &= own[:, None] != own[None, :]
-    for earlier in range(table):
-        open_ &= codes[:, earlier][:, None] != codes[:, earlier][None, :]
-    return codes, open_
+def _undecided(block: pa.Table, codes: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the pairs that this block decides on: no earlier table, and no other block, has them."""
+    own, table = block.column("own").to_numpy(), block.column("table_no")[0].as_py()
+    open_ = (own[one] != own[other]) | (block.column("block_a")[0].as_py() == block.column("block_b")[0].as_py())
+    for earlier in range(min(table, codes.shape[1])):
+        one, other = one[open_], other[open_]
+        open_ = codes[one, earlier] != codes[other, earlier]
+    return one[open_], other[open_]
 
 
 def _packed(codes: np.ndarray, bits: int) -> np.ndarray:
@@ -165,33 +168,27 @@ def _packed(codes: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _close(block: pa.Table, bits: int, most_apart: int) -> pa.Table:
-    """Members with a partner whose whole code differs in ``most_apart`` bits or fewer, unless an earlier table or block decides on them."""
-    codes = np.stack(block.column("codes").to_numpy()).astype(np.int64)
-    words = _packed(codes, bits)
+    """Members with a partner whose first bits differ in ``most_apart`` places or fewer, unless it is known from an earlier table or block."""
+    codes = np.stack(block.column("head").to_numpy()).astype(np.int64)
     apart = np.zeros((len(codes), len(codes)), np.uint16)
-    for word in words.T:
+    for word in _packed(codes, bits).T:
         apart += np.bitwise_count(word[:, None] ^ word[None, :])
-    one, other = np.nonzero(np.triu(apart <= most_apart, 1))
-    # Few pairs are that close; only they are looked up in the earlier tables.
-    own, table = block.column("own").to_numpy(), block.column("table_no")[0].as_py()
-    open_ = (own[one] != own[other]) | (block.column("block_a")[0].as_py() == block.column("block_b")[0].as_py())
-    for earlier in range(table):
-        one, other, open_ = one[open_], other[open_], None
-        open_ = codes[one, earlier] != codes[other, earlier]
+    one, other = _undecided(block, codes, *np.nonzero(np.triu(apart <= most_apart, 1)))
     near = np.zeros(len(codes), bool)
-    near[one[open_]] = near[other[open_]] = True
+    near[one] = near[other] = True
     return block.select(["bucket", "table_no", "rep", "block_a", "block_b", "own"]).filter(pa.array(near))
 
 
 def _links(block: pa.Table, width: int, threshold: float) -> pa.Table:
     """Exact links: for each member their number, counting copies, and the first member it is connected to."""
     block = block.sort_by("rep")
-    _, open_ = _comparable(block)
+    codes = np.stack(block.column("codes").to_numpy()).astype(np.int64)
     vectors = _matrix(block.column("embedding"), width)
-    linked = open_ & (vectors @ vectors.T >= threshold)
-    counts = linked @ block.column("copies").to_numpy()
-    reps = block.column("rep").to_numpy()
-    np.fill_diagonal(linked, True)
+    one, other = _undecided(block, codes, *np.nonzero(np.triu(vectors @ vectors.T >= threshold, 1)))
+    linked = np.eye(len(codes), dtype=bool)
+    linked[one, other] = linked[other, one] = True
+    copies, reps = block.column("copies").to_numpy(), block.column("rep").to_numpy()
+    counts = linked @ copies - copies
     label, before = np.arange(len(reps)), None
     while before is None or (label != before).any():
         before = label
@@ -229,23 +226,20 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
 
     drawn = classes.where(F.expr(f"pmod(xxhash64(rep, 5), 1000000) < {math.ceil(1e6 * min(1.0, SAMPLE / max(shape['n'], 1)))}")).select("embedding", "label")
     sample, of_label = zip(*drawn.collect() or [((), 0)])
-    rotations, bits = [], 0
+    rotations, bits, tables, most_apart = [], 1, 0, 0
     if len(sample) > 1:
         rotations, bits, tables, most_apart = learn_codes(_matrix(pa.array(sample, pa.list_(pa.float64())), width), largest, threshold, np.array(of_label))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                codes = _substrings(_matrix(batch.column("embedding"), width), rotations, bits, tables)
+            if batch.num_rows and tables:
+                codes = _substrings(_matrix(batch.column("embedding"), width), rotations, bits, max(tables, head_length(bits)))
                 yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(list(codes.astype(np.int32)), pa.list_(pa.int32()))], names=["rep", "label", "size", "codes"])
 
-    if not rotations:
-        most_apart, classes_coded = 0, classes.select("rep", "label", F.size("embedding").alias("size"), F.array().cast("array<int>").alias("codes"))
-    else:
-        coded = classes.select("rep", "label", F.size("embedding").alias("size"), "embedding").mapInArrow(encode, "rep long, label int, size int, codes array<int>")
-        classes_coded = stored(coded, "codes")
-    members = classes_coded.select("*", F.posexplode("codes").alias("table_no", "code"))
-    members = members.select(F.xxhash64("label", "size", "table_no", "code").alias("bucket"), "table_no", "rep", "codes")
+    coded = classes.select("rep", "label", F.size("embedding").alias("size"), "embedding").mapInArrow(encode, "rep long, label int, size int, codes array<int>")
+    classes_coded = stored(coded, "codes")
+    members = classes_coded.select("*", F.slice("codes", 1, head_length(bits)).alias("head"), F.posexplode(F.slice("codes", 1, tables)).alias("table_no", "code"))
+    members = members.select(F.xxhash64("label", "size", "table_no", "code").alias("bucket"), "table_no", "rep", "head")
 
     place = "bucket long, table_no int, rep long, block_a int, block_b int, own int"
     close = _in_blocks(members).groupBy("bucket", "block_a", "block_b").applyInArrow(lambda block: _close(block, bits, most_apart), place)
