@@ -9,12 +9,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from visalytics.llm import fingerprints, item_search, phrases
 from visalytics.llm.queries import document_fingerprints
-from visalytics.sources.storage import stored
+from visalytics.sources.storage import LARGE_ROWS, stored
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -77,6 +78,29 @@ def test_automaton_round_trip():
     assert len(depths) == len({tuple(p[:k]) for p in paths.tolist() for k in range(1, 6) if p[k - 1]})
 
 
+def test_phrases_of_a_slice_are_listed_in_parts():
+    """All phrases are found once, however few places are looked at together."""
+    codes = np.sort(CHOICE.integers(1, 1 << 62, 12).astype(np.uint64))
+    text = CHOICE.integers(-1, 12, 3000).astype(np.int32)
+    pairs = phrases._pair_hashes(np.repeat(codes, 12), np.tile(codes, 12))[::2]
+    slices = pa.table([pa.array([0]), pa.array([text.tobytes()]), pa.array([codes.view(np.int64)])], names=["slice", "text", "codes"])
+    replies = pa.table([pa.array([0]), pa.array([pairs.tobytes()])], names=["slice", "pairs"])
+    whole, parts = (phrases._slice_automata(slices, replies, places).to_pylist() for places in (10_000, 100))
+    assert len(whole) == 1 and len(parts) > 5
+    assert max(len(row["depths"]) for row in parts) < len(whole[0]["depths"]) / 4
+    for k, expected in enumerate(phrases._read(whole[0])):
+        assert (np.concatenate([phrases._read(row)[k] for row in parts]) == expected).all()
+
+
+def test_large_rows_are_stored_in_small_groups(spark):
+    """Tasks that write or read rows of megabytes hold a few of them, not a whole file."""
+    rows = spark.range(0, 40, 1, 1).selectExpr("id", "cast(concat_ws('', transform(sequence(1, 40000), k -> sha2(cast(k * 41 + id as string), 256))) as binary) as held")
+    path = stored(rows, "large-rows", **LARGE_ROWS).inputFiles()[0].removeprefix("file://")
+    held = pq.ParquetFile(path).metadata
+    assert held.num_rows == 40
+    assert max(held.row_group(k).total_byte_size for k in range(held.num_row_groups)) < 24 << 20
+
+
 def brute_search(texts: dict, items: dict, top: int) -> list:
     terms = {k: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (t or "").translate(LOWER)) for k, t in texts.items()}
     n_docs, total = sum(map(bool, terms.values())), sum(map(len, terms.values()))
