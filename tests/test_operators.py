@@ -66,6 +66,15 @@ def test_patch_by_key_overwrites_and_never_adds(spark):
     assert got == [("A", "B", 0), ("A", "C", 1), ("D", "E", 1)]
 
 
+def test_patches_do_not_move_the_rows(spark, tmp_path):
+    spark.range(50).selectExpr("cast(id as string) as d", "1 as w").write.parquet(f"{tmp_path}/rows")
+    patches = R.literal_table(spark, [("7", 0)], "d string, w int")
+    patched = R.patch_by_key(spark.read.parquet(f"{tmp_path}/rows"), patches, ["d"], ["w"])
+    plan = patched._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
+    assert patched.where("w = 0").count() == 1 and patched.count() == 50
+
+
 def test_resolve_names_single_match_only(spark):
     # Names and patterns made up for the test.
     dictionary = spark.createDataFrame(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from visalytics import jobs
 from visalytics.operators import selection
 from visalytics.operators.ordered import next_later, sort_rows
-from visalytics.plans import model
+from visalytics.plans import model, notices, requirements
 from visalytics.plans.pipeline import STUDY_INPUTS, InvalidTables, Pipeline, check_study_tables
 from visalytics.sources.snapshots import Snapshots
 
@@ -60,6 +60,17 @@ def test_readers_see_one_version(spark, tmp_path):
     assert (tables.read(new, "a").count(), tables.read(new, "b").count(), tables.read(old, "b").count()) == (5, 5, 2)
 
 
+def test_publishing_reads_the_notices_classified_before(spark, folder, monkeypatch):
+    """Copies are taken out of the notices once a run, whichever table asks first."""
+    calls = []
+    classify = notices.classify_notices
+    monkeypatch.setattr(notices, "classify_notices", lambda rows: calls.append(1) or classify(rows))
+    p = Pipeline(spark, folder)
+    assert p.requirement_dyads().count() > 0
+    assert len(calls) == 1
+    assert _rows(p.requirements()) == _rows(requirements.current_requirements(classify(p.tables.notices), p.members()))
+
+
 def test_published_tables_follow_the_input(spark, folder):
     first = {row["table_name"]: row for row in jobs.publish_study_tables(spark, folder).collect()}
     p = Pipeline(spark, folder)
